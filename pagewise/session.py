@@ -12,8 +12,9 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_ROOT_KEY = "spark.pagewise.localRoot"
 
@@ -28,6 +29,7 @@ def build_session(master: str = "local[*]", app: str = "pagewise", shuffle_parti
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", "8g")
         .getOrCreate()
     )
 
@@ -65,3 +67,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make sure ``DataFrame.checkpoint`` has a shared folder to write to."""
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(work_dir(spark, "checkpoints"))
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared folder and read it back.
+
+    Used where a plan would otherwise recompute (and re-plan) an expensive
+    input many times; the written copy survives the loss of executors.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, "tables", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
