@@ -6,15 +6,21 @@ The functions taking ``(spark, data_dir)`` read the corpus tables under
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagewise.operators import cleanup, heuristic, outline, spans
+from pagewise.session import fingerprint, materialize, work_dir
+from pagewise.sinks.files import write_outline_files
 from pagewise.operators.ordering import reading_order as _reading_order
 from pagewise.sources.layouts import flatten_spans
 from pagewise.sources.listing import scan_pdf_files
 from pagewise.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 KEY = "doc_stem"
 
 
@@ -185,3 +191,77 @@ def candidate_inference_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_outlines_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Title and outline per incoming document, rule-based, without writing files."""
     return outlines_from_inference(candidate_inference_spans(spark, data_dir))
+
+
+def batch_summary(candidates: DataFrame, layouts: DataFrame, inference: DataFrame, key: str = KEY) -> DataFrame:
+    """One row: documents processed, succeeded and failed, and whether the run failed.
+
+    A candidate fails when it has no layout row, its decode failed, or no
+    span survives the gates.
+    """
+    with_spans = inference.select(key).distinct().withColumn("_has_spans", F.lit(True))
+    decoded = layouts.select("file_path", F.col("pages").isNotNull().alias("_decoded"))
+    status = (
+        candidates.select(key, "file_path")
+        .join(decoded, on="file_path", how="left")
+        .join(with_spans, on=key, how="left")
+    )
+    ok = F.coalesce(F.col("_decoded"), F.lit(False)) & F.coalesce(F.col("_has_spans"), F.lit(False))
+    out = status.agg(
+        F.count(F.lit(1)).alias("processed"),
+        F.count_if(ok).alias("succeeded"),
+    )
+    return out.select(
+        "processed",
+        "succeeded",
+        (F.col("processed") - F.col("succeeded")).alias("failed"),
+        (F.col("processed") > F.col("succeeded")).alias("run_failed"),
+    )
+
+
+def _candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scan_pdf_files(read_table(spark, data_dir, "source_files"))
+
+
+def batch_summary_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Processed and failed counts of an outline extraction run over the incoming folder."""
+    return batch_summary(
+        _candidates(spark, data_dir),
+        read_table(spark, data_dir, "layouts"),
+        candidate_inference_spans(spark, data_dir),
+    )
+
+
+def outline_folder(spark: SparkSession, data_dir: str, purpose: str = "heuristic") -> str:
+    return work_dir(spark, "outlines", purpose, fingerprint(data_dir))
+
+
+def run_extraction(spark: SparkSession, data_dir: str, outlines: DataFrame, folder: str) -> DataFrame:
+    """Write one outline file per document, log the batch summary, return the outlines.
+
+    The outlines are written as a table first, so the files and the returned
+    rows come from one computation.
+    """
+    table = materialize(outlines)
+    written = materialize(write_outline_files(table, folder))
+    summary = batch_summary_query(spark, data_dir).first()
+    log.info(
+        "outline run: %d files written; %d processed, %d succeeded, %d failed",
+        written.count(), summary["processed"], summary["succeeded"], summary["failed"],
+    )
+    if summary["run_failed"]:
+        log.warning("outline run failed for %d of %d documents", summary["failed"], summary["processed"])
+    return table
+
+
+def extract_outlines_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Title and outline per incoming document, rule-based, each also written as a JSON file."""
+    return run_extraction(
+        spark, data_dir, extract_outlines_frame(spark, data_dir), outline_folder(spark, data_dir)
+    )
+
+
+def write_outlines_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write one outline file per document and report each written file."""
+    table = materialize(extract_outlines_frame(spark, data_dir))
+    return materialize(write_outline_files(table, outline_folder(spark, data_dir, "written")))

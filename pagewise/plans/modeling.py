@@ -267,3 +267,10 @@ def outlines_with_model(spark: SparkSession, data_dir: str) -> DataFrame:
     methods = labelled.groupBy(KEY).agg(F.min("method").alias("method"))
     return assemble_outlines(labelled).join(methods, on=KEY, how="inner")
 
+
+
+def extract_outlines_with_model_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Title, outline and method per incoming document on the model path, also written as files."""
+    return inference.run_extraction(
+        spark, data_dir, outlines_with_model(spark, data_dir), inference.outline_folder(spark, data_dir, "model")
+    )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pagewise.functions.text import TEXT_FEATURES
 from pagewise.operators import cleanup, features, heuristic, labelling, outline, sampling, spans, stats
 from pagewise.sources.layouts import flatten_spans
-from pagewise.session import materialize
+from pagewise.session import fingerprint, materialize, work_dir
 from pagewise.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -99,6 +99,21 @@ def validate_span_rows_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.span_row_issues(_span_rows(spark, data_dir))
 
 
+def validate_span_rows_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check stored span rows; write the clean set and the quarantined rows apart.
+
+    Both sets are written as Parquet tables in the shared work folder; the
+    returned rows are read from them, one per stored row with its issue.
+    """
+    checked = materialize(validate_span_rows_frame(spark, data_dir))
+    root = work_dir(spark, "validated", fingerprint(data_dir))
+    checked.where(F.col("issue").isNull()).drop("issue").write.mode("overwrite").parquet(f"{root}/clean")
+    checked.where(F.col("issue").isNotNull()).write.mode("overwrite").parquet(f"{root}/quarantine")
+    clean = spark.read.parquet(f"{root}/clean").select(KEY, ORDER, F.lit(None).cast("string").alias("issue"))
+    quarantined = spark.read.parquet(f"{root}/quarantine").select(KEY, ORDER, "issue")
+    return clean.unionByName(quarantined)
+
+
 # Pairing and labelling ----------------------------------------------------------
 
 

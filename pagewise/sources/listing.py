@@ -42,12 +42,10 @@ def scan_pdf_files(listing: DataFrame, incoming_dir: str | None = None) -> DataF
     """
     with_parent = listing.withColumn("_parent", parent_folder(F.col("file_path")))
     if incoming_dir is None:
-        root = with_parent.agg(
-            F.min_by("_parent", F.length("_parent")).alias("_root")
-        )
-        with_parent = with_parent.crossJoin(F.broadcast(root)).where(
-            F.col("_parent") == F.col("_root")
-        )
+        # The listed folder is the shallowest parent; a one-row table joined
+        # on equality (a broadcast hash join, never a product).
+        root = with_parent.agg(F.min_by("_parent", F.length("_parent")).alias("_parent"))
+        with_parent = with_parent.join(F.broadcast(root), on="_parent", how="left_semi")
     else:
         with_parent = with_parent.where(F.col("_parent") == F.lit(incoming_dir.rstrip("/")))
     name = F.col("file_name")
@@ -78,3 +76,13 @@ def stale_documents(candidates: DataFrame, outputs: DataFrame) -> DataFrame:
         *candidates.columns,
         F.when(F.col("_out_at").isNull(), "missing").otherwise("outdated").alias("reason"),
     )
+
+
+def incoming_folder(listing: DataFrame) -> str:
+    """The listed folder itself: the shallowest parent folder in the listing (one value)."""
+    row = listing.agg(
+        F.min_by(parent_folder(F.col("file_path")), F.length(parent_folder(F.col("file_path")))).alias("d")
+    ).first()
+    if row is None or row["d"] is None:
+        raise ValueError("the listing is empty")
+    return row["d"]
