@@ -12,7 +12,7 @@ only window (numbering repeated headings) runs over bands of positions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagewise.functions.text import numbering_template
@@ -148,7 +148,70 @@ def degenerate_documents(labelled: DataFrame, key: str = "doc_stem", min_spans:
     )
 
 
+def heading_text_flags(
+    levels: DataFrame, key: str = "doc_stem", min_repeats: int = MIN_REPEATS
+) -> DataFrame:
+    """One row per ``(key, text)`` of a heading: is it running text, and its repeat cap.
+
+    Heading rows are aggregated once per ``(key, text)`` (partial aggregation
+    before the shuffle).  Since the numbering template is a function of the
+    text, the template families are then judged by a window over that small
+    aggregate, and the page count per document joins in last.  A running
+    text's headings are all demoted, so only the other texts can exceed the
+    cap: ``over_cap`` marks them.
+    """
+    heads = _headings(levels)
+    per_text = heads.groupBy(key, "text").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum("is_near_top").alias("_top"),
+        F.sum("is_near_bottom").alias("_bottom"),
+        F.collect_set("page").alias("_pages"),
+    ).withColumn("_template", numbering_template(F.col("text")))
+    family = Window.partitionBy(key, "_template")
+    fam_rows = F.sum("_n").over(family)
+    fam_margin = F.sum(F.col("_top") + F.col("_bottom")).over(family)
+    fam_texts = F.count(F.lit(1)).over(family)
+    fam_pages = F.size(F.array_distinct(F.flatten(F.collect_list("_pages").over(family))))
+    has_placeholder = F.col("_template").contains("#NUM#") | F.col("_template").contains("#ROM#")
+    template_running = (
+        has_placeholder
+        & (fam_texts >= min_repeats)
+        & (fam_pages >= min_repeats)
+        & (fam_margin / fam_rows > TEMPLATE_MARGIN_SHARE)
+    )
+    positional_running = (F.col("_n") >= min_repeats) & (
+        (F.col("_top") / F.col("_n") > POSITIONAL_SHARE) | (F.col("_bottom") / F.col("_n") > POSITIONAL_SHARE)
+    )
+    flags = per_text.select(
+        key, "text", "_n", (positional_running | template_running).alias("running")
+    )
+    cap = F.greatest(F.lit(MIN_CAP).cast("long"), F.floor(F.col("n_pages") / 2).cast("long"))
+    return flags.join(page_count(levels, key), on=key, how="inner").select(
+        key, "text", "running", cap.alias("cap"), (~F.col("running") & (F.col("_n") > cap)).alias("over_cap")
+    )
+
+
 def clean_labels(levels: DataFrame, key: str = "doc_stem", order_col: str = "span_idx") -> DataFrame:
-    """Demote running text, then cap repeated headings."""
-    demoted = demote_running_text(levels, key)
-    return cap_repeats(demoted, page_count(levels, key), key, order_col)
+    """Demote running text, then cap repeated headings, in one join and one window.
+
+    Equivalent to :func:`demote_running_text` followed by :func:`cap_repeats`.
+    The per-text flags join back on ``(key, text)``; the occurrence count of
+    an over-cap text runs in a window over the same columns, so it reuses the
+    join's partitioning.  Rows of texts that are not over their cap skip the
+    running count.
+    """
+    flags = heading_text_flags(levels, key)
+    joined = levels.join(flags, on=[key, "text"], how="left")
+    head = is_heading(F.col("label"))
+    running = F.coalesce(F.col("running"), F.lit(False)) & head
+    over = F.coalesce(F.col("over_cap"), F.lit(False)) & head
+    upto = Window.partitionBy(key, "text", over).orderBy(order_col).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    occurrence = F.when(over, F.count(F.lit(1)).over(upto))
+    label = (
+        F.when(running, F.lit("normal"))
+        .when(over & (occurrence > F.col("cap")), F.lit("normal"))
+        .otherwise(F.col("label"))
+    )
+    return joined.withColumn("label", label).drop("running", "cap", "over_cap")

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pagewise.operators.heuristic import OUTLINE_LEVELS
-from pagewise.operators.ordering import group_ordinal, position_band
 
 OUTLINE_ITEM = T.StructType(
     [
@@ -19,17 +18,40 @@ OUTLINE_ITEM = T.StructType(
 OUTLINE_TYPE = T.ArrayType(OUTLINE_ITEM)
 
 
-def select_title(labelled: DataFrame, key: str = "doc_stem", order_col: str = "span_idx") -> DataFrame:
-    """First TITLE text, else first H1, else first span; ``source`` names the rule."""
-    pick = F.struct(F.col(order_col), F.col("text"))
-    g = labelled.groupBy(key).agg(
+def _document_summary(labelled: DataFrame, key: str, order_col: str) -> DataFrame:
+    """One aggregate per document: first TITLE, first H1, first span, and the ordered headings."""
+    pick = F.struct(F.col(order_col).alias("o"), F.col("text").alias("text"))
+    item = F.struct(
+        F.col(order_col).alias("o"),
+        F.col("label").alias("level"),
+        F.col("text").alias("text"),
+        (F.col("page") + 1).cast("int").alias("page"),
+    )
+    return labelled.groupBy(key).agg(
         F.min(F.when(F.col("label") == "TITLE", pick)).alias("_t"),
         F.min(F.when(F.col("label") == "H1", pick)).alias("_h"),
         F.min(pick).alias("_f"),
+        F.sort_array(F.collect_list(F.when(F.col("label").isin(*OUTLINE_LEVELS), item))).alias("_items"),
     )
+
+
+def _title(summary: DataFrame) -> Column:
+    return F.coalesce(F.col("_t.text"), F.col("_h.text"), F.col("_f.text"), F.lit(""))
+
+
+def _outline() -> Column:
+    return F.transform(
+        F.col("_items"),
+        lambda i: F.struct(i["level"].alias("level"), i["text"].alias("text"), i["page"].alias("page")),
+    ).cast(OUTLINE_TYPE)
+
+
+def select_title(labelled: DataFrame, key: str = "doc_stem", order_col: str = "span_idx") -> DataFrame:
+    """First TITLE text, else first H1, else first span; ``source`` names the rule."""
+    g = _document_summary(labelled, key, order_col)
     return g.select(
         key,
-        F.coalesce(F.col("_t.text"), F.col("_h.text"), F.col("_f.text"), F.lit("")).alias("title"),
+        _title(g).alias("title"),
         F.when(F.col("_t").isNotNull(), "title")
         .when(F.col("_h").isNotNull(), "h1")
         .otherwise("first")
@@ -37,41 +59,25 @@ def select_title(labelled: DataFrame, key: str = "doc_stem", order_col: str = "s
     )
 
 
-def outline_items(labelled: DataFrame, key: str = "doc_stem", order_col: str = "span_idx") -> DataFrame:
-    """One row per H1..H5 span: ``item_idx`` from 0 in span order, pages from 1."""
-    heads = labelled.where(F.col("label").isin(*OUTLINE_LEVELS)).select(
-        key, order_col, "label", "text", "page"
-    )
-    numbered = group_ordinal(heads, [key], position_band(order_col), [order_col], name="_n")
-    return numbered.select(
-        key,
-        (F.col("_n") - 1).cast("int").alias("item_idx"),
-        F.col("label").alias("level"),
-        "text",
-        (F.col("page") + 1).cast("int").alias("page"),
-    )
-
-
 def assemble_outlines(labelled: DataFrame, key: str = "doc_stem", order_col: str = "span_idx") -> DataFrame:
     """One row per document with a labelled span: ``key, title, outline``.
 
-    The outline array is the document's result itself, so it is the one
-    place where a document's headings are gathered into a single row.
+    Title and outline come out of one aggregation by document.  The outline
+    array is the document's result itself, so it is the one place where a
+    document's headings meet in a single row; body text never does.
     """
-    titles = select_title(labelled, key, order_col).select(key, "title")
-    items = outline_items(labelled, key, order_col)
-    outlines = items.groupBy(key).agg(
-        F.sort_array(
-            F.collect_list(F.struct("item_idx", "level", "text", "page"))
-        ).alias("_items")
-    )
-    outline = F.transform(
-        F.col("_items"),
-        lambda i: F.struct(i["level"].alias("level"), i["text"].alias("text"), i["page"].alias("page")),
-    )
-    empty = F.lit(None).cast(OUTLINE_TYPE)
-    return titles.join(outlines, on=key, how="left").select(
+    g = _document_summary(labelled, key, order_col)
+    return g.select(key, _title(g).alias("title"), _outline().alias("outline"))
+
+
+def outline_items(labelled: DataFrame, key: str = "doc_stem", order_col: str = "span_idx") -> DataFrame:
+    """One row per H1..H5 span: ``item_idx`` from 0 in span order, pages from 1."""
+    outlines = assemble_outlines(labelled, key, order_col)
+    items = outlines.select(key, F.posexplode("outline").alias("item_idx", "i"))
+    return items.select(
         key,
-        "title",
-        F.coalesce(outline, F.array().cast(OUTLINE_TYPE), empty).alias("outline"),
+        F.col("item_idx").cast("int").alias("item_idx"),
+        F.col("i.level").alias("level"),
+        F.col("i.text").alias("text"),
+        F.col("i.page").alias("page"),
     )
