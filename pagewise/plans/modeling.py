@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import json
 import logging
-import os
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
@@ -23,7 +22,7 @@ from pyspark.sql import functions as F
 from pagewise.operators import cleanup, features, model, sampling
 from pagewise.operators.model import Bundle, BoostingParams
 from pagewise.plans import inference, training
-from pagewise.session import fingerprint, materialize, work_dir
+from pagewise.session import file_stamp, fingerprint, materialize, path_exists, work_dir
 from pagewise.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
@@ -70,14 +69,7 @@ def inference_features(inference_spans: DataFrame) -> DataFrame:
 
 
 def _bundle_dir(spark: SparkSession, data_dir: str, params: BoostingParams) -> str:
-    stamps = []
-    for name in ("span_rows", "annotations"):
-        p = table_path(data_dir, name)
-        try:
-            st = os.stat(p)
-            stamps.append((os.path.abspath(p), st.st_size, st.st_mtime_ns))
-        except OSError:
-            stamps.append((p,))
+    stamps = [file_stamp(spark, table_path(data_dir, name)) for name in ("span_rows", "annotations")]
     return work_dir(spark, "models", fingerprint(stamps, params))
 
 
@@ -117,8 +109,9 @@ def train_and_save(spark: SparkSession, data_dir: str, params: BoostingParams, p
     }
     bundle.save(path)
     rows.write.mode("overwrite").parquet(path + "_rows")
-    with open(os.path.join(path, METRICS_FILE), "w", encoding="utf-8") as fh:
-        json.dump(metrics, fh)
+    spark.createDataFrame([(json.dumps(metrics),)], "metrics string").coalesce(1).write.mode(
+        "overwrite"
+    ).text(f"{path}/{METRICS_FILE}")
     report = model.class_report(model.predict(bundle, val)).collect()
     log.info("class report: %s", [r.asDict() for r in report])
     top = sorted(metrics["importances"], key=lambda kv: -kv[1])[:10]
@@ -130,11 +123,10 @@ def ensure_bundle(spark: SparkSession, data_dir: str, params: BoostingParams | N
     """Path and metrics of the bundle trained on ``data_dir``, training it if absent."""
     params = params or BoostingParams()
     path = _bundle_dir(spark, data_dir, params)
-    metrics_path = os.path.join(path, METRICS_FILE)
-    if not os.path.exists(metrics_path):
+    metrics_path = f"{path}/{METRICS_FILE}"
+    if not path_exists(spark, f"{metrics_path}/_SUCCESS"):
         train_and_save(spark, data_dir, params, path)
-    with open(metrics_path, encoding="utf-8") as fh:
-        return path, json.load(fh)
+    return path, json.loads(spark.read.text(metrics_path).first()[0])
 
 
 def load_bundle(spark: SparkSession, data_dir: str) -> tuple[Bundle, str, dict]:

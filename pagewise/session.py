@@ -35,10 +35,16 @@ def build_session(master: str = "local[*]", app: str = "pagewise", shuffle_parti
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder for this library's outputs."""
+    """The shared folder for this library's outputs.
+
+    On a cluster this is ``spark.checkpoint.dir``, which must name shared
+    storage.  Only a local-mode session without it gets a folder of its own.
+    """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a shared folder for this cluster")
     local = spark.conf.get(_LOCAL_ROOT_KEY, None)
     if local:
         return local
@@ -69,6 +75,26 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(work_dir(spark, "checkpoints"))
 
 
+def _hadoop_fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on whatever filesystem its URI names."""
+    fs, hpath = _hadoop_fs(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def file_stamp(spark: SparkSession, path: str) -> tuple:
+    """``(path, length, modification time)`` of a file or folder, for naming outputs by their inputs."""
+    fs, hpath = _hadoop_fs(spark, path)
+    summary = fs.getContentSummary(hpath)
+    status = fs.getFileStatus(hpath)
+    return (str(fs.makeQualified(hpath).toString()), int(summary.getLength()), int(status.getModificationTime()))
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` as a Parquet table in the shared folder and read it back.
 
