@@ -229,14 +229,21 @@ def top_classes_query(spark: SparkSession, data_dir: str, first: int = 10, k: in
 
 
 def classify_with_fallback(bundle: Bundle, inf: DataFrame) -> DataFrame:
-    """Model labels cleaned up, with degenerate or unscorable documents redone by the rules."""
+    """Model labels cleaned up, with degenerate or unscorable documents redone by the rules.
+
+    The inference spans, the model's labels and the cleaned labels are each
+    written once as a table: the model is evaluated a single time, and the
+    clean-up, the degenerate test and the final union read small scans
+    instead of re-running the scoring plan.
+    """
+    inf = materialize(inf)
     feats = inference_features(inf)
-    ok = model.scorable(bundle.features)
-    bad_docs = feats.where(~ok).select(KEY).distinct()
+    per_doc = feats.groupBy(KEY).agg(F.min(model.scorable(bundle.features).cast("int")).alias("_ok"))
+    bad_docs = per_doc.where(F.col("_ok") == 0).select(KEY)
     scored = model.predict(bundle, feats.join(bad_docs, on=KEY, how="left_anti"))
-    modelled = scored.select(*inf.columns, F.col("predicted_label").alias("label"))
-    cleaned = cleanup.clean_labels(modelled)
-    fallback_docs = cleanup.degenerate_documents(cleaned).select(KEY).unionByName(bad_docs).distinct()
+    modelled = materialize(scored.select(*inf.columns, F.col("predicted_label").alias("label")))
+    cleaned = materialize(cleanup.clean_labels(modelled))
+    fallback_docs = cleanup.degenerate_documents(cleaned).select(KEY).unionByName(bad_docs)
     keep = cleaned.join(fallback_docs, on=KEY, how="left_anti").withColumn("method", F.lit("model"))
     redo = inference.classify_heuristic_spans(inf.join(fallback_docs, on=KEY, how="left_semi"))
     redo = redo.withColumn("method", F.lit("heuristic"))
