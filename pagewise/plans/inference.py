@@ -55,6 +55,18 @@ def load_inference_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return spans.inference_spans(load_flat_spans(spark, data_dir))
 
 
+def inference_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The inference spans, written once as a table in the shared folder.
+
+    The rule-based labels need per-document statistics joined back to the
+    spans, and the clean-up needs per-text flags joined back to the labels,
+    so a labelling plan reads its input several times.  Reading a written
+    span table (column-pruned) each time is far cheaper than flattening the
+    nested layout trees again, and it cuts the lineage at that point.
+    """
+    return materialize(load_inference_spans(spark, data_dir))
+
+
 def flatten_spans_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text span of every decoded document, in document order."""
     return load_flat_spans(spark, data_dir)
@@ -116,12 +128,12 @@ def reading_order_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def heuristic_levels_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    levels = heuristic.heuristic_levels(load_inference_spans(spark, data_dir))
+    levels = heuristic.heuristic_levels(inference_table(spark, data_dir))
     return levels.select(KEY, "span_idx", "text", "page", "is_near_top", "is_near_bottom", "label")
 
 
 def _levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return heuristic.heuristic_levels(load_inference_spans(spark, data_dir))
+    return heuristic.heuristic_levels(inference_table(spark, data_dir))
 
 
 def positional_repeats_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,25 +174,25 @@ def cap_repeats_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_heuristic_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final rule-based labels of every inference span."""
-    labelled = classify_heuristic_spans(load_inference_spans(spark, data_dir))
+    labelled = classify_heuristic_spans(inference_table(spark, data_dir))
     return labelled.select(KEY, "span_idx", "text", "page", "label")
 
 
 def degenerate_documents_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleanup.degenerate_documents(classify_heuristic_spans(load_inference_spans(spark, data_dir)))
+    return cleanup.degenerate_documents(classify_heuristic_spans(inference_table(spark, data_dir)))
 
 
 def predicted_label_counts_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    labelled = classify_heuristic_spans(load_inference_spans(spark, data_dir))
+    labelled = classify_heuristic_spans(inference_table(spark, data_dir))
     return labelled.groupBy(KEY, "label").agg(F.count(F.lit(1)).alias("n"))
 
 
 def select_title_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return outline.select_title(classify_heuristic_spans(load_inference_spans(spark, data_dir)))
+    return outline.select_title(classify_heuristic_spans(inference_table(spark, data_dir)))
 
 
 def build_outline_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return outline.outline_items(classify_heuristic_spans(load_inference_spans(spark, data_dir)))
+    return outline.outline_items(classify_heuristic_spans(inference_table(spark, data_dir)))
 
 
 def candidate_inference_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,18 +200,25 @@ def candidate_inference_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return spans.inference_spans(flatten_spans(layouts))
 
 
+def candidate_inference_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`candidate_inference_spans` written once as a table (see :func:`inference_table`)."""
+    return materialize(candidate_inference_spans(spark, data_dir))
+
+
 def extract_outlines_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Title and outline per incoming document, rule-based, without writing files."""
-    return outlines_from_inference(candidate_inference_spans(spark, data_dir))
+    return outlines_from_inference(candidate_inference_table(spark, data_dir))
 
 
-def batch_summary(candidates: DataFrame, layouts: DataFrame, inference: DataFrame, key: str = KEY) -> DataFrame:
+def batch_summary(candidates: DataFrame, layouts: DataFrame, with_spans: DataFrame, key: str = KEY) -> DataFrame:
     """One row: documents processed, succeeded and failed, and whether the run failed.
 
     A candidate fails when it has no layout row, its decode failed, or no
-    span survives the gates.
+    span survives the gates.  ``with_spans`` holds the key of every document
+    that kept a span: the inference spans themselves, or the outlines of a
+    run, which have one row per such document.
     """
-    with_spans = inference.select(key).distinct().withColumn("_has_spans", F.lit(True))
+    with_spans = with_spans.select(key).distinct().withColumn("_has_spans", F.lit(True))
     decoded = layouts.select("file_path", F.col("pages").isNotNull().alias("_decoded"))
     status = (
         candidates.select(key, "file_path")
@@ -244,7 +263,9 @@ def run_extraction(spark: SparkSession, data_dir: str, outlines: DataFrame, fold
     """
     table = materialize(outlines)
     written = materialize(write_outline_files(table, folder))
-    summary = batch_summary_query(spark, data_dir).first()
+    summary = batch_summary(
+        _candidates(spark, data_dir), read_table(spark, data_dir, "layouts"), table
+    ).first()
     log.info(
         "outline run: %d files written; %d processed, %d succeeded, %d failed",
         written.count(), summary["processed"], summary["succeeded"], summary["failed"],
