@@ -149,16 +149,23 @@ def degenerate_documents(labelled: DataFrame, key: str = "doc_stem", min_spans:
 
 
 def heading_text_flags(
-    levels: DataFrame, key: str = "doc_stem", min_repeats: int = MIN_REPEATS
+    levels: DataFrame,
+    key: str = "doc_stem",
+    order_col: str = "span_idx",
+    min_repeats: int = MIN_REPEATS,
 ) -> DataFrame:
-    """One row per ``(key, text)`` of a heading: is it running text, and its repeat cap.
+    """One row per ``(key, text)`` of a heading: is it running text, and where its cap ends.
 
     Heading rows are aggregated once per ``(key, text)`` (partial aggregation
     before the shuffle).  Since the numbering template is a function of the
     text, the template families are then judged by a window over that small
     aggregate, and the page count per document joins in last.  A running
     text's headings are all demoted, so only the other texts can exceed the
-    cap: ``over_cap`` marks them.
+    cap ``max(3, floor(n_pages / 2))``.  For those, ``cutoff`` is the
+    position of the cap-th heading occurrence: later occurrences become
+    normal.  Only the headings of over-cap texts are numbered, in bands of
+    positions, so a text that fills most of a huge document is still spread
+    over many tasks.
     """
     heads = _headings(levels)
     per_text = heads.groupBy(key, "text").agg(
@@ -186,32 +193,32 @@ def heading_text_flags(
         key, "text", "_n", (positional_running | template_running).alias("running")
     )
     cap = F.greatest(F.lit(MIN_CAP).cast("long"), F.floor(F.col("n_pages") / 2).cast("long"))
-    return flags.join(page_count(levels, key), on=key, how="inner").select(
+    flags = flags.join(page_count(levels, key), on=key, how="inner").select(
         key, "text", "running", cap.alias("cap"), (~F.col("running") & (F.col("_n") > cap)).alias("over_cap")
     )
+    over = flags.where(F.col("over_cap")).select(key, "text", "cap")
+    numbered = group_ordinal(
+        heads.select(key, "text", order_col).join(over, on=[key, "text"], how="inner"),
+        [key, "text"], position_band(order_col), [order_col], name="_occurrence",
+    )
+    cutoff = numbered.where(F.col("_occurrence") == F.col("cap")).select(
+        key, "text", F.col(order_col).alias("cutoff")
+    )
+    return flags.join(cutoff, on=[key, "text"], how="left")
 
 
 def clean_labels(levels: DataFrame, key: str = "doc_stem", order_col: str = "span_idx") -> DataFrame:
-    """Demote running text, then cap repeated headings, in one join and one window.
+    """Demote running text, then cap repeated headings, in one join.
 
-    Equivalent to :func:`demote_running_text` followed by :func:`cap_repeats`.
-    The per-text flags join back on ``(key, text)``; the occurrence count of
-    an over-cap text runs in a window over the same columns, so it reuses the
-    join's partitioning.  Rows of texts that are not over their cap skip the
-    running count.
+    Equivalent to :func:`demote_running_text` followed by :func:`cap_repeats`:
+    the per-text flags (:func:`heading_text_flags`) join back on
+    ``(key, text)``, and a heading becomes normal when its text is running
+    text or it lies past its text's cutoff.  No window runs over all rows.
     """
-    flags = heading_text_flags(levels, key)
+    flags = heading_text_flags(levels, key, order_col)
     joined = levels.join(flags, on=[key, "text"], how="left")
     head = is_heading(F.col("label"))
     running = F.coalesce(F.col("running"), F.lit(False)) & head
-    over = F.coalesce(F.col("over_cap"), F.lit(False)) & head
-    upto = Window.partitionBy(key, "text", over).orderBy(order_col).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    occurrence = F.when(over, F.count(F.lit(1)).over(upto))
-    label = (
-        F.when(running, F.lit("normal"))
-        .when(over & (occurrence > F.col("cap")), F.lit("normal"))
-        .otherwise(F.col("label"))
-    )
-    return joined.withColumn("label", label).drop("running", "cap", "over_cap")
+    late = F.coalesce(F.col("over_cap") & (F.col(order_col) > F.col("cutoff")), F.lit(False)) & head
+    label = F.when(running | late, F.lit("normal")).otherwise(F.col("label"))
+    return joined.withColumn("label", label).drop("running", "cap", "over_cap", "cutoff")

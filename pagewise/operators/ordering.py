@@ -50,7 +50,11 @@ def group_ordinal(
         *group_cols, b, F.coalesce(F.sum("_ord_n").over(before), F.lit(0)).alias("_ord_off")
     )
     inner = Window.partitionBy(*group_cols, b).orderBy(*order_cols)
-    numbered = with_bucket.withColumn("_ord_rn", F.row_number().over(inner))
+    # Hash on the group and the bucket explicitly: an input already
+    # partitioned by the group alone would otherwise satisfy the window and
+    # keep a huge group in one task.
+    spread = with_bucket.repartition(*[F.col(c) for c in group_cols], F.col(b))
+    numbered = spread.withColumn("_ord_rn", F.row_number().over(inner))
     return (
         numbered.join(offsets, on=[*group_cols, b], how="inner")
         .withColumn(name, (F.col("_ord_off") + F.col("_ord_rn")).cast("long"))

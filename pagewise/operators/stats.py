@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagewise.functions.text import strip_text
@@ -33,12 +33,14 @@ QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
 
 def label_distribution(df: DataFrame, label: str = "label") -> DataFrame:
-    """Rows per label and their share of all rows."""
+    """Rows per label and their share of all rows.
+
+    The counts are aggregated first (partially, before the shuffle); the
+    total is then a window over the count table, which has one row per class.
+    """
     counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("n"))
-    total = counts.agg(F.sum("n").alias("_total"))
-    return counts.crossJoin(F.broadcast(total)).select(
-        label, "n", (F.col("n") / F.col("_total")).alias("share")
-    )
+    total = F.sum("n").over(Window.partitionBy())
+    return counts.select(label, "n", (F.col("n") / total).alias("share"))
 
 
 def corpus_counts(span_rows: DataFrame, key: str = "doc_stem") -> DataFrame:
@@ -94,19 +96,17 @@ def span_row_issues(span_rows: DataFrame, key: str = "doc_stem", order_col: str
     """Add ``issue``: the first problem that makes a stored row unusable, or null.
 
     Checks in order: null text, blank text, missing size, inverted box, and
-    being a second or later copy of the same ``(key, order_col)``.  Which copy
-    counts as first is fixed by a row id taken on the scan; copies are equal,
-    so the choice does not change the result.
+    being a second or later copy of the same ``(key, order_col)``.  Copies are
+    exact, so numbering them in any order marks the same rows; a copy group
+    holds a handful of rows, even in the longest document.
     """
-    with_id = span_rows.withColumn("_rid", F.monotonically_increasing_id())
-    first = with_id.groupBy(key, order_col).agg(F.min("_rid").alias("_first"))
-    joined = with_id.join(first, on=[key, order_col], how="inner")
+    copy_no = F.row_number().over(Window.partitionBy(key, order_col).orderBy(F.col("text")))
     size = F.col("font_size")
     issue = (
         F.when(F.col("text").isNull(), "null_text")
         .when(strip_text(F.col("text")) == "", "blank_text")
         .when(size.isNull() | F.isnan(size), "null_size")
         .when((F.col("x1") < F.col("x0")) | (F.col("y1") < F.col("y0")), "bad_box")
-        .when(F.col("_rid") != F.col("_first"), "duplicate")
+        .when(F.col("_copy") > 1, "duplicate")
     )
-    return joined.withColumn("issue", issue).drop("_rid", "_first")
+    return span_rows.withColumn("_copy", copy_no).withColumn("issue", issue).drop("_copy")

@@ -34,8 +34,14 @@ def candidate_layouts(layouts: DataFrame, listing: DataFrame) -> DataFrame:
 
 
 def classify_heuristic_spans(inference: DataFrame, key: str = KEY, order_col: str = "span_idx") -> DataFrame:
-    """Heuristic labels followed by running-text demotion and repeat capping."""
-    levels = heuristic.heuristic_levels(inference, key, order_col)
+    """Heuristic labels followed by running-text demotion and repeat capping.
+
+    The clean-up reads the labelled spans four times (per-text flags, page
+    counts, the numbering of over-cap headings and the final join), so the
+    labels are written once as a table instead of being re-derived, with
+    their per-document statistics, by every branch.
+    """
+    levels = materialize(heuristic.heuristic_levels(inference, key, order_col))
     return cleanup.clean_labels(levels, key, order_col)
 
 

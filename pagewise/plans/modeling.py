@@ -89,16 +89,21 @@ def train_and_save(spark: SparkSession, data_dir: str, params: BoostingParams, p
         raise ValueError("no training rows remain after pairing, gating and labelling")
     train = rows.where(F.col("split") == "train")
     val = rows.where(F.col("split") == "validation")
-    bundle = model.fit_bundle(train, rows, params)
-    train_acc = model.accuracy(model.predict(bundle, train))
-    val_acc = model.accuracy(model.predict(bundle, val))
 
     def fold_accuracy(f: int) -> float:
         fitted = model.fit_bundle(train.where(F.col("fold") != f), rows, params)
         return model.accuracy(model.predict(fitted, train.where(F.col("fold") == f)))
 
-    with ThreadPoolExecutor(max_workers=sampling.FOLDS) as pool:
-        fold_acc = list(pool.map(fold_accuracy, range(sampling.FOLDS)))
+    # Boosting runs a few small jobs per tree level, so one fit leaves most
+    # of the cluster idle: the final fit and the five fold refits are
+    # independent and are submitted together.
+    with ThreadPoolExecutor(max_workers=sampling.FOLDS + 1) as pool:
+        final = pool.submit(model.fit_bundle, train, rows, params)
+        folds = [pool.submit(fold_accuracy, f) for f in range(sampling.FOLDS)]
+        bundle = final.result()
+        fold_acc = [f.result() for f in folds]
+    train_acc = model.accuracy(model.predict(bundle, train))
+    val_acc = model.accuracy(model.predict(bundle, val))
     metrics = {
         "train_accuracy": train_acc,
         "validation_accuracy": val_acc,

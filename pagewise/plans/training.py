@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagewise.functions.text import TEXT_FEATURES
-from pagewise.operators import cleanup, features, heuristic, labelling, outline, sampling, spans, stats
+from pagewise.operators import features, labelling, outline, sampling, spans, stats
+from pagewise.plans.inference import classify_heuristic_spans
 from pagewise.sources.layouts import flatten_spans
 from pagewise.session import fingerprint, materialize, work_dir
 from pagewise.sources.tables import read_table
@@ -255,9 +256,14 @@ def union_corpus_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def outline_from_span_rows_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Titles and outlines of the training documents, from their stored spans."""
+    """Titles and outlines of the training documents, from their stored spans.
+
+    The gated, de-duplicated spans are written once as a table: the labelling
+    and clean-up read them several times (see ``inference.inference_table``).
+    """
     lo, hi = spans.INFERENCE_LENGTHS
-    stored = spans.stored_spans(_span_rows(spark, data_dir), lo, hi).withColumns(
+    gated = materialize(spans.stored_spans(_span_rows(spark, data_dir), lo, hi))
+    stored = gated.withColumns(
         {
             "font_size": F.coalesce(F.col("font_size"), F.lit(0.0)),
             "is_near_top": F.lit(0),
@@ -265,6 +271,5 @@ def outline_from_span_rows_query(spark: SparkSession, data_dir: str) -> DataFram
             "is_near_edge": F.lit(0),
         }
     )
-    levels = heuristic.heuristic_levels(stored, KEY, ORDER)
-    cleaned = cleanup.clean_labels(levels, KEY, ORDER)
+    cleaned = classify_heuristic_spans(stored, KEY, ORDER)
     return outline.assemble_outlines(cleaned, KEY, ORDER)
