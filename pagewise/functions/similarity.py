@@ -8,12 +8,16 @@ The ratio needs a per-pair dynamic programme, which no built-in expression
 computes, so it runs as an Arrow-batched pandas UDF.  Callers first discard
 pairs natively with :func:`ratio_upper_bound`: since ``M <= min(len a,
 len b)``, a pair whose bound is below the threshold can never qualify.
+Inside the UDF, two more exact bounds run before the full ratio: matched
+characters pair equal characters one to one, so ``M`` is at most the
+multiset overlap of the two keys.  Most candidate pairs stop there.
 """
 
 from __future__ import annotations
 
 from difflib import SequenceMatcher
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,9 +36,39 @@ def ratio(a: str, b: str) -> float:
     return SequenceMatcher(None, a, b, autojunk=False).ratio()
 
 
-@pandas_udf(T.DoubleType())
-def ratio_udf(a: pd.Series, b: pd.Series) -> pd.Series:
-    return pd.Series([ratio(x, y) for x, y in zip(a, b)], dtype="float64")
+def ratios_at_least(a: pd.Series, b: pd.Series, threshold: float) -> np.ndarray:
+    """Exact ratios of the pairs, NaN where a pair scores below ``threshold``.
+
+    Pairs are visited grouped by ``b``: a matcher keeps its analysis of the
+    second key, so each distinct annotation key is analysed once per batch.
+    """
+    out = np.full(len(a), np.nan)
+    order = np.argsort(b.to_numpy(dtype=object), kind="stable")
+    current, matcher = None, None
+    for i in order:
+        x, y = a.iat[i], b.iat[i]
+        if x is None or y is None:
+            continue
+        if not x and not y:
+            out[i] = 1.0
+            continue
+        if matcher is None or y != current:
+            current, matcher = y, SequenceMatcher(None, "", y, autojunk=False)
+        matcher.set_seq1(x)
+        if matcher.real_quick_ratio() < threshold or matcher.quick_ratio() < threshold:
+            continue
+        r = matcher.ratio()
+        if r >= threshold:
+            out[i] = r
+    return out
+
+
+def _ratio_udf(threshold: float):
+    @pandas_udf(T.DoubleType())
+    def ratio_at_least(a: pd.Series, b: pd.Series) -> pd.Series:
+        return pd.Series(ratios_at_least(a, b, threshold), dtype="float64")
+
+    return ratio_at_least
 
 
 def ratio_upper_bound(a: Column, b: Column) -> Column:
@@ -43,6 +77,11 @@ def ratio_upper_bound(a: Column, b: Column) -> Column:
     return F.when(la + lb == 0, F.lit(1.0)).otherwise(2.0 * F.least(la, lb) / (la + lb))
 
 
-def similarity(a: Column, b: Column) -> Column:
-    """The ratio, computed natively for equal keys and in Python otherwise."""
-    return F.when(a == b, F.lit(1.0)).otherwise(ratio_udf(a, b))
+def similarity(a: Column, b: Column, threshold: float = 0.0) -> Column:
+    """The ratio when it reaches ``threshold``, else null.
+
+    Equal keys score 1 natively; the other pairs are scored in Python.
+    """
+    udf = _ratio_udf(float(threshold))
+    scored = F.nanvl(udf(a, b), F.lit(None).cast("double"))
+    return F.when(a == b, F.lit(1.0)).otherwise(scored)

@@ -90,7 +90,7 @@ def _scored(pairs: DataFrame, a: Column, b: Column, threshold: float) -> DataFra
     cand = pairs.withColumns({"_ka": ka, "_kb": kb}).where(
         ratio_upper_bound(F.col("_ka"), F.col("_kb")) >= threshold
     )
-    return cand.withColumn("ratio", similarity(F.col("_ka"), F.col("_kb"))).where(
+    return cand.withColumn("ratio", similarity(F.col("_ka"), F.col("_kb"), threshold)).where(
         F.col("ratio") >= threshold
     ).drop("_ka", "_kb")
 

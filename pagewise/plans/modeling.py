@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import logging
+import math
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
@@ -30,6 +31,8 @@ log = logging.getLogger(__name__)
 KEY = "doc_stem"
 ORDER = "row_no"
 METRICS_FILE = "pagewise_metrics.json"
+# Rows of the balanced training set per partition handed to the classifier.
+TRAINING_ROWS_PER_PARTITION = 50_000
 
 
 # Training rows ---------------------------------------------------------------------
@@ -85,8 +88,14 @@ def _split_with_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_and_save(spark: SparkSession, data_dir: str, params: BoostingParams, path: str) -> dict:
     """Fit, evaluate and save a bundle at ``path``; returns the metrics written with it."""
     rows = _split_with_features(spark, data_dir)
-    if rows.limit(1).count() == 0:
+    n = rows.count()
+    if n == 0:
         raise ValueError("no training rows remain after pairing, gating and labelling")
+    # The balanced set holds exactly the target number of rows per class,
+    # whatever the corpus size.  Boosting runs several jobs per tree level,
+    # so each extra partition multiplies the number of tiny tasks; the rows
+    # are packed into as few partitions as their count needs.
+    rows = rows.coalesce(max(1, math.ceil(n / TRAINING_ROWS_PER_PARTITION)))
     train = rows.where(F.col("split") == "train")
     val = rows.where(F.col("split") == "validation")
 

@@ -156,10 +156,14 @@ def report_unpaired(span_rows: DataFrame, annotations: DataFrame) -> list[str]:
 
 
 def labelled_corpus(spark: SparkSession, data_dir: str, page_shift: int = 0) -> DataFrame:
-    """Labelled training spans with all stored span columns."""
-    return labelling.label_training_corpus(
-        _span_rows(spark, data_dir), _annotations(spark, data_dir), page_shift=page_shift
-    )
+    """Labelled training spans with all stored span columns.
+
+    The paired, gated and de-duplicated spans feed the title match, the item
+    match and the final join, so they are written once as a table.
+    """
+    ann = _annotations(spark, data_dir)
+    paired = materialize(labelling.paired_spans(_span_rows(spark, data_dir), ann))
+    return labelling.label_spans(paired, ann, page_shift=page_shift)
 
 
 def label_training_corpus_query(spark: SparkSession, data_dir: str) -> DataFrame:

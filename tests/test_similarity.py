@@ -104,3 +104,25 @@ def test_shifted_pages(spark):
 def test_match_key_keeps_unicode_letters(spark):
     df = spark.createDataFrame([("Ελληνικά – Тест_1 中文!",)], "t string")
     assert df.select(match_key(F.col("t"))).first()[0] == "ελληνικάтест_1中文"
+
+
+def test_thresholded_ratios_equal_difflib():
+    import random
+
+    import pandas as pd
+
+    from pagewise.functions.similarity import ratios_at_least
+
+    rnd = random.Random(3)
+    alphabet = "abcde1é"
+    a = ["".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 12))) for _ in range(400)]
+    b = ["".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 12))) for _ in range(400)]
+    b[::7] = ["abcab"] * len(b[::7])
+    a[5], b[5] = None, "x"
+    got = ratios_at_least(pd.Series(a, dtype=object), pd.Series(b, dtype=object), 0.7)
+    for i, (x, y) in enumerate(zip(a, b)):
+        want = None if x is None else _ratio(x, y)
+        if want is None or want < 0.7:
+            assert got[i] != got[i]
+        else:
+            assert got[i] == want
