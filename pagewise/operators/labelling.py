@@ -214,3 +214,50 @@ def stripped_texts(span_rows: DataFrame, key: str = KEY) -> DataFrame:
     return span_rows.where(F.col("text").isNotNull()).select(
         key, ORDER, strip_text(F.col("text")).alias("stripped")
     )
+
+
+def outline_agreement(
+    outlines: DataFrame, annotations: DataFrame, key: str = KEY, threshold: float = MATCH_THRESHOLD
+) -> DataFrame:
+    """How well extracted outlines recover the annotated ones, per document in both tables.
+
+    ``outlines`` has ``key, outline`` with pages counted from 1, as the
+    extraction writes them; annotation pages are compared as given.  An
+    annotated item is recovered when an extracted item on the same page
+    matches its text; the first such extracted item (in outline order) also
+    decides whether the level agrees, ignoring letter case.  Candidate pairs
+    come from an equi-join on ``(key, page)`` and are scored like span labels.
+    """
+    extracted = outlines.select(key, F.posexplode("outline").alias("rule_idx", "_r")).select(
+        key,
+        "rule_idx",
+        F.col("_r.level").alias("rule_level"),
+        F.col("_r.text").alias("rule_text"),
+        F.col("_r.page").alias("page"),
+    ).where(F.col("rule_text").isNotNull())
+    items = annotation_items(annotations, key).where(
+        F.col("item_text").isNotNull() & F.col("item_page").isNotNull()
+    ).withColumnRenamed("item_page", "page")
+    pairs = items.join(extracted, on=[key, "page"], how="inner")
+    hits = _scored(pairs, F.col("rule_text"), F.col("item_text"), threshold)
+    per_item = hits.groupBy(key, "item_idx").agg(
+        F.min(F.struct("rule_idx", "rule_level", "level")).alias("_m")
+    )
+    recovered = per_item.groupBy(key).agg(
+        F.count(F.lit(1)).alias("recovered_items"),
+        F.count_if(F.upper(F.col("_m.rule_level")) == F.upper(F.col("_m.level"))).alias("level_matches"),
+    )
+    docs = outlines.select(key, F.coalesce(F.size("outline"), F.lit(0)).alias("_rule_n")).join(
+        annotations.select(key, F.coalesce(F.size("outline"), F.lit(0)).alias("_ann_n")), on=key, how="inner"
+    )
+    out = docs.join(recovered, on=key, how="left")
+    n_items = F.greatest(F.col("_ann_n"), F.lit(0)).cast("int")
+    found = F.coalesce(F.col("recovered_items"), F.lit(0)).cast("int")
+    return out.select(
+        key,
+        n_items.alias("n_items"),
+        F.greatest(F.col("_rule_n"), F.lit(0)).cast("int").alias("rule_items"),
+        found.alias("recovered_items"),
+        F.coalesce(F.col("level_matches"), F.lit(0)).cast("int").alias("level_matches"),
+        F.when(n_items > 0, found / n_items).cast("double").alias("recall"),
+    )

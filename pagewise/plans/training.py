@@ -277,3 +277,13 @@ def outline_from_span_rows_query(spark: SparkSession, data_dir: str) -> DataFram
     )
     cleaned = classify_heuristic_spans(stored, KEY, ORDER)
     return outline.assemble_outlines(cleaned, KEY, ORDER)
+
+
+def heuristic_outline_agreement_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per annotated training document: how many annotated outline items the rule-based outline recovers.
+
+    Measures the rule path against the hand-made annotations: the outlines
+    recovered from the stored spans are matched item by item (same page,
+    fuzzy text match) with the annotated ones.
+    """
+    return labelling.outline_agreement(outline_from_span_rows_query(spark, data_dir), _annotations(spark, data_dir))

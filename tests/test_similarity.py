@@ -126,3 +126,44 @@ def test_thresholded_ratios_equal_difflib():
             assert got[i] != got[i]
         else:
             assert got[i] == want
+
+
+def test_outline_agreement_equals_brute_force(spark):
+    outlines = spark.createDataFrame(
+        [
+            ("d1", "Annual report", [("H1", "Overview", 1), ("H2", "Overview of use", 1), ("H1", "Tables", 3)]),
+            ("d2", "Minutes", []),
+            ("d4", "No annotation", [("H1", "Scope", 1)]),
+        ],
+        SCHEMA,
+    )
+    ann = spark.createDataFrame(
+        [
+            ("d1", "Annual report", [("H1", "overview", 1), ("h2", "Overview of use", 1), ("H2", "tables", 3),
+                                     ("H1", None, 1), ("H1", "Tables", None), ("H1", "Missing", 2)]),
+            ("d2", None, None),
+            ("d3", "Orphan", [("H1", "Scope", 1)]),
+        ],
+        SCHEMA,
+    )
+    got = {r.doc_stem: r for r in labelling.outline_agreement(outlines, ann).collect()}
+    assert set(got) == {"d1", "d2"}
+    want = {}
+    for stem, _, items in [(r.doc_stem, r.title, r.outline) for r in ann.collect()]:
+        rule = {r.doc_stem: r.outline for r in outlines.collect()}.get(stem)
+        if rule is None:
+            continue
+        found = agree = 0
+        for it in items or []:
+            if it.text is None or it.page is None:
+                continue
+            hits = [x for x in rule if x.page == it.page and _ratio(_key(x.text), _key(it.text)) >= 0.7]
+            if hits:
+                found += 1
+                agree += hits[0].level.upper() == it.level.upper()
+        n = len(items or [])
+        want[stem] = (n, len(rule), found, agree, found / n if n else None)
+    for stem, (n, rule_n, found, agree, recall) in want.items():
+        r = got[stem]
+        assert (r.n_items, r.rule_items, r.recovered_items, r.level_matches) == (n, rule_n, found, agree)
+        assert r.recall == recall
