@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagewise.operators.features import MODEL_FEATURES
+from pagewise.session import materialize
 
 
 @dataclass(frozen=True)
@@ -106,9 +107,9 @@ def scorable(names: Sequence[str] = MODEL_FEATURES) -> Column:
     return cond
 
 
-def class_probabilities(raw: Column) -> Column:
-    """Normalised per-class probabilities from one-vs-rest margins."""
-    p = F.transform(vector_to_array(raw), lambda m: 1.0 / (1.0 + F.exp(-2.0 * m)))
+def class_probabilities(margins: Column) -> Column:
+    """Normalised per-class probabilities from an array of one-vs-rest margins."""
+    p = F.transform(margins, lambda m: 1.0 / (1.0 + F.exp(-2.0 * m)))
     total = F.aggregate(p, F.lit(0.0), lambda acc, x: acc + x)
     return F.transform(p, lambda x: x / total)
 
@@ -117,18 +118,26 @@ def predict(bundle: Bundle, rows: DataFrame) -> DataFrame:
     """Add ``probabilities`` (label-index order), ``predicted_index`` and ``predicted_label``.
 
     Rows need the bundle's feature columns; a ``label`` column is optional.
+    The class margins are written once as a table before anything is derived
+    from them: every output column refers to the margins, and the optimizer
+    would otherwise inline the whole ensemble into each reference and
+    evaluate the trees many times per row.
     """
     rows = cast_features(rows, bundle.features)
     if "label" not in rows.columns:
         rows = rows.withColumn("label", F.lit(None).cast("string"))
-    scored = bundle.model.transform(rows)
+    margins = bundle.model.transform(rows).select(
+        *rows.columns, vector_to_array(F.col("rawPrediction")).alias("_margins")
+    )
+    scored = materialize(margins)
+    m = F.col("_margins")
     labels = F.array(*[F.lit(x) for x in bundle.labels])
     return (
-        scored.withColumn("probabilities", class_probabilities(F.col("rawPrediction")))
-        .withColumn("predicted_index", F.col("prediction").cast("int"))
+        scored.withColumn("probabilities", class_probabilities(m))
+        .withColumn("predicted_index", (F.array_position(m, F.array_max(m)) - 1).cast("int"))
         .withColumn("predicted_label", F.get(labels, F.col("predicted_index")))
         .withColumn("probability", F.get(F.col("probabilities"), F.col("predicted_index")))
-        .drop("features", "rawPrediction", "prediction")
+        .drop("_margins")
     )
 
 

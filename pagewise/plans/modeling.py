@@ -20,7 +20,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pagewise.operators import cleanup, features, model, sampling
+from pagewise.operators import cleanup, features, heuristic, model, sampling
 from pagewise.operators.model import Bundle, BoostingParams
 from pagewise.plans import inference, training
 from pagewise.session import file_stamp, fingerprint, materialize, path_exists, work_dir
@@ -220,6 +220,30 @@ def score_inference(bundle: Bundle, inference_spans: DataFrame) -> DataFrame:
     return model.predict(bundle, feats.where(model.scorable(bundle.features)))
 
 
+def label_disagreements(bundle: Bundle, inf: DataFrame) -> DataFrame:
+    """Spans whose model label differs from their rule-based label, both before any clean-up.
+
+    Both paths label the same written span table; the two labellings meet in
+    one equi-join on ``(document, span)``.  Spans the model cannot score are
+    left out.
+    """
+    inf = materialize(inf)
+    rules = heuristic.heuristic_levels(inf).select(KEY, "span_idx", F.col("label").alias("rule_label"))
+    scored = score_inference(bundle, inf).select(
+        KEY, "span_idx", "text", "page", F.col("predicted_label").alias("model_label"), "probability"
+    )
+    both = scored.join(rules, on=[KEY, "span_idx"], how="inner")
+    return both.where(F.col("model_label") != F.col("rule_label")).select(
+        KEY, "span_idx", "text", "page", "rule_label", "model_label", "probability"
+    )
+
+
+def model_vs_heuristic_labels_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per incoming document, the spans the model and the font-size rules label differently."""
+    bundle, _, _ = load_bundle(spark, data_dir)
+    return label_disagreements(bundle, inference.load_inference_spans(spark, data_dir))
+
+
 def score_with_saved_model_query(spark: SparkSession, data_dir: str) -> DataFrame:
     bundle, _, _ = load_bundle(spark, data_dir)
     scored = score_inference(bundle, inference.load_inference_spans(spark, data_dir))

@@ -60,3 +60,30 @@ def test_class_report_is_consistent(spark):
     assert abs(report["accuracy"].f1 - 0.6) < 1e-12 and report["accuracy"].support == 5
     macro = (report["A"].f1 + report["B"].f1 + report["C"].f1) / 3
     assert abs(report["macro avg"].f1 - macro) < 1e-12
+
+
+def test_label_disagreements_equal_separate_labellings(spark):
+    from pagewise.operators import heuristic
+    from pagewise.plans import modeling
+
+    bundle = model.fit_bundle(_rows(spark), _rows(spark), BoostingParams(rounds=3, depth=3, parallelism=5))
+    # Made-up inference spans of two documents, including a span with no size.
+    rnd = random.Random(9)
+    texts = ["Annual Report", "1. Overview", "body text of the report", "Scope", "notes", "Appendix A"]
+    rows = []
+    for doc in ("a", "b"):
+        for i in range(30):
+            size = None if (doc, i) == ("b", 4) else rnd.choice([9.0, 10.0, 12.0, 16.0, 24.0])
+            y0 = rnd.random() * 700
+            rows.append((doc, i, rnd.choice(texts), size, rnd.randint(0, 1), 0, 50.0, y0, 300.0, y0 + 12, i // 10,
+                         int(y0 < 100), int(y0 > 600), 0))
+    inf = spark.createDataFrame(
+        rows,
+        "doc_stem string, span_idx int, text string, font_size double, bold int, italic int, x0 double, "
+        "y0 double, x1 double, y1 double, page int, is_near_top int, is_near_bottom int, is_near_edge int",
+    )
+    got = {(r.doc_stem, r.span_idx): (r.rule_label, r.model_label) for r in modeling.label_disagreements(bundle, inf).collect()}
+    rules = {(r.doc_stem, r.span_idx): r.label for r in heuristic.heuristic_levels(inf).collect()}
+    scored = {(r.doc_stem, r.span_idx): r.predicted_label for r in modeling.score_inference(bundle, inf).collect()}
+    want = {k: (rules[k], m) for k, m in scored.items() if k in rules and rules[k] != m}
+    assert got == want
