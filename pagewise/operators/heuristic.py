@@ -164,11 +164,25 @@ def heuristic_title(spans: DataFrame, key: str = "doc_stem", reading: bool = Fal
 
 
 def approx_font_quantiles(spans: DataFrame, key: str = "doc_stem", rank_error: float = 0.01) -> DataFrame:
-    """Per-document font quantiles from a mergeable sketch, within ``rank_error * n`` ranks."""
-    from pagewise.operators.quantiles import approx_quantiles
+    """Per-document font quantiles from a mergeable sketch, within ``rank_error * n`` ranks.
 
-    allq = approx_quantiles(spans, [key], "font_size", {"q70": 0.7, "q80": 0.8, "q90": 0.9}, rank_error)
-    first = approx_quantiles(
-        spans.where(F.col("page") == 0), [key], "font_size", {"first_page_q80": 0.8}, rank_error
+    Both sketches, over all spans and over the first page's spans, are built
+    in one aggregation (the sketch skips nulls, so the first-page one sees
+    only page-0 sizes); a document without a first-page span gets null there.
+    """
+    from pagewise.operators.quantiles import sketch_accuracy
+
+    accuracy = sketch_accuracy(rank_error)
+    size = F.col("font_size").cast("double")
+    first_size = F.when(F.col("page") == 0, size)
+    out = spans.where(F.col("font_size").isNotNull()).groupBy(key).agg(
+        F.percentile_approx(size, [0.7, 0.8, 0.9], accuracy).alias("_q"),
+        F.percentile_approx(first_size, 0.8, accuracy).alias("first_page_q80"),
+    )
+    return out.select(
+        key,
+        F.get(F.col("_q"), 0).alias("q70"),
+        F.get(F.col("_q"), 1).alias("q80"),
+        F.get(F.col("_q"), 2).alias("q90"),
+        "first_page_q80",
     )
-    return allq.join(first, on=key, how="left")

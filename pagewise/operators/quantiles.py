@@ -61,6 +61,11 @@ def exact_quantiles(
     return out.select(*group_cols, *cols)
 
 
+def sketch_accuracy(rank_error: float) -> int:
+    """``percentile_approx`` accuracy that keeps the rank error within ``rank_error * n``."""
+    return int(math.ceil(2.0 / rank_error))
+
+
 def approx_quantiles(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -74,7 +79,7 @@ def approx_quantiles(
     ``accuracy`` argument bounds the relative rank error by ``1 / accuracy``.
     The sketch is mergeable, so partial aggregation keeps hot groups cheap.
     """
-    accuracy = int(math.ceil(2.0 / rank_error))
+    accuracy = sketch_accuracy(rank_error)
     names = list(probs)
     q = F.percentile_approx(
         F.col(value_col).cast("double"), [float(probs[n]) for n in names], accuracy

@@ -97,3 +97,19 @@ def test_corpus_scope_pools_pages(spark):
     assert got[("a", 0)].font_size_rank == 2.0 and got[("b", 0)].font_size_rank == 1.0
     assert abs(got[("a", 1)].font_size_percentile - 2.5 / 3) < 1e-12
     assert abs(got[("b", 0)].relative_x - 100.0 / (100.0 + 1e-6)) < 1e-12
+
+
+def test_approx_font_quantiles_within_rank_error(spark):
+    rnd = random.Random(13)
+    rows = [("big", i, "Some text", float(rnd.randint(6, 40)), 0, i % 9, 1.0, 0, 0) for i in range(3000)]
+    rows += [("later", i, "Some text", 12.0 + i, 0, 1, 1.0, 0, 0) for i in range(5)]
+    got = {r.doc_stem: r for r in heuristic.approx_font_quantiles(_spans(spark, rows), rank_error=0.01).collect()}
+    assert got["later"].first_page_q80 is None and got["later"].q80 is not None
+    sizes = np.sort([r[3] for r in rows if r[0] == "big"])
+    first = np.sort([r[3] for r in rows if r[0] == "big" and r[5] == 0])
+    for name, values, p in (("q70", sizes, 0.7), ("q80", sizes, 0.8), ("q90", sizes, 0.9), ("first_page_q80", first, 0.8)):
+        v = getattr(got["big"], name)
+        lo = np.searchsorted(values, v, side="left")
+        hi = np.searchsorted(values, v, side="right")
+        target = p * len(values)
+        assert lo - 0.01 * len(values) - 1 <= target <= hi + 0.01 * len(values) + 1, name
