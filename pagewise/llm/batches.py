@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pagewise.sources.tables import read_table
 
@@ -46,9 +47,9 @@ def map_texts(
     (null: empty) and returns one array of values per column of ``schema``.
     Other columns of ``docs`` are neither read nor returned.
     """
-    names = [part.split()[0] for part in schema.split(",")]
+    made = StructType.fromDDL(schema)
+    names = made.fieldNames()
     narrow = docs.select(*keep, F.col(text_col).alias(_TEXT))
-    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in narrow.select(*keep).schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = make()
@@ -56,10 +57,10 @@ def map_texts(
             for part in slices(batch, _TEXT, slice_bytes):
                 texts = [t or "" for t in part.column(_TEXT).to_pylist()]
                 values = compute(texts)
-                arrays = [part.column(c) for c in keep] + [pa.array(values[n]) for n in names]
+                arrays = [part.column(c) for c in keep] + [v if isinstance(v := values[n], pa.Array) else pa.array(v) for n in names]
                 yield pa.RecordBatch.from_arrays(arrays, names=[*keep, *names])
 
-    return narrow.mapInArrow(run, f"{kept}, {schema}")
+    return narrow.mapInArrow(run, StructType([*narrow.schema[:-1], *made]))
 
 
 def fold(key: Column, folds: int = 4) -> Column:
