@@ -37,7 +37,7 @@ _PIECE = regex.compile(
 _KNOWN_UNITS = 500_000
 
 
-def _byte_characters() -> list[str]:
+def byte_characters() -> list[str]:
     """The printable character that stands for each byte in the vocabulary file."""
     shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = iter(range(256, 512))
@@ -65,7 +65,7 @@ class BytePairCodec:
         vocab = loaded["model"]["vocab"]
         self.special = {t["content"]: t["id"] for t in loaded["added_tokens"]}
         self._special = re.compile("|".join(map(re.escape, self.special)) or r"(?!)")
-        characters = _byte_characters()
+        characters = byte_characters()
         self._byte_id = np.array([vocab[c] for c in characters], dtype=np.int64)
         self._width = max([*vocab.values(), *self.special.values()]) + 1
         keys, made = [], []
