@@ -42,6 +42,7 @@ class WordEncoder(dict):
     """Ids of words, as little-endian unsigned 32-bit integers, remembered for the words met so far.
 
     For vocabularies that drop white space: a text's ids are those of its words.
+    With ``special_as_text``, the strings of special tokens are ordinary text.
     """
 
     # Words of such letters are lower-cased and merged as they are.
@@ -49,9 +50,10 @@ class WordEncoder(dict):
     # What str.split() takes for white space, but Unicode does not.
     _NO_SPACE = re.compile("[\x1c-\x1f]")
 
-    def __init__(self, spec: str):
+    def __init__(self, spec: str, special_as_text: bool = False):
         super().__init__()
         self._tokenizer = Tokenizer.from_str(spec)
+        self._tokenizer.encode_special_tokens = special_as_text
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._model = self._tokenizer.model
@@ -81,9 +83,9 @@ class WordEncoder(dict):
 
 
 @lru_cache(maxsize=2)
-def word_encoder(spec: str) -> WordEncoder:
+def word_encoder(spec: str, special_as_text: bool = False) -> WordEncoder:
     """One encoder per vocabulary and Python process."""
-    return WordEncoder(spec)
+    return WordEncoder(spec, special_as_text)
 
 
 _PIECES = "array<struct<piece:int,start:long,length:long,ids_crc32:long>>"
