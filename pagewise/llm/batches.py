@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -19,6 +20,7 @@ from pyspark.sql.types import StructType
 from pagewise.sources.tables import read_table
 
 SLICE_BYTES = 8_000_000
+_KNOWN_WORDS = 500_000
 _TEXT = "__text"
 
 
@@ -63,6 +65,16 @@ def map_texts(
     return narrow.mapInArrow(run, StructType([*narrow.schema[:-1], *made]))
 
 
+class WordHashes(dict):
+    """64-bit hash of each word, remembered for the words met so far."""
+
+    def __missing__(self, word: str) -> int:
+        if len(self) >= _KNOWN_WORDS:
+            self.clear()
+        value = self[word] = xxhash.xxh64_intdigest(word)
+        return value
+
+
 def fold(key: Column, folds: int = 4) -> Column:
     """Fold of a row by the CRC-32 of its key as text; null keys have none."""
     return F.crc32(key.cast("string").cast("binary")) % folds

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagewise.llm.batches import bounded_sample, documents, fold, map_texts
+from pagewise.llm.batches import WordHashes, bounded_sample, documents, fold, map_texts
 from pagewise.sources.tables import read_table
 
 FEATURE_BITS = 20
@@ -26,7 +26,6 @@ MAX_TRAINING_ROWS = 16_000
 HELD_OUT_FOLD = 2
 THRESHOLD = 0.3
 _WORD = re.compile(r"\w+")
-_KNOWN_WORDS = 500_000
 
 
 @dataclass(frozen=True)
@@ -38,17 +37,7 @@ class FtrlParams:
     epochs: int = 4
 
 
-class _WordHashes(dict):
-    """Hash of each word, remembered for the words met so far."""
-
-    def __missing__(self, word: str) -> int:
-        if len(self) >= _KNOWN_WORDS:
-            self.clear()
-        value = self[word] = xxhash.xxh64_intdigest(word)
-        return value
-
-
-def _features(text: str, hashes: _WordHashes) -> np.ndarray:
+def _features(text: str, hashes: WordHashes) -> np.ndarray:
     """Features of a text in order, with repeats: words in the lower half of the space, pairs in the upper."""
     words = np.fromiter(map(hashes.__getitem__, _WORD.findall(text.lower())), dtype=np.uint64)
     shift, odd = np.uint64(65 - FEATURE_BITS), np.uint64(0x9E3779B97F4A7C15)
@@ -92,7 +81,7 @@ def fit_toxicity(docs: DataFrame, params: FtrlParams = FtrlParams()) -> tuple[np
     """
 
     def make():
-        hashes = _WordHashes()
+        hashes = WordHashes()
         return lambda texts: {"features": [np.unique(_features(t, hashes)) for t in texts]}
 
     rows = map_texts(docs, make, "features array<int>", ["doc_id", "toxic"])
@@ -120,7 +109,7 @@ def score_toxicity(docs: DataFrame, weights: tuple[np.ndarray, np.ndarray], keep
     def make():
         dense = np.zeros((1 << FEATURE_BITS) + 1)
         dense[shared.value[0]] = shared.value[1]
-        hashes = _WordHashes()
+        hashes = WordHashes()
 
         def score(texts: list[str]) -> dict[str, object]:
             sums = np.empty(len(texts))
