@@ -30,11 +30,11 @@ _WORD = re.compile(r"\w+")
 
 @dataclass(frozen=True)
 class FtrlParams:
-    alpha: float = 1.0
+    alpha: float = 3.0
     beta: float = 1.0
-    l1: float = 3.0
+    l1: float = 8.0
     l2: float = 0.1
-    epochs: int = 4
+    epochs: int = 10
 
 
 def _features(text: str, hashes: WordHashes) -> np.ndarray:
