@@ -33,13 +33,13 @@ BLOCK_WORDS = 2_000_000
 # A word that no other document has counts as half an occurrence.
 _UNSEEN = 0.5
 _WORD = re.compile(r"\w+")
+_KNOWN = WordHashes()
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and the number of words of each text."""
-    known = WordHashes()
-    found = [np.fromiter(map(known.__getitem__, _WORD.findall(t.lower())), dtype=np.uint64) for t in texts]
+    found = [np.fromiter(map(_KNOWN.__getitem__, _WORD.findall(t.lower())), dtype=np.uint64) for t in texts]
     return np.concatenate([*found, np.zeros(0, dtype=np.uint64)]), np.array([len(f) for f in found], dtype=np.int64)
 
 
@@ -71,13 +71,19 @@ def score_texts(texts: list[str], totals: np.ndarray, corpus_words: int, order:
     words, lengths = word_hashes(texts)
     owner = np.repeat(np.arange(len(texts)), lengths)
     grams = ngrams(words, lengths, order)
-    known = np.unique(np.concatenate([hashes for hashes, _ in grams]))
+    hashes, last = (np.concatenate(parts) for parts in zip(*grams))
+    # One stable sort brings equal n-grams together, and those of one text side by side.
+    by_gram = np.argsort(hashes, kind="stable")
+    hashes, texts_of = hashes[by_gram], owner[last[by_gram]]
+    new_gram = np.concatenate([np.ones(min(len(hashes), 1), dtype=bool), hashes[1:] != hashes[:-1]])
+    runs = np.flatnonzero(new_gram | (np.diff(texts_of, prepend=-1) != 0))
+    own = np.diff(runs, append=len(hashes))
+    counts = np.empty(len(hashes))
+    counts[by_gram] = totals[np.cumsum(new_gram) - 1] - own.repeat(own)
     elsewhere = []  # per order and last word: occurrences in other documents; 0 where the text is too short
-    for hashes, at in grams:
-        number = np.searchsorted(known, hashes)
-        _, back, own = np.unique(number * len(texts) + owner[at], return_inverse=True, return_counts=True)
+    for part in np.split(counts, np.cumsum([len(at) for _, at in grams])[:-1]):
         count = np.zeros(len(words))
-        count[at] = totals[number] - own[back]
+        count[grams[len(elsewhere)][1]] = part
         elsewhere.append(count)
     others = np.maximum(corpus_words - lengths, 1)[owner]
     score = np.log10(np.maximum(elsewhere[0], _UNSEEN) / others)
