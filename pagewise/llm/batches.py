@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from pagewise.sources.tables import read_table
 
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 2_000_000
 _KNOWN_WORDS = 500_000
 _TEXT = "__text"
 
