@@ -12,7 +12,7 @@ only window (numbering repeated headings) runs over bands of positions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagewise.functions.text import numbering_template
@@ -157,9 +157,8 @@ def heading_text_flags(
     """One row per ``(key, text)`` of a heading: is it running text, and where its cap ends.
 
     Heading rows are aggregated once per ``(key, text)`` (partial aggregation
-    before the shuffle).  Since the numbering template is a function of the
-    text, the template families are then judged by a window over that small
-    aggregate, and the page count per document joins in last.  A running
+    before the shuffle); the texts of running template families and the page
+    count per document join in.  A running
     text's headings are all demoted, so only the other texts can exceed the
     cap ``max(3, floor(n_pages / 2))``.  For those, ``cutoff`` is the
     position of the cap-th heading occurrence: later occurrences become
@@ -172,25 +171,13 @@ def heading_text_flags(
         F.count(F.lit(1)).alias("_n"),
         F.sum("is_near_top").alias("_top"),
         F.sum("is_near_bottom").alias("_bottom"),
-        F.collect_set("page").alias("_pages"),
-    ).withColumn("_template", numbering_template(F.col("text")))
-    family = Window.partitionBy(key, "_template")
-    fam_rows = F.sum("_n").over(family)
-    fam_margin = F.sum(F.col("_top") + F.col("_bottom")).over(family)
-    fam_texts = F.count(F.lit(1)).over(family)
-    fam_pages = F.size(F.array_distinct(F.flatten(F.collect_list("_pages").over(family))))
-    has_placeholder = F.col("_template").contains("#NUM#") | F.col("_template").contains("#ROM#")
-    template_running = (
-        has_placeholder
-        & (fam_texts >= min_repeats)
-        & (fam_pages >= min_repeats)
-        & (fam_margin / fam_rows > TEMPLATE_MARGIN_SHARE)
     )
     positional_running = (F.col("_n") >= min_repeats) & (
         (F.col("_top") / F.col("_n") > POSITIONAL_SHARE) | (F.col("_bottom") / F.col("_n") > POSITIONAL_SHARE)
     )
-    flags = per_text.select(
-        key, "text", "_n", (positional_running | template_running).alias("running")
+    in_family = template_repeats(levels, key, min_repeats).select(key, "text", F.lit(True).alias("_family"))
+    flags = per_text.join(in_family, on=[key, "text"], how="left").select(
+        key, "text", "_n", (positional_running | F.coalesce("_family", F.lit(False))).alias("running")
     )
     cap = F.greatest(F.lit(MIN_CAP).cast("long"), F.floor(F.col("n_pages") / 2).cast("long"))
     flags = flags.join(page_count(levels, key), on=key, how="inner").select(

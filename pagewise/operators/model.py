@@ -117,18 +117,16 @@ def class_probabilities(margins: Column) -> Column:
 def predict(bundle: Bundle, rows: DataFrame) -> DataFrame:
     """Add ``probabilities`` (label-index order), ``predicted_index`` and ``predicted_label``.
 
-    Rows need the bundle's feature columns; a ``label`` column is optional.
+    Rows need the bundle's feature columns.
     The class margins are written once as a table before anything is derived
     from them: every output column refers to the margins, and the optimizer
     would otherwise inline the whole ensemble into each reference and
     evaluate the trees many times per row.
     """
-    rows = cast_features(rows, bundle.features)
-    if "label" not in rows.columns:
-        rows = rows.withColumn("label", F.lit(None).cast("string"))
-    margins = bundle.model.transform(rows).select(
-        *rows.columns, vector_to_array(F.col("rawPrediction")).alias("_margins")
-    )
+    # The model reads its inputs as doubles; the caller's columns pass by unchanged.
+    label = F.col("label") if "label" in rows.columns else F.lit(None).cast("string")
+    inputs = rows.select(F.struct("*").alias("_row"), label.alias("label"), *[F.col(n).cast("double").alias(n) for n in bundle.features])
+    margins = bundle.model.transform(inputs).select("_row.*", vector_to_array(F.col("rawPrediction")).alias("_margins"))
     scored = materialize(margins)
     m = F.col("_margins")
     labels = F.array(*[F.lit(x) for x in bundle.labels])

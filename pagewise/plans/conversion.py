@@ -14,20 +14,16 @@ than its source as done.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagewise.operators import spans
-from pagewise.session import fingerprint, materialize, work_dir
+from pagewise.session import fingerprint, materialize, report, work_dir
 from pagewise.sinks.files import SPAN_FILE_SUFFIX, read_span_files, write_span_files
 from pagewise.sources.layouts import flatten_spans
 from pagewise.sources.listing import list_directory, scan_pdf_files, stale_documents
 from pagewise.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 KEY = "doc_stem"
 SPAN_COLUMNS = [KEY, "span_idx", "text", "font_size", "bold", "italic", "x0", "y0", "x1", "y1", "page"]
 
@@ -59,13 +55,9 @@ def conversion_failures(stale: DataFrame, layouts: DataFrame) -> DataFrame:
     return joined.select(KEY, "file_path", error.alias("error")).where(F.col("error").isNotNull())
 
 
-def report_failures(failures: DataFrame, limit: int = 100) -> int:
-    """Log failed documents (up to ``limit`` by name) and return how many failed."""
-    n = failures.count()
-    if n:
-        sample = [f"{r[KEY]}: {r['error']}" for r in failures.orderBy(KEY).limit(limit).collect()]
-        log.warning("%d documents failed to convert: %s", n, "; ".join(sample))
-    return n
+def report_failures(failures: DataFrame) -> DataFrame:
+    """List every failed document with its error in a table, and print their number."""
+    return report("documents that failed to convert", failures)
 
 
 def written_outputs(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,11 +80,11 @@ def convert(
     outputs: DataFrame,
     layouts: DataFrame,
     folder: str,
-) -> tuple[DataFrame, DataFrame, int]:
+) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Convert stale candidates into span files under ``folder``.
 
     Returns the converted rows (read from a written table, so the plan is
-    not recomputed), the written files and the number of failed documents.
+    not recomputed), the written files and the failed documents.
     """
     stale = stale_documents(candidates, outputs).select(KEY, "file_path")
     rows = materialize(conversion_rows(stale, layouts))

@@ -1,19 +1,17 @@
 """Training, evaluating, saving and applying the span classifier.
 
-:func:`train_outline_model` labels the stored corpus, derives the 21
-features (page features pooled by page number, as the model is trained),
-balances the classes, splits 80/20, fits the boosted-tree ensemble, runs a
-five-fold cross-validation and saves a bundle with its metrics.  The bundle
-lives in the shared work folder under a name derived from the input tables
-and the settings, so every scoring job of the same inputs loads the same
-bundle once instead of refitting.
+Training labels the stored corpus, derives the 21 features (page features
+pooled by page number, as the model is trained), balances the classes, splits
+80/20 and fits the boosted-tree ensemble.  The bundle lives in the shared work
+folder under a name derived from the input tables and the settings, so every
+scoring job of the same inputs loads the same bundle instead of refitting.  It
+is saved as soon as that one fit ends.  Only cross-validation refits the model,
+and keeps each fold's accuracy when it is known, so a stopped run continues.
 """
 
 from __future__ import annotations
 
-import json
-import logging
-import math
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
@@ -23,16 +21,11 @@ from pyspark.sql import functions as F
 from pagewise.operators import cleanup, features, heuristic, model, sampling
 from pagewise.operators.model import Bundle, BoostingParams
 from pagewise.plans import inference, training
-from pagewise.session import file_stamp, fingerprint, materialize, path_exists, work_dir
+from pagewise.session import file_stamp, fingerprint, materialize, path_exists, publish, work_dir
 from pagewise.sources.tables import read_table, table_path
 
-log = logging.getLogger(__name__)
-
 KEY = "doc_stem"
 ORDER = "row_no"
-METRICS_FILE = "pagewise_metrics.json"
-# Rows of the balanced training set per partition handed to the classifier.
-TRAINING_ROWS_PER_PARTITION = 50_000
 
 
 # Training rows ---------------------------------------------------------------------
@@ -76,85 +69,95 @@ def _bundle_dir(spark: SparkSession, data_dir: str, params: BoostingParams) -> s
     return work_dir(spark, "models", fingerprint(stamps, params))
 
 
-def _split_with_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    bal = training.balanced(spark, data_dir, report=True)
-    split = sampling.stratified_split(bal)
+def training_rows(span_rows: DataFrame, labels: DataFrame) -> DataFrame:
+    """Balanced rows with features, a ``split`` and, on the training side, a ``fold``."""
+    split = sampling.stratified_split(training.balance(labels, show_counts=True))
     folds = sampling.stratified_folds(split.where(F.col("split") == "train")).select("position", "fold")
-    split = split.join(folds, on="position", how="left")
-    feats = training_features(read_table(spark, data_dir, "span_rows"), split)
-    return materialize(feats)
+    return training_features(span_rows, split.join(folds, on="position", how="left"))
+
+
+def _rows_of(spark: SparkSession, path: str) -> DataFrame:
+    # The balanced set has a fixed number of rows per class, however large the
+    # corpus is, and boosting runs several jobs per tree level.
+    return spark.read.parquet(f"{path}/rows").coalesce(1)
+
 
+def train_and_save(span_rows: DataFrame, labels: DataFrame, params: BoostingParams, path: str) -> None:
+    """Fit a bundle on labelled spans and save it at ``path`` with its training rows; print how good it is.
 
-def train_and_save(spark: SparkSession, data_dir: str, params: BoostingParams, path: str) -> dict:
-    """Fit, evaluate and save a bundle at ``path``; returns the metrics written with it."""
-    rows = _split_with_features(spark, data_dir)
-    n = rows.count()
-    if n == 0:
+    ``labels`` has ``doc_stem, row_no, label`` for rows of ``span_rows``.
+    """
+    spark = span_rows.sparkSession
+    unfinished = f"{path}-{uuid.uuid4().hex}"
+    training_rows(span_rows, labels).write.parquet(f"{unfinished}/rows")
+    rows = _rows_of(spark, unfinished)
+    if rows.isEmpty():
         raise ValueError("no training rows remain after pairing, gating and labelling")
-    # The balanced set holds exactly the target number of rows per class,
-    # whatever the corpus size.  Boosting runs several jobs per tree level,
-    # so each extra partition multiplies the number of tiny tasks; the rows
-    # are packed into as few partitions as their count needs.
-    rows = rows.coalesce(max(1, math.ceil(n / TRAINING_ROWS_PER_PARTITION)))
-    train = rows.where(F.col("split") == "train")
-    val = rows.where(F.col("split") == "validation")
-
-    def fold_accuracy(f: int) -> float:
-        fitted = model.fit_bundle(train.where(F.col("fold") != f), rows, params)
-        return model.accuracy(model.predict(fitted, train.where(F.col("fold") == f)))
-
-    # Boosting runs a few small jobs per tree level, so one fit leaves most
-    # of the cluster idle: the final fit and the five fold refits are
-    # independent and are submitted together.
-    with ThreadPoolExecutor(max_workers=sampling.FOLDS + 1) as pool:
-        final = pool.submit(model.fit_bundle, train, rows, params)
-        folds = [pool.submit(fold_accuracy, f) for f in range(sampling.FOLDS)]
-        bundle = final.result()
-        fold_acc = [f.result() for f in folds]
-    train_acc = model.accuracy(model.predict(bundle, train))
-    val_acc = model.accuracy(model.predict(bundle, val))
-    metrics = {
-        "train_accuracy": train_acc,
-        "validation_accuracy": val_acc,
-        "cv_mean_accuracy": float(np.mean(fold_acc)),
-        "cv_std_accuracy": float(np.std(fold_acc)),
-        "fold_accuracy": fold_acc,
-        "importances": model.feature_importances(bundle),
-    }
-    bundle.save(path)
-    rows.write.mode("overwrite").parquet(path + "_rows")
-    spark.createDataFrame([(json.dumps(metrics),)], "metrics string").coalesce(1).write.mode(
-        "overwrite"
-    ).text(f"{path}/{METRICS_FILE}")
-    report = model.class_report(model.predict(bundle, val)).collect()
-    log.info("class report: %s", [r.asDict() for r in report])
-    top = sorted(metrics["importances"], key=lambda kv: -kv[1])[:10]
-    log.info("top features: %s", top)
-    return metrics
-
-
-def ensure_bundle(spark: SparkSession, data_dir: str, params: BoostingParams | None = None) -> tuple[str, dict]:
-    """Path and metrics of the bundle trained on ``data_dir``, training it if absent."""
+    bundle = model.fit_bundle(rows.where(F.col("split") == "train"), rows, params)
+    bundle.save(f"{unfinished}/model")
+    publish(spark, unfinished, path)
+    validation = _rows_of(spark, path).where(F.col("split") == "validation")
+    print("class report:")
+    model.class_report(model.predict(bundle, validation)).show(truncate=False)
+    print("most important features:", ", ".join(f"{name} {value:.3f}" for name, value in top_features(bundle)))
+
+
+def top_features(bundle: Bundle, k: int = 10) -> list[tuple[str, float]]:
+    """The ``k`` most important features, largest first; ties keep the feature order."""
+    return sorted(model.feature_importances(bundle), key=lambda item: -item[1])[:k]
+
+
+def ensure_bundle(spark: SparkSession, data_dir: str, params: BoostingParams | None = None) -> str:
+    """Folder of the bundle trained on ``data_dir``, training it if absent."""
     params = params or BoostingParams()
     path = _bundle_dir(spark, data_dir, params)
-    metrics_path = f"{path}/{METRICS_FILE}"
-    if not path_exists(spark, f"{metrics_path}/_SUCCESS"):
-        train_and_save(spark, data_dir, params, path)
-    return path, json.loads(spark.read.text(metrics_path).first()[0])
+    if not path_exists(spark, path):
+        labels = materialize(training.labelled_corpus(spark, data_dir).select(KEY, ORDER, "label"))
+        train_and_save(read_table(spark, data_dir, "span_rows"), labels, params, path)
+    return path
+
+
+def load_bundle(spark: SparkSession, data_dir: str) -> tuple[Bundle, str]:
+    path = ensure_bundle(spark, data_dir)
+    return Bundle.load(f"{path}/model"), path
+
+
+def fold_accuracies(spark: SparkSession, path: str, params: BoostingParams | None = None) -> list[float]:
+    """Accuracy of each fold for the training rows of the bundle at ``path``; folds already known are not refitted."""
+    params = params or BoostingParams()
+    rows = _rows_of(spark, path)
+    train = rows.where(F.col("split") == "train")
 
+    def accuracy(fold: int) -> float:
+        known = f"{path}/fold_{fold}"
+        if not path_exists(spark, known):
+            fitted = model.fit_bundle(train.where(F.col("fold") != fold), rows, params)
+            found = model.accuracy(model.predict(fitted, train.where(F.col("fold") == fold)))
+            unfinished = f"{known}-{uuid.uuid4().hex}"
+            spark.createDataFrame([(found,)], "accuracy double").write.parquet(unfinished)
+            publish(spark, unfinished, known)
+        return spark.read.parquet(known).first()["accuracy"]
 
-def load_bundle(spark: SparkSession, data_dir: str) -> tuple[Bundle, str, dict]:
-    path, metrics = ensure_bundle(spark, data_dir)
-    return Bundle.load(path), path, metrics
+    # One fit leaves most of the cluster idle, so the refits are submitted together.
+    with ThreadPoolExecutor(max_workers=sampling.FOLDS) as pool:
+        return list(pool.map(accuracy, range(sampling.FOLDS)))
 
 
 # Queries ------------------------------------------------------------------------------
 
 
 def train_outline_model_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, metrics = ensure_bundle(spark, data_dir)
-    names = ["train_accuracy", "validation_accuracy", "cv_mean_accuracy", "cv_std_accuracy"]
-    return spark.createDataFrame([(n, float(metrics[n])) for n in names], "metric string, value double")
+    """Accuracy of the classifier on both sides of the split and over five folds."""
+    bundle, path = load_bundle(spark, data_dir)
+    by_split = {r["split"]: r["accuracy"] for r in _split_accuracy(model.predict(bundle, _rows_of(spark, path))).collect()}
+    folds = fold_accuracies(spark, path)
+    metrics = [
+        ("train_accuracy", by_split.get("train", 0.0)),
+        ("validation_accuracy", by_split.get("validation", 0.0)),
+        ("cv_mean_accuracy", float(np.mean(folds))),
+        ("cv_std_accuracy", float(np.std(folds))),
+    ]
+    return spark.createDataFrame(metrics, "metric string, value double")
 
 
 def encode_labels_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,9 +179,15 @@ def assemble_features_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scored_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    bundle, path, _ = load_bundle(spark, data_dir)
-    rows = spark.read.parquet(path + "_rows")
-    return model.predict(bundle, rows)
+    bundle, path = load_bundle(spark, data_dir)
+    return model.predict(bundle, _rows_of(spark, path))
+
+
+def _split_accuracy(scored: DataFrame) -> DataFrame:
+    return scored.groupBy("split").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg((F.col("predicted_label") == F.col("label")).cast("double")).alias("accuracy"),
+    )
 
 
 def predict_span_labels_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,17 +196,12 @@ def predict_span_labels_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_accuracy_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    scored = _scored_split(spark, data_dir)
-    return scored.groupBy("split").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg((F.col("predicted_label") == F.col("label")).cast("double")).alias("accuracy"),
-    )
+    return _split_accuracy(_scored_split(spark, data_dir))
 
 
 def cross_validate_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, metrics = ensure_bundle(spark, data_dir)
-    rows = [(i, float(a), None) for i, a in enumerate(metrics["fold_accuracy"])]
-    rows.append((None, float(metrics["cv_mean_accuracy"]), float(metrics["cv_std_accuracy"])))
+    folds = fold_accuracies(spark, ensure_bundle(spark, data_dir))
+    rows = [*((i, a, None) for i, a in enumerate(folds)), (None, float(np.mean(folds)), float(np.std(folds)))]
     return spark.createDataFrame(rows, "fold int, accuracy double, std double")
 
 
@@ -206,12 +210,9 @@ def class_report_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_features_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, metrics = ensure_bundle(spark, data_dir)
-    ranked = sorted(enumerate(metrics["importances"]), key=lambda t: (-t[1][1], t[0]))[:10]
-    return spark.createDataFrame(
-        [(i + 1, name, float(v)) for i, (_, (name, v)) in enumerate(ranked)],
-        "rank int, feature string, importance double",
-    )
+    bundle, _ = load_bundle(spark, data_dir)
+    ranked = [(i, name, value) for i, (name, value) in enumerate(top_features(bundle), 1)]
+    return spark.createDataFrame(ranked, "rank int, feature string, importance double")
 
 
 def score_inference(bundle: Bundle, inference_spans: DataFrame) -> DataFrame:
@@ -240,22 +241,25 @@ def label_disagreements(bundle: Bundle, inf: DataFrame) -> DataFrame:
 
 def model_vs_heuristic_labels_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per incoming document, the spans the model and the font-size rules label differently."""
-    bundle, _, _ = load_bundle(spark, data_dir)
+    bundle, _ = load_bundle(spark, data_dir)
     return label_disagreements(bundle, inference.load_inference_spans(spark, data_dir))
 
 
 def score_with_saved_model_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    bundle, _, _ = load_bundle(spark, data_dir)
+    bundle, _ = load_bundle(spark, data_dir)
     scored = score_inference(bundle, inference.load_inference_spans(spark, data_dir))
     return scored.select(KEY, "span_idx", "predicted_label", "probability")
 
 
-def top_classes_query(spark: SparkSession, data_dir: str, first: int = 10, k: int = 3) -> DataFrame:
-    bundle, _, _ = load_bundle(spark, data_dir)
-    inf = inference.load_inference_spans(spark, data_dir)
-    w = Window.partitionBy(KEY).orderBy("span_idx")
-    head = inf.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= first).drop("_rn")
-    scored = score_inference(bundle, head)
+def top_classes(bundle: Bundle, inf: DataFrame, first: int = 10, k: int = 3) -> DataFrame:
+    """The ``k`` most probable labels of each document's ``first`` spans.
+
+    Page features need all spans of a page, so every span is scored.
+    """
+    inf = materialize(inf)
+    by_position = Window.partitionBy(KEY).orderBy("span_idx")
+    head = inf.select(KEY, "span_idx").withColumn("_at", F.row_number().over(by_position)).where(F.col("_at") <= first)
+    scored = score_inference(bundle, inf).join(head.drop("_at"), on=[KEY, "span_idx"], how="left_semi")
     labels = F.array(*[F.lit(x) for x in bundle.labels])
     pairs = F.arrays_zip(F.col("probabilities").alias("probability"), labels.alias("label"))
     ranked = F.slice(F.sort_array(pairs, asc=False), 1, k)
@@ -266,6 +270,11 @@ def top_classes_query(spark: SparkSession, data_dir: str, first: int = 10, k: in
     )
 
 
+def top_classes_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    bundle, _ = load_bundle(spark, data_dir)
+    return top_classes(bundle, inference.load_inference_spans(spark, data_dir))
+
+
 def classify_with_fallback(bundle: Bundle, inf: DataFrame) -> DataFrame:
     """Model labels cleaned up, with degenerate or unscorable documents redone by the rules.
 
@@ -290,7 +299,7 @@ def classify_with_fallback(bundle: Bundle, inf: DataFrame) -> DataFrame:
 
 
 def classify_with_fallback_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    bundle, _, _ = load_bundle(spark, data_dir)
+    bundle, _ = load_bundle(spark, data_dir)
     return classify_with_fallback(bundle, inference.load_inference_spans(spark, data_dir))
 
 
@@ -298,7 +307,7 @@ def outlines_with_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Title, outline and labelling method per incoming document, model path."""
     from pagewise.operators.outline import assemble_outlines
 
-    bundle, _, _ = load_bundle(spark, data_dir)
+    bundle, _ = load_bundle(spark, data_dir)
     inf = inference.candidate_inference_spans(spark, data_dir)
     labelled = materialize(classify_with_fallback(bundle, inf))
     methods = labelled.groupBy(KEY).agg(F.min("method").alias("method"))

@@ -6,8 +6,6 @@ The functions taking ``(spark, data_dir)`` read the corpus tables under
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,11 +13,9 @@ from pagewise.functions.text import TEXT_FEATURES
 from pagewise.operators import features, labelling, outline, sampling, spans, stats
 from pagewise.plans.inference import classify_heuristic_spans
 from pagewise.sources.layouts import flatten_spans
-from pagewise.session import fingerprint, materialize, work_dir
+from pagewise.session import materialize, report
 from pagewise.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 KEY = "doc_stem"
 ORDER = "row_no"
 
@@ -146,13 +142,10 @@ def match_outline_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelling.match_outline(sp, ann)
 
 
-def report_unpaired(span_rows: DataFrame, annotations: DataFrame) -> list[str]:
-    """Log and return the span documents that have no annotation (they are skipped)."""
+def report_unpaired(span_rows: DataFrame, annotations: DataFrame) -> DataFrame:
+    """List every span document without an annotation (they are skipped) in a table, and print their number."""
     missing = span_rows.select(KEY).distinct().join(annotations.select(KEY), on=KEY, how="left_anti")
-    stems = sorted(r[KEY] for r in missing.limit(1000).collect())
-    if stems:
-        log.warning("span documents without an annotation, skipped: %s", ", ".join(stems))
-    return stems
+    return report("span documents without an annotation", missing)
 
 
 def labelled_corpus(spark: SparkSession, data_dir: str, page_shift: int = 0) -> DataFrame:
@@ -202,18 +195,22 @@ def oversample_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.oversample(_labels(spark, data_dir)).select("label", "draw", KEY, ORDER)
 
 
-def balanced(spark: SparkSession, data_dir: str, report: bool = False) -> DataFrame:
-    labels = _labels(spark, data_dir)
+def balance(labels: DataFrame, show_counts: bool = False) -> DataFrame:
+    """Class-balanced rows of ``labels``; with ``show_counts``, class counts before and after are printed."""
     out = materialize(sampling.balance_classes(labels))
-    if report:
+    if show_counts:
         for name, df in (("before", labels), ("after", out)):
             counts = {r["label"]: r["n"] for r in stats.label_distribution(df).collect()}
-            log.info("class counts %s balancing: %s", name, counts)
+            print(f"class counts {name} balancing: {counts}")
     return out
 
 
+def balanced(spark: SparkSession, data_dir: str, show_counts: bool = False) -> DataFrame:
+    return balance(_labels(spark, data_dir), show_counts)
+
+
 def balance_classes_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return balanced(spark, data_dir, report=True).select("position", KEY, ORDER, "label")
+    return balanced(spark, data_dir, show_counts=True).select("position", KEY, ORDER, "label")
 
 
 def shuffle_rows_query(spark: SparkSession, data_dir: str) -> DataFrame:

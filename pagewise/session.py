@@ -1,4 +1,4 @@
-"""Session construction and the shared working folder.
+"""The shared working folder.
 
 Jobs that write (span files, outline files, model bundles, stream progress)
 put their output under the cluster's shared checkpoint folder, named by the
@@ -19,21 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 _LOCAL_ROOT_KEY = "spark.pagewise.localRoot"
 
 
-def build_session(master: str = "local[*]", app: str = "pagewise", shuffle_partitions: int = 8) -> SparkSession:
-    """A session with adaptive execution on and the web UI off."""
-    return (
-        SparkSession.builder.master(master)
-        .appName(app)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.execution.arrow.pyspark.enabled", "true")
-        .config("spark.ui.enabled", "false")
-        .config("spark.driver.memory", "8g")
-        .getOrCreate()
-    )
-
-
 def work_root(spark: SparkSession) -> str:
     """The shared folder for this library's outputs.
 
@@ -69,18 +54,21 @@ def fingerprint(*values: object) -> str:
     return h.hexdigest()[:16]
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make sure ``DataFrame.checkpoint`` has a shared folder to write to."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(work_dir(spark, "checkpoints"))
-
-
 def _hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def publish(spark: SparkSession, unfinished: str, path: str) -> None:
+    """Move a folder that this run has written to ``path``, unless another run has put one there meanwhile."""
+    fs, source = _hadoop_fs(spark, unfinished)
+    target = _hadoop_fs(spark, path)[1]
+    if not fs.exists(target):
+        fs.mkdirs(target.getParent())
+        fs.rename(source, target)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on whatever filesystem its URI names."""
     fs, hpath = _hadoop_fs(spark, path)
@@ -95,6 +83,15 @@ def file_stamp(spark: SparkSession, path: str) -> tuple:
     return (str(fs.makeQualified(hpath).toString()), int(summary.getLength()), int(status.getModificationTime()))
 
 
+def report(name: str, rows: DataFrame) -> DataFrame:
+    """Keep ``rows`` as a table of the shared folder, and print how many there are and where."""
+    path = work_dir(rows.sparkSession, "reports", name.replace(" ", "_"), uuid.uuid4().hex)
+    rows.write.parquet(path)
+    stored = rows.sparkSession.read.parquet(path)
+    print(f"{name}: {stored.count()}, listed in {path}")
+    return stored
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` as a Parquet table in the shared folder and read it back.
 

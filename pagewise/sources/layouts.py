@@ -94,46 +94,6 @@ def decode_layout_json(data: bytes) -> list[dict]:
     return pages
 
 
-def pymupdf_decoder(data: bytes) -> list[dict]:
-    """Decode PDF bytes with PyMuPDF, if it is installed on the workers.
-
-    Produces the same page, block, line and span tree as the layout tables.
-    """
-    import fitz  # imported lazily: only workers that decode PDFs need it
-
-    pages = []
-    with fitz.open(stream=data, filetype="pdf") as pdf:
-        for page in pdf:
-            d = page.get_text("dict")
-            pages.append(
-                {
-                    "width": float(page.rect.width),
-                    "height": float(page.rect.height),
-                    "blocks": [
-                        {
-                            "type": int(b.get("type", 0)),
-                            "lines": [
-                                {
-                                    "spans": [
-                                        {
-                                            "text": s.get("text"),
-                                            "size": s.get("size"),
-                                            "font": s.get("font"),
-                                            "bbox": list(s.get("bbox", [])),
-                                        }
-                                        for s in ln.get("spans", [])
-                                    ]
-                                }
-                                for ln in b.get("lines", [])
-                            ],
-                        }
-                        for b in d.get("blocks", [])
-                    ],
-                }
-            )
-    return pages
-
-
 DECODED_SCHEMA = T.StructType(
     [
         T.StructField("doc_stem", T.StringType()),

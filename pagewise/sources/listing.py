@@ -11,6 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# Where new documents arrive.
+INCOMING_DIR = "/corpus/incoming"
+
+
 def parent_folder(path: Column) -> Column:
     return F.regexp_extract(path, r"^(.*)/[^/]*$", 1)
 
@@ -32,24 +36,15 @@ def list_directory(spark: SparkSession, directory: str, recursive: bool = False)
     )
 
 
-def scan_pdf_files(listing: DataFrame, incoming_dir: str | None = None) -> DataFrame:
-    """Document files directly in the incoming folder, keyed by stem.
+def scan_pdf_files(listing: DataFrame, incoming_dir: str = INCOMING_DIR) -> DataFrame:
+    """Document files directly in ``incoming_dir``, keyed by stem.
 
     A document's name ends in ``.pdf`` in any letter case, does not start
     with ``_`` or ``.``, and is non-empty.  Files in subfolders are skipped.
-    When ``incoming_dir`` is not given, it is the shallowest folder of the
-    listing, that is the listed directory itself.
     """
-    with_parent = listing.withColumn("_parent", parent_folder(F.col("file_path")))
-    if incoming_dir is None:
-        # The listed folder is the shallowest parent; a one-row table joined
-        # on equality (a broadcast hash join, never a product).
-        root = with_parent.agg(F.min_by("_parent", F.length("_parent")).alias("_parent"))
-        with_parent = with_parent.join(F.broadcast(root), on="_parent", how="left_semi")
-    else:
-        with_parent = with_parent.where(F.col("_parent") == F.lit(incoming_dir.rstrip("/")))
+    inside = listing.where(parent_folder(F.col("file_path")) == incoming_dir.rstrip("/"))
     name = F.col("file_name")
-    return with_parent.where(
+    return inside.where(
         F.lower(name).endswith(".pdf")
         & ~name.startswith("_")
         & ~name.startswith(".")
@@ -76,13 +71,3 @@ def stale_documents(candidates: DataFrame, outputs: DataFrame) -> DataFrame:
         *candidates.columns,
         F.when(F.col("_out_at").isNull(), "missing").otherwise("outdated").alias("reason"),
     )
-
-
-def incoming_folder(listing: DataFrame) -> str:
-    """The listed folder itself: the shallowest parent folder in the listing (one value)."""
-    row = listing.agg(
-        F.min_by(parent_folder(F.col("file_path")), F.length(parent_folder(F.col("file_path")))).alias("d")
-    ).first()
-    if row is None or row["d"] is None:
-        raise ValueError("the listing is empty")
-    return row["d"]

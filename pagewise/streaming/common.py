@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 BATCH_COLUMN = "batch_id"
+FILES_PER_BATCH = 1000
 
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
@@ -26,8 +27,8 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
     return fs.getFileStatus(hpath).isDirectory()
 
 
-def parquet_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream the Parquet files of the table at ``path``, a few files per batch.
+def parquet_stream(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Stream the Parquet files of the table at ``path``, up to ``files_per_batch`` files per batch.
 
     A table is either a folder of part files, whose new files are picked up
     as they land, or a single file, streamed from its folder by name.

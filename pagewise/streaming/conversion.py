@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pagewise.plans.conversion import SPAN_COLUMNS, conversion_failures, conversion_rows, report_failures
 from pagewise.session import fingerprint, work_dir
 from pagewise.sinks.files import write_span_files
-from pagewise.sources.listing import incoming_folder, scan_pdf_files, stale_documents
+from pagewise.sources.listing import INCOMING_DIR, scan_pdf_files, stale_documents
 from pagewise.sources.tables import read_table, table_path
 from pagewise.streaming.common import parquet_stream, read_results, start_batches
 
@@ -58,11 +58,10 @@ def start_conversion_stream(
 def convert_streaming_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the conversion stream over the listing until it is drained; return all converted rows."""
     folder = work_dir(spark, "streams", "conversion", fingerprint(data_dir))
-    listing = read_table(spark, data_dir, "source_files")
     query = start_conversion_stream(
         spark,
         table_path(data_dir, "source_files"),
-        incoming_folder(listing),
+        INCOMING_DIR,
         read_table(spark, data_dir, "span_outputs").select("doc_stem", "modified_at"),
         read_table(spark, data_dir, "layouts"),
         folder,
