@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pagewise.functions.similarity import MATCH_THRESHOLD, ratio_upper_bound, similarity
 from pagewise.functions.text import match_key, strip_text
 from pagewise.operators.spans import LABELLING_LENGTHS, stored_spans
+from pagewise.session import materialize
 
 KEY = "doc_stem"
 ORDER = "row_no"
@@ -198,6 +199,22 @@ def annotation_coverage(span_rows: DataFrame, annotations: DataFrame, key: str =
     )
 
 
+def annotation_page_base(span_rows: DataFrame, annotations: DataFrame, key: str = KEY) -> DataFrame:
+    """Whether each paired annotation counts pages from 0 or from 1, by which its items find more of the spans.
+
+    ``page_base`` is null where both find equally many.
+    """
+    spans = materialize(paired_spans(span_rows, annotations, key))
+    paired = annotations.join(span_rows.select(key).distinct(), on=key, how="left_semi")
+    out = paired.select(key, F.greatest(F.coalesce(F.size("outline"), F.lit(0)), F.lit(0)).cast("int").alias("n_items"))
+    for base in (0, 1):
+        hits = span_similarity(spans, annotations, key, page_shift=base).groupBy(key)
+        out = out.join(hits.agg(F.count_distinct("item_idx").cast("int").alias(f"hits_from_{base}")), on=key, how="left")
+    out = out.fillna(0, ["hits_from_0", "hits_from_1"])
+    more = F.signum(F.col("hits_from_1") - F.col("hits_from_0"))
+    return out.withColumn("page_base", F.when(more > 0, 1).when(more < 0, 0).cast("int"))
+
+
 def all_match_keys(span_rows: DataFrame, annotations: DataFrame, key: str = KEY) -> DataFrame:
     """Every distinct non-null text of spans, titles and items with its match key."""
     texts = (
@@ -217,12 +234,13 @@ def stripped_texts(span_rows: DataFrame, key: str = KEY) -> DataFrame:
 
 
 def outline_agreement(
-    outlines: DataFrame, annotations: DataFrame, key: str = KEY, threshold: float = MATCH_THRESHOLD
+    outlines: DataFrame, annotations: DataFrame, bases: DataFrame, key: str = KEY, threshold: float = MATCH_THRESHOLD
 ) -> DataFrame:
     """How well extracted outlines recover the annotated ones, per document in both tables.
 
     ``outlines`` has ``key, outline`` with pages counted from 1, as the
-    extraction writes them; annotation pages are compared as given.  An
+    extraction writes them; ``bases`` (:func:`annotation_page_base`) tells where
+    annotations begin to count, from 1 if that is unclear.  An
     annotated item is recovered when an extracted item on the same page
     matches its text; the first such extracted item (in outline order) also
     decides whether the level agrees, ignoring letter case.  Candidate pairs
@@ -237,7 +255,9 @@ def outline_agreement(
     ).where(F.col("rule_text").isNotNull())
     items = annotation_items(annotations, key).where(
         F.col("item_text").isNotNull() & F.col("item_page").isNotNull()
-    ).withColumnRenamed("item_page", "page")
+    )
+    from_one = F.col("item_page") + 1 - F.coalesce("page_base", F.lit(1))
+    items = items.join(bases.select(key, "page_base"), on=key, how="left").withColumn("page", from_one).drop("page_base")
     pairs = items.join(extracted, on=[key, "page"], how="inner")
     hits = _scored(pairs, F.col("rule_text"), F.col("item_text"), threshold)
     per_item = hits.groupBy(key, "item_idx").agg(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagewise.functions.text import strip_text
@@ -56,18 +56,30 @@ def _long_form(features: DataFrame, group_cols: Sequence[str], names: Sequence[s
     )
 
 
+def _moments(features: DataFrame, group_cols: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """Count, mean, sample deviation, minimum and maximum per feature, from one aggregate over the rows as they are."""
+
+    def of(name: str) -> Column:
+        value = F.col(name).cast("double")
+        return F.struct(
+            F.lit(name).alias("feature"),
+            F.count(value).alias("n"),
+            F.avg(value).alias("mean"),
+            F.stddev_samp(value).alias("std"),
+            F.min(value).alias("min"),
+            F.max(value).alias("max"),
+        )
+
+    wide = features.groupBy(*group_cols).agg(F.array(*[of(n) for n in names]).alias("_features"))
+    return wide.select(*group_cols, F.inline("_features")).where("n > 0")
+
+
 def feature_summary(
     features: DataFrame, key: str = "doc_stem", names: Sequence[str] = SUMMARY_FEATURES
 ) -> DataFrame:
     """Per document and feature: n, mean, sample std, min, exact quartiles, max."""
     long = _long_form(features, [key], names).where(F.col("value").isNotNull())
-    moments = long.groupBy(key, "feature").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
-    )
+    moments = _moments(features, [key], names)
     quart = exact_quantiles(long, [key, "feature"], "value", QUARTILES)
     out = moments.join(quart, on=[key, "feature"], how="inner")
     return out.select(
@@ -80,12 +92,7 @@ def feature_summary(
 def feature_summary_approx(features: DataFrame, names: Sequence[str] = SUMMARY_FEATURES) -> DataFrame:
     """Corpus-wide per feature: exact n, mean, min, max and sketched quartiles."""
     long = _long_form(features, [], names).where(F.col("value").isNotNull())
-    moments = long.groupBy("feature").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg("value").alias("mean"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
-    )
+    moments = _moments(features, [], names)
     quart = approx_quantiles(long, ["feature"], "value", QUARTILES, rank_error=0.01)
     return moments.join(quart, on="feature", how="inner").select(
         "feature", "n", "mean", "min", "q25", "q50", "q75", "max"

@@ -96,9 +96,10 @@ def train_and_save(span_rows: DataFrame, labels: DataFrame, params: BoostingPara
     bundle = model.fit_bundle(rows.where(F.col("split") == "train"), rows, params)
     bundle.save(f"{unfinished}/model")
     publish(spark, unfinished, path)
-    validation = _rows_of(spark, path).where(F.col("split") == "validation")
+    scored = model.predict(bundle, _rows_of(spark, path))
+    print("accuracy:", {r["split"]: r["accuracy"] for r in _split_accuracy(scored).collect()})
     print("class report:")
-    model.class_report(model.predict(bundle, validation)).show(truncate=False)
+    model.class_report(scored.where(F.col("split") == "validation")).show(truncate=False)
     print("most important features:", ", ".join(f"{name} {value:.3f}" for name, value in top_features(bundle)))
 
 

@@ -283,4 +283,11 @@ def heuristic_outline_agreement_query(spark: SparkSession, data_dir: str) -> Dat
     recovered from the stored spans are matched item by item (same page,
     fuzzy text match) with the annotated ones.
     """
-    return labelling.outline_agreement(outline_from_span_rows_query(spark, data_dir), _annotations(spark, data_dir))
+    annotations = _annotations(spark, data_dir)
+    bases = labelling.annotation_page_base(_span_rows(spark, data_dir), annotations)
+    return labelling.outline_agreement(outline_from_span_rows_query(spark, data_dir), annotations, bases)
+
+
+def annotation_page_base_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each annotation counts pages from 0 or from 1; a wrong base spoils the labels."""
+    return labelling.annotation_page_base(_span_rows(spark, data_dir), _annotations(spark, data_dir))

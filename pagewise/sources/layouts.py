@@ -85,13 +85,32 @@ def flatten_spans(layouts: DataFrame, key: str = "doc_stem") -> DataFrame:
     )
 
 
+def _number(value) -> float | None:
+    return None if value is None else float(value)
+
+
 def decode_layout_json(data: bytes) -> list[dict]:
-    """Decode a layout document serialised as JSON: ``{"pages": [...]}`` or a page list."""
+    """Decode one UTF-8 JSON object whose ``pages`` hold blocks, lines and spans; other keys are ignored."""
     doc = json.loads(data.decode("utf-8"))
-    pages = doc["pages"] if isinstance(doc, dict) else doc
-    if not isinstance(pages, list):
+    if not isinstance(doc, dict) or not isinstance(doc.get("pages"), list):
         raise ValueError("layout has no page list")
-    return pages
+
+    def span(s: dict) -> dict:
+        return {
+            "text": s.get("text"),
+            "size": _number(s.get("size")),
+            "font": s.get("font"),
+            "bbox": [_number(v) for v in s.get("bbox") or []],
+        }
+
+    def block(b: dict) -> dict:
+        lines = [{"spans": [span(s) for s in line.get("spans") or []]} for line in b.get("lines") or []]
+        return {"type": int(b["type"]), "lines": lines}
+
+    return [
+        {"width": _number(p.get("width")), "height": _number(p.get("height")), "blocks": [block(b) for b in p.get("blocks") or []]}
+        for p in doc["pages"]
+    ]
 
 
 DECODED_SCHEMA = T.StructType(

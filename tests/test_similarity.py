@@ -146,7 +146,8 @@ def test_outline_agreement_equals_brute_force(spark):
         ],
         SCHEMA,
     )
-    got = {r.doc_stem: r for r in labelling.outline_agreement(outlines, ann).collect()}
+    bases = spark.createDataFrame([("d1", 1), ("d2", None)], "doc_stem string, page_base int")
+    got = {r.doc_stem: r for r in labelling.outline_agreement(outlines, ann, bases).collect()}
     assert set(got) == {"d1", "d2"}
     want = {}
     for stem, _, items in [(r.doc_stem, r.title, r.outline) for r in ann.collect()]:
