@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagewise.operators import spans
+from pagewise.operators.ordering import group_ordinal, position_band
 from pagewise.session import fingerprint, materialize, report, work_dir
 from pagewise.sinks.files import SPAN_FILE_SUFFIX, read_span_files, write_span_files
 from pagewise.sources.layouts import flatten_spans
@@ -131,15 +132,20 @@ def resume_conversion(
 
     Span files found in ``folder`` count as outputs too, so a document
     finished by an interrupted run (its file is newer than its source) is
-    not converted again.  The returned rows are those of every document that
-    was stale at the start, recomputed from its layout, which is
-    deterministic and therefore equal to what its span file holds.
+    not converted again.  The returned rows are read back from the span files of
+    every document that was stale at the start, so a file that is missing or
+    incomplete shows.  Span files hold no span numbers; those come from the layouts.
     """
     spark = candidates.sparkSession
     stale_at_start = stale_documents(candidates, outputs).select(KEY, "file_path")
     done = written_outputs(spark, folder)
     convert(candidates, outputs.unionByName(done), layouts, folder)
-    return conversion_rows(stale_at_start, layouts)
+    numbers = materialize(conversion_rows(stale_at_start, layouts).select(KEY, "span_idx"))
+    if numbers.isEmpty():
+        return conversion_rows(stale_at_start, layouts)
+    places = group_ordinal(numbers, [KEY], position_band("span_idx"), ["span_idx"], name="_n")
+    places = places.select(KEY, "span_idx", (F.col("_n") - 1).alias("row_no"))
+    return places.join(read_span_files(spark, folder), on=[KEY, "row_no"], how="inner").select(*SPAN_COLUMNS)
 
 
 def resume_conversion_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Whole jobs: streams equal batch runs and survive restarts, plans stay JVM-side, documents stay independent."""
 
+import os
+
 from pyspark.sql import functions as F
 
 from oracle import normalise
@@ -42,6 +44,26 @@ def test_resume_skips_finished_documents(spark, data_root):
     assert len(keys) == len(set(keys))
 
 
+def test_an_interrupted_conversion_is_finished(spark, data_root, tmp_path):
+    data_dir = str(data_root / "sf0.001")
+    candidates, outputs, layouts = conversion._inputs(spark, data_dir)
+    whole = _rows(conversion.resume_conversion(candidates, outputs, layouts, str(tmp_path / "whole")))
+    assert whole == _rows(conversion.convert_corpus_query(spark, data_dir))
+    files = sorted((tmp_path / "whole").glob("*.csv"))
+    # What a stopped run may leave: one finished file, one that is older than its source, one unfinished.
+    stopped = tmp_path / "stopped"
+    stopped.mkdir()
+    finished, outdated = stopped / files[0].name, stopped / files[1].name
+    finished.write_bytes(files[0].read_bytes())
+    outdated.write_bytes(files[2].read_bytes())
+    os.utime(outdated, (0, 0))
+    (stopped / ".half.tmp").write_bytes(files[2].read_bytes()[:40])
+    before = finished.stat().st_mtime_ns
+    assert _rows(conversion.resume_conversion(candidates, outputs, layouts, str(stopped))) == whole
+    assert finished.stat().st_mtime_ns == before
+    assert outdated.read_bytes() == files[1].read_bytes()
+
+
 def test_decoder_reports_bad_files(spark):
     # Made-up file contents: one layout serialised as JSON and one broken file.
     good = b'{"pages": [{"width": 600.0, "height": 800.0, "blocks": [{"type": 0, "lines": [{"spans": [{"text": "Hello", "size": 12.0, "font": "Arial-Bold", "bbox": [10.0, 20.0, 50.0, 32.0]}]}]}]}]}'
