@@ -68,7 +68,8 @@ def _ratio_udf(threshold: float):
     def ratio_at_least(a: pd.Series, b: pd.Series) -> pd.Series:
         return pd.Series(ratios_at_least(a, b, threshold), dtype="float64")
 
-    return ratio_at_least
+    # Else a filter on the result would be pushed below it and score every pair twice.
+    return ratio_at_least.asNondeterministic()
 
 
 def ratio_upper_bound(a: Column, b: Column) -> Column:

@@ -72,7 +72,6 @@ BOILERPLATE_PATTERNS = [
     r"\.com",
     r"\.org",
     r"\.net",
-    r"\p{Nd}{1,3}",
 ]
 
 
