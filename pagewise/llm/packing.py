@@ -32,7 +32,7 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 GROUP_PIECES = 5_000
-_KNOWN_WORDS = 600_000
+_KNOWN_WORDS = 800_000
 
 
 # Tokens -----------------------------------------------------------------------
