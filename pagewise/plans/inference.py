@@ -11,7 +11,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagewise.operators import cleanup, heuristic, outline, spans
+from pagewise.operators import cleanup, heuristic, outline, sections, spans
 from pagewise.session import fingerprint, materialize, work_dir
 from pagewise.sinks.files import write_outline_files
 from pagewise.operators.ordering import reading_order as _reading_order
@@ -201,6 +201,13 @@ def build_outline_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return outline.outline_items(classify_heuristic_spans(inference_table(spark, data_dir)))
 
 
+def document_sections_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every section of every incoming document, with its heading path and body text."""
+    flat = materialize(load_flat_spans(spark, data_dir).where(F.col("text").isNotNull()))
+    labelled = classify_heuristic_spans(materialize(spans.inference_spans(flat)))
+    return sections.document_sections(spans.drop_margin_boilerplate(flat), labelled)
+
+
 def candidate_inference_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     layouts = candidate_layouts(read_table(spark, data_dir, "layouts"), read_table(spark, data_dir, "source_files"))
     return spans.inference_spans(flatten_spans(layouts))

@@ -144,9 +144,56 @@ def fold_accuracies(spark: SparkSession, path: str, params: BoostingParams | Non
         return list(pool.map(accuracy, range(sampling.FOLDS)))
 
 
+def hold_out_documents(labels: DataFrame, share: float = sampling.VALIDATION_SHARE) -> DataFrame:
+    """Add ``split`` to every document of ``labels``: a seeded ``share`` of them, at least one, is held out."""
+    documents = labels.select(KEY).distinct()
+    count = documents.count()
+    if count < 2:
+        raise ValueError("holding out whole documents needs at least two labelled documents")
+    held_out = max(1, round(count * share))
+    split = F.when(F.col("position") <= held_out, "held_out").otherwise("train")
+    return sampling.shuffle_rows(documents, key_cols=[KEY]).select(KEY, split.alias("split"))
+
+
+def unseen_document_scores(span_rows: DataFrame, labels: DataFrame, params: BoostingParams, path: str) -> DataFrame:
+    """Per document, how many spans and headings a model labels right that never saw the held-out ones.
+
+    The model is trained on the other documents alone and kept at ``path``.
+    Labels are those of the model, before any clean-up.
+    """
+    spark = span_rows.sparkSession
+    split = materialize(hold_out_documents(labels))
+    if not path_exists(spark, path):
+        held_out = split.where(F.col("split") == "held_out")
+        seen = [df.join(held_out, on=KEY, how="left_anti") for df in (span_rows, labels)]
+        train_and_save(*seen, params, path)
+    scored = model.predict(Bundle.load(f"{path}/model"), document_training_features(span_rows, labels))
+    heading, correct = F.col("label") != "normal", F.col("predicted_label") == F.col("label")
+    found = scored.groupBy(KEY).agg(
+        F.count(F.lit(1)).alias("n_spans"), F.count_if(heading).alias("n_headings"),
+        F.count_if(correct).alias("correct"), F.count_if(heading & correct).alias("correct_headings"),
+    )
+    found = materialize(split.join(found, on=KEY, how="inner"))
+    unseen = found.where(F.col("split") == "held_out")
+    total = unseen.agg(F.sum("correct") / F.sum("n_spans")).first()[0]
+    by_label = labels.join(unseen, on=KEY, how="left_semi").groupBy("label").count()
+    commonest = by_label.agg(F.max("count") / F.sum("count")).first()[0]
+    print(f"accuracy on held-out documents: {total:.4f}; share of their commonest label: {commonest:.4f}")
+    return found
+
+
 # Queries ------------------------------------------------------------------------------
 
 
+def evaluate_unseen_documents_query(
+    spark: SparkSession, data_dir: str, params: BoostingParams = BoostingParams()
+) -> DataFrame:
+    """How well the classifier labels whole documents that its training left out."""
+    labels = materialize(training.labelled_corpus(spark, data_dir).select(KEY, ORDER, "label"))
+    path = _bundle_dir(spark, data_dir, params) + "-unseen"
+    return unseen_document_scores(read_table(spark, data_dir, "span_rows"), labels, params, path)
+
+
 def train_outline_model_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy of the classifier on both sides of the split and over five folds."""
     bundle, path = load_bundle(spark, data_dir)

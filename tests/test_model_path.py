@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pagewise.operators.model import BoostingParams, Bundle
-from pagewise.plans import inference, modeling
+from pagewise.plans import inference, modeling, training
 
 SMALL = BoostingParams(rounds=3, depth=3)
 
@@ -69,3 +69,26 @@ def test_folds_are_kept(spark, data_dir, bundle):
     before = spark.read.parquet(f"{path}/fold_0").select(F.col("_metadata.file_modification_time")).first()
     assert modeling.fold_accuracies(spark, path, SMALL) == first
     assert spark.read.parquet(f"{path}/fold_0").select(F.col("_metadata.file_modification_time")).first() == before
+
+
+def test_whole_documents_are_held_out(spark, data_dir, capsys):
+    found = modeling.evaluate_unseen_documents_query(spark, data_dir, SMALL).collect()
+    assert "accuracy on held-out documents" in capsys.readouterr().out
+    labels = {}
+    for r in training.label_training_corpus_query(spark, data_dir).collect():
+        labels.setdefault(r.doc_stem, []).append(r.label)
+    assert {r.doc_stem: (r.n_spans, r.n_headings) for r in found} == {
+        doc: (len(own), sum(label != "normal" for label in own)) for doc, own in labels.items()
+    }
+    unseen = {r.doc_stem for r in found if r.split == "held_out"}
+    assert len(unseen) == max(1, round(len(labels) / 5))
+    assert all(0 <= r.correct_headings <= r.correct <= r.n_spans for r in found)
+    kept = modeling._bundle_dir(spark, data_dir, SMALL) + "-unseen/rows"
+    trained_on = {r.doc_stem for r in spark.read.parquet(kept).select("doc_stem").distinct().collect()}
+    assert trained_on and not trained_on & unseen
+
+
+def test_one_document_cannot_be_held_out(spark):
+    labels = spark.createDataFrame([("only", 0, "H1"), ("only", 1, "normal")], "doc_stem string, row_no long, label string")
+    with pytest.raises(ValueError, match="at least two"):
+        modeling.hold_out_documents(labels)
