@@ -6,9 +6,10 @@ A document's own n-grams are left out, so a text is judged by the others, and
 copies of a text speak for each other.
 
 The exploded n-grams of all texts would be many times the corpus.  So texts are
-dealt into blocks, and a block states each of its n-grams once.  The n-grams go to
+gathered in blocks, and a block states each of its n-grams once.  The n-grams go to
 count tables partitioned by their hash, totals are joined back to the blocks that
-asked, and each block sums the scores of its documents.
+asked, and each block sums the scores of its documents.  Blocks keep their words as
+hashes, so every text is read once, and all numbers travel packed.
 
 Words are runs of letters, digits and underscores in lower case.  Null and empty
 texts have no words and no score.  Repeated rows each get a row and count as
@@ -18,6 +19,7 @@ documents of their own.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -25,11 +27,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagewise.llm.batches import WordHashes, documents, map_texts
+from pagewise.llm.batches import WordHashes, documents, slices
+from pagewise.session import materialize
 
-ORDER = 2
+ORDER = 3
 BACKOFF = 0.4
-BLOCK_WORDS = 2_000_000
+BLOCK_WORDS = 1_500_000
 # A word that no other document has counts as half an occurrence.
 _UNSEEN = 0.5
 _WORD = re.compile(r"\w+")
@@ -57,19 +60,26 @@ def ngrams(words: np.ndarray, lengths: np.ndarray, order: int) -> list[tuple[np.
     return out
 
 
-def _distinct(texts: list[str], order: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted distinct n-grams of all orders, and how often each occurs."""
-    grams = ngrams(*word_hashes(texts), order)
-    return np.unique(np.concatenate([hashes for hashes, _ in grams]), return_counts=True)
+def pack(values: np.ndarray) -> bytes:
+    """Unsigned integers, compressed by byte position: high bytes of small numbers are all zero."""
+    planes = np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T)
+    return len(values).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
 
 
-def score_texts(texts: list[str], totals: np.ndarray, corpus_words: int, order: int, backoff: float) -> tuple[np.ndarray, np.ndarray]:
-    """Number of words and sum of log10 scores of each text.
+def unpack(data: bytes) -> np.ndarray:
+    n = int.from_bytes(data[:8], "little")
+    planes = np.frombuffer(pa.decompress(data[8:], 8 * n, codec="zstd"), dtype=np.uint8).reshape(8, n)
+    return np.ascontiguousarray(planes.T).view("<u8").ravel()
+
+
+def score_texts(
+    words: np.ndarray, lengths: np.ndarray, totals: np.ndarray, corpus_words: int, order: int, backoff: float
+) -> np.ndarray:
+    """Sum of log10 scores of each text, given the hashes of all words and the number of words of each text.
 
     ``totals`` are the corpus counts of the texts' sorted distinct n-grams.
     """
-    words, lengths = word_hashes(texts)
-    owner = np.repeat(np.arange(len(texts)), lengths)
+    owner = np.repeat(np.arange(len(lengths)), lengths)
     grams = ngrams(words, lengths, order)
     hashes, last = (np.concatenate(parts) for parts in zip(*grams))
     # One stable sort brings equal n-grams together, and those of one text side by side.
@@ -95,59 +105,85 @@ def score_texts(texts: list[str], totals: np.ndarray, corpus_words: int, order:
         has_context = np.zeros(len(words), dtype=bool)
         has_context[grams[n][1]] = True
         score = np.where(seen, longer, score + np.where(has_context, np.log10(backoff), 0))
-    return lengths, np.bincount(owner, weights=score, minlength=len(texts))
+    return np.bincount(owner, weights=score, minlength=len(lengths))
 
 
 def backoff_scores(
     docs: DataFrame, key: str = "doc_id", text_col: str = "text", order: int = ORDER, backoff: float = BACKOFF, block_words: int = BLOCK_WORDS
 ) -> DataFrame:
     """``key``, ``n_words``, ``log_score`` (sum of log10 scores) and ``mean_log_score`` per word of each text."""
-    spark = docs.sparkSession
-
-    def count():
-        return lambda texts: {"n": np.array([len(_WORD.findall(t)) for t in texts], dtype=np.int64)}
-
-    corpus_words = map_texts(docs, count, "n long", [], text_col).agg(F.sum("n")).first()[0] or 0
-    blocks = max(-(-corpus_words // block_words), 1)
-    texts = docs.select(
-        F.col(key).alias("key"), F.col(text_col).alias("text"), F.pmod(F.xxhash64(key, text_col), F.lit(blocks)).cast("int").alias("block")
-    )
-    # As many partitions of the count table as blocks, so both have about the same size.
-    cuts = np.array([(i << 64) // blocks for i in range(1, blocks)], dtype=np.uint64)
+    texts = docs.select(F.col(key).alias("key"), F.col(text_col).alias("text"))
+    key_type = texts.schema["key"].dataType.simpleString()
+
+    def block_of(parts: list[tuple[pa.Array, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        keys, words, lengths = zip(*parts)
+        known, numbers = np.unique(np.concatenate(words), return_inverse=True)
+        keys = pa.concat_arrays(keys)
+        columns = {
+            "keys": pa.ListArray.from_arrays(pa.array([0, len(keys)], pa.int32()), keys),
+            "lengths": pa.array([pack(np.concatenate(lengths))], pa.binary()),
+            "known": pa.array([pack(known)], pa.binary()),
+            "numbers": pa.array([pack(numbers)], pa.binary()),
+            "n_words": pa.array([len(numbers)], pa.int64()),
+        }
+        return pa.RecordBatch.from_pydict(columns)
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, size = [], 0
+        for batch in batches:
+            for part in slices(batch, "text"):
+                words, lengths = word_hashes([t or "" for t in part.column("text").to_pylist()])
+                parts.append((part.column("key"), words, lengths))
+                size += len(words)
+                if size >= block_words:
+                    yield block_of(parts)
+                    parts, size = [], 0
+        if parts:
+            yield block_of(parts)
+
+    gathered = texts.mapInArrow(gather, f"keys array<{key_type}>, lengths binary, known binary, numbers binary, n_words long")
+    blocks = materialize(gathered.withColumn("block", F.monotonically_increasing_id()))
+    corpus_words = blocks.agg(F.sum("n_words")).first()[0] or 0
+    tables = max(-(-corpus_words // block_words), 1)
+    cuts = np.array([(i << 64) // tables for i in range(1, tables)], dtype=np.uint64)
+
+    def words_of(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        known, numbers, lengths = (unpack(block.column(c)[0].as_py()) for c in ("known", "numbers", "lengths"))
+        return known[numbers.astype(np.int64)], lengths.astype(np.int64)
 
     def ask(block: pa.Table) -> pa.Table:
-        grams, counts = _distinct([t or "" for t in block.column("text").to_pylist()], order)
+        grams = np.concatenate([hashes for hashes, _ in ngrams(*words_of(block), order)])
+        grams, counts = np.unique(grams, return_counts=True)
         ends = [0, *np.searchsorted(grams, cuts).tolist(), len(grams)]
         rows = [(i, a, b) for i, (a, b) in enumerate(zip(ends, ends[1:])) if a < b]
         return pa.table(
             {
                 "part": pa.array([i for i, _, _ in rows], pa.int32()),
-                "block": pa.array([block.column("block")[0].as_py()] * len(rows), pa.int32()),
-                "grams": pa.array([grams[a:b].tobytes() for _, a, b in rows], pa.binary()),
-                "counts": pa.array([counts[a:b].astype("<u4").tobytes() for _, a, b in rows], pa.binary()),
+                "block": pa.array([block.column("block")[0].as_py()] * len(rows), pa.int64()),
+                # Sorted hashes lie close together, so their differences are smaller numbers.
+                "grams": pa.array([pack(np.diff(grams[a:b], prepend=np.uint64(0))) for _, a, b in rows], pa.binary()),
+                "counts": pa.array([pack(counts[a:b]) for _, a, b in rows], pa.binary()),
             }
         )
 
     def total(asked: pd.DataFrame) -> pd.DataFrame:
-        grams = np.frombuffer(b"".join(asked["grams"]), dtype="<u8")
-        counts = np.frombuffer(b"".join(asked["counts"]), dtype="<u4")
-        _, number = np.unique(grams, return_inverse=True)
-        totals = np.bincount(number, weights=counts).astype("<u8")[number]
-        ends = np.cumsum(asked["grams"].map(len).to_numpy() // 8)
-        return pd.DataFrame(
-            {"part": asked["part"], "block": asked["block"], "totals": [t.tobytes() for t in np.split(totals, ends[:-1])]}
-        )
+        grams = [np.cumsum(unpack(g), dtype=np.uint64) for g in asked["grams"]]
+        _, number = np.unique(np.concatenate(grams), return_inverse=True)
+        totals = np.bincount(number, weights=np.concatenate([unpack(c) for c in asked["counts"]])).astype(np.uint64)[number]
+        ends = np.cumsum([len(g) for g in grams])
+        return pd.DataFrame({"part": asked["part"], "block": asked["block"], "totals": [pack(t) for t in np.split(totals, ends[:-1])]})
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
+        words, lengths = words_of(block)
         parts = sorted(zip(answers.column("part").to_pylist(), answers.column("totals").to_pylist()))
-        totals = np.frombuffer(b"".join([t for _, t in parts]), dtype="<u8").astype(np.float64)
-        lengths, sums = score_texts([t or "" for t in block.column("text").to_pylist()], totals, corpus_words, order, backoff)
-        return pa.table({"key": block.column("key"), "n_words": lengths, "log_score": pa.array(sums, mask=lengths == 0)})
-
-    asked = texts.groupBy("block").applyInArrow(ask, "part int, block int, grams binary, counts binary")
-    answers = asked.groupBy("part").applyInPandas(total, "part int, block int, totals binary")
-    schema = f"key {texts.schema['key'].dataType.simpleString()}, n_words long, log_score double"
-    scored = texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, schema)
+        totals = np.concatenate([np.zeros(0), *[unpack(t) for _, t in parts]])
+        sums = score_texts(words, lengths, totals, corpus_words, order, backoff)
+        return pa.table({"key": block.column("keys").combine_chunks().flatten(), "n_words": lengths, "log_score": pa.array(sums, mask=lengths == 0)})
+
+    asked = blocks.groupBy("block").applyInArrow(ask, "part int, block long, grams binary, counts binary")
+    answers = asked.groupBy("part").applyInPandas(total, "part int, block long, totals binary")
+    schema = f"key {key_type}, n_words long, log_score double"
+    scored = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, schema)
     return scored.select(F.col("key").alias(key), "n_words", "log_score", (F.col("log_score") / F.col("n_words")).alias("mean_log_score"))
 
 
