@@ -32,7 +32,9 @@ from pagewise.session import materialize
 
 ORDER = 3
 BACKOFF = 0.4
-BLOCK_WORDS = 1_500_000
+BLOCK_WORDS = 1_000_000
+# Of ten million million different n-grams, one in seven thousand then shares its hash with another.
+HASH_BITS = 56
 # A word that no other document has counts as half an occurrence.
 _UNSEEN = 0.5
 _WORD = re.compile(r"\w+")
@@ -50,16 +52,22 @@ def ngrams(words: np.ndarray, lengths: np.ndarray, order: int) -> list[tuple[np.
     """Per order from 1: hashes of the n-grams within a text, and the position of each one's last word."""
     place = np.arange(len(words)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
     hashes, at = words * _MIX, np.arange(len(words))
-    out = [(hashes, at)]
+    unused = np.uint64(64 - HASH_BITS)
+    out = [(hashes >> unused, at)]
     for n in range(2, order + 1):
         inside = place[at] < lengths.repeat(lengths)[at] - 1
         at = at[inside] + 1
         mixed = (hashes[inside] ^ (hashes[inside] >> np.uint64(31))) * _MIX + words[at] + np.uint64(n)
         hashes = (mixed ^ (mixed >> np.uint64(29))) * _MIX
-        out.append((hashes, at))
+        out.append((hashes >> unused, at))
     return out
 
 
+def distinct_ngrams(grams: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct n-grams of all orders, and how often each occurs."""
+    return np.unique(np.concatenate([hashes for hashes, _ in grams]), return_counts=True)
+
+
 def pack(values: np.ndarray) -> bytes:
     """Unsigned integers, compressed by byte position: high bytes of small numbers are all zero."""
     planes = np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T)
@@ -81,19 +89,16 @@ def score_texts(
     """
     owner = np.repeat(np.arange(len(lengths)), lengths)
     grams = ngrams(words, lengths, order)
-    hashes, last = (np.concatenate(parts) for parts in zip(*grams))
-    # One stable sort brings equal n-grams together, and those of one text side by side.
-    by_gram = np.argsort(hashes, kind="stable")
-    hashes, texts_of = hashes[by_gram], owner[last[by_gram]]
-    new_gram = np.concatenate([np.ones(min(len(hashes), 1), dtype=bool), hashes[1:] != hashes[:-1]])
-    runs = np.flatnonzero(new_gram | (np.diff(texts_of, prepend=-1) != 0))
-    own = np.diff(runs, append=len(hashes))
-    counts = np.empty(len(hashes))
-    counts[by_gram] = totals[np.cumsum(new_gram) - 1] - own.repeat(own)
+    distinct, _ = distinct_ngrams(grams)
     elsewhere = []  # per order and last word: occurrences in other documents; 0 where the text is too short
-    for part in np.split(counts, np.cumsum([len(at) for _, at in grams])[:-1]):
+    for hashes, last in grams:
+        # A stable sort brings equal n-grams together, and those of one text side by side.
+        by_gram = np.argsort(hashes, kind="stable")
+        hashes, last = hashes[by_gram], last[by_gram]
+        runs = np.flatnonzero((np.diff(hashes, prepend=hashes[:1]) != 0) | (np.diff(owner[last], prepend=-1) != 0))
+        own = np.diff(runs, append=len(hashes))
         count = np.zeros(len(words))
-        count[grams[len(elsewhere)][1]] = part
+        count[last] = totals[np.searchsorted(distinct, hashes)] - own.repeat(own)
         elsewhere.append(count)
     others = np.maximum(corpus_words - lengths, 1)[owner]
     score = np.log10(np.maximum(elsewhere[0], _UNSEEN) / others)
@@ -117,7 +122,10 @@ def backoff_scores(
 
     def block_of(parts: list[tuple[pa.Array, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
         keys, words, lengths = zip(*parts)
-        known, numbers = np.unique(np.concatenate(words), return_inverse=True)
+        known, numbers, times = np.unique(np.concatenate(words), return_inverse=True, return_counts=True)
+        # Frequent words get small numbers, which pack well.
+        by_frequency = np.argsort(-times, kind="stable")
+        known, numbers = known[by_frequency], np.argsort(by_frequency)[numbers]
         keys = pa.concat_arrays(keys)
         columns = {
             "keys": pa.ListArray.from_arrays(pa.array([0, len(keys)], pa.int32()), keys),
@@ -145,15 +153,14 @@ def backoff_scores(
     blocks = materialize(gathered.withColumn("block", F.monotonically_increasing_id()))
     corpus_words = blocks.agg(F.sum("n_words")).first()[0] or 0
     tables = max(-(-corpus_words // block_words), 1)
-    cuts = np.array([(i << 64) // tables for i in range(1, tables)], dtype=np.uint64)
+    cuts = np.array([(i << HASH_BITS) // tables for i in range(1, tables)], dtype=np.uint64)
 
     def words_of(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         known, numbers, lengths = (unpack(block.column(c)[0].as_py()) for c in ("known", "numbers", "lengths"))
         return known[numbers.astype(np.int64)], lengths.astype(np.int64)
 
     def ask(block: pa.Table) -> pa.Table:
-        grams = np.concatenate([hashes for hashes, _ in ngrams(*words_of(block), order)])
-        grams, counts = np.unique(grams, return_counts=True)
+        grams, counts = distinct_ngrams(ngrams(*words_of(block), order))
         ends = [0, *np.searchsorted(grams, cuts).tolist(), len(grams)]
         rows = [(i, a, b) for i, (a, b) in enumerate(zip(ends, ends[1:])) if a < b]
         return pa.table(
