@@ -6,8 +6,10 @@ without its prefix or a card number run together with the next one.  So every
 word with a digit or an at sign becomes a node of a random field over the labels
 "nothing" and the four kinds.  Words that a pattern covers are known.  A node is
 tied to its neighbour, and by skip edges to words of the document with the same
-letters and digits, however far away.  Loopy message passing spreads the
-known labels, and words that end up with a kind are added as spans.
+letters and digits, however far away.  Neighbouring groups of digits also form
+one node if, read together, they end like a known phone or card number, to which
+a skip edge ties them.  Loopy message passing spreads the known labels, and nodes
+that end up with a kind are added as spans.
 
 Null and empty texts have no spans.  Repeated rows each get a row.
 """
@@ -143,6 +145,56 @@ def words_of(text: str, known: list[Span]) -> Words:
     return out
 
 
+_GROUP = re.compile(r"[0-9]+")
+_GROUPS = re.compile(r"[0-9]++(?:[\s()./\u2010-\u2013-]{1,3}+[0-9]++)*+")
+_NUMBERS = (KINDS.index("card"), KINDS.index("phone"))
+_LEAST_ENDING, _MOST_DIGITS = 7, 19
+
+
+def similar_numbers(text: str, known: list[Span]) -> list[tuple[int, int, int]]:
+    """``(start, end, i)`` of numbers outside ``known`` that share an ending of seven or more digits with ``known[i]``.
+
+    A number is any row of neighbouring groups of digits, however it is
+    separated.  Endings of one repeated digit, as in round figures, say nothing.
+    """
+    endings: dict[str, int] = {}
+    for i, (kind, start, end) in enumerate(known):
+        if kind in _NUMBERS:
+            digits = "".join(_GROUP.findall(text, start, end))
+            for n in range(_LEAST_ENDING, len(digits) + 1):
+                if len(set(digits[-n:])) > 1:
+                    endings.setdefault(digits[-n:], i)
+    if not endings:
+        return []
+    found, done = [], 0
+    for low, high in [*sorted((start, end) for _, start, end in known), (len(text), len(text))]:
+        if done < low:
+            for run in _GROUPS.finditer(text, done, low):
+                if run.end() - run.start() >= _LEAST_ENDING:
+                    found += _alike(text, [m.span() for m in _GROUP.finditer(text, *run.span())], endings)
+        done = max(done, high)
+    return found
+
+
+def _alike(text: str, groups: list[tuple[int, int]], endings: dict[str, int]) -> Iterator[tuple[int, int, int]]:
+    digits = "".join(text[start:end] for start, end in groups)
+    last, end = len(groups) - 1, len(digits)
+    while last >= 0:
+        lengths = range(min(end, _MOST_DIGITS), _LEAST_ENDING - 1, -1)
+        shared = next((n for n in lengths if digits[end - n : end] in endings), 0)
+        first, taken = last, groups[last][1] - groups[last][0]
+        while shared > taken:
+            size = groups[first - 1][1] - groups[first - 1][0]
+            # A group that is shared in part belongs to the number if only zeros differ, as in 030 for +49 30.
+            if taken >= _LEAST_ENDING and digits[end - taken - size : end - shared].strip("0"):
+                break
+            first, taken = first - 1, taken + size
+        if shared:
+            start = groups[first][0]
+            yield start - (text[max(start - 1, 0) : start] in ("(", "+")), groups[last][1], endings[digits[end - shared : end]]
+        last, end = first - 1, end - taken
+
+
 @dataclass(frozen=True)
 class FieldModel:
     """Log-potentials: per word shape and label, and for two tied words having the same label."""
@@ -155,6 +207,8 @@ class FieldModel:
 # A word that no pattern covers starts with odds against a kind that its shape alone cannot
 # outweigh; it takes a tie to a known word.  Neighbours only tip the balance.
 _SHAPE_LIMIT, _AGAINST, _NEIGHBOUR_LIMIT, _REPEAT_LIMIT = 4.0, 4.5, 0.25, 6.0
+# Numbers hardly share seven digits by chance, whatever the corpus, so this tie is not learnt.
+_SIMILAR = 6.0
 
 
 def _agreement(same: int, different: int, limit: float) -> float:
@@ -232,6 +286,21 @@ def _trimmed(text: str, start: int, end: int) -> tuple[int, int]:
     return start, end
 
 
+def _certain(label: int) -> list[float]:
+    return [0.0 if k == label else -100.0 for k in range(_NOTHING + 1)]
+
+
+def _merged(spans: list[Span]) -> list[Span]:
+    """Spans in order, those that overlap as one."""
+    out: list[Span] = []
+    for start, end, kind in sorted((start, end, kind) for kind, start, end in spans):
+        if out and start < out[-1][2]:
+            out[-1] = (out[-1][0], out[-1][1], max(end, out[-1][2]))
+        else:
+            out.append((kind, start, end))
+    return out
+
+
 def added_spans(texts: list[str], known: list[list[Span]], model: FieldModel) -> list[list[Span]]:
     """Spans of each text that only the random field finds."""
     added: list[list[Span]] = [[] for _ in texts]
@@ -243,7 +312,8 @@ def added_spans(texts: list[str], known: list[list[Span]], model: FieldModel) ->
         if not spans:
             continue
         words = words_of(text, spans)
-        if _NOTHING not in words.labels:
+        similar = similar_numbers(text, spans)
+        if _NOTHING not in words.labels and not similar:
             continue
         first = len(nodes)
         for (start, end), shape, label in zip(words.spans, words.shapes, words.labels):
@@ -251,16 +321,26 @@ def added_spans(texts: list[str], known: list[list[Span]], model: FieldModel) ->
             if label == _NOTHING:
                 unary.append([x - _AGAINST for x in model.shapes.get(shape, unknown_shape)] + [0.0])
             else:
-                unary.append([0.0 if k == label else -100.0 for k in range(_NOTHING + 1)])
+                unary.append(_certain(label))
         for pairs, weight in ((words.neighbours, model.neighbour), (words.repeats, model.repeat)):
             ties += [(first + a, first + b) for a, b in pairs]
             weights += [weight] * len(pairs)
+        numbers: dict[int, int] = {}
+        for start, end, source in similar:
+            if source not in numbers:
+                numbers[source] = len(nodes)
+                nodes.append((-1, 0, 0))
+                unary.append(_certain(spans[source][0]))
+            ties.append((numbers[source], len(nodes)))
+            weights.append(_SIMILAR)
+            nodes.append((i, start, end))
+            unary.append([-_AGAINST] * len(KINDS) + [0.0])
     if nodes:
         labels = propagate(np.array(unary), np.array(ties, dtype=np.int64).reshape(-1, 2), np.array(weights))
         for (i, start, end), label in zip(nodes, labels.tolist()):
             if i >= 0 and label != _NOTHING:
                 added[i].append((label, *_trimmed(texts[i], start, end)))
-    return added
+    return [_merged(spans) for spans in added]
 
 
 # Tables -----------------------------------------------------------------------

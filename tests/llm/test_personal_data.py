@@ -53,6 +53,36 @@ def test_a_repeat_that_no_pattern_finds_gets_the_label_of_the_distant_one(spark)
     assert personal_data.added_spans(["only 555-7672 here, 555-7672"], [[]], model) == [[]]
 
 
+def test_numbers_written_differently_the_second_time(spark):
+    model = trained(spark)
+    cases = [
+        ("+1-843-555-7672", "843-555-7672", "phone"),
+        ("+49 30 12 34 56", "030 12 34 56", "phone"),
+        ("+49 30 12 34 56", "0049/30/123456", "phone"),
+        ("+1 843 555 7672", "(843) 555-7672", "phone"),
+        ("4111 1111 1111 1111", "4111 1111 1111 1111", "card"),
+    ]
+    for first, second, kind in cases:
+        for text in (f"ring {first} or, in 2021 {second} 22 times", f"in 2021 {second} 22 times, or ring {first}"):
+            known = personal_data.pattern_spans(text)
+            (added,) = personal_data.added_spans([text], [known], model)
+            assert [(KINDS[k], text[a:b]) for k, a, b in known + added] == [(kind, first), (kind, second)]
+    docs = spark.createDataFrame([(f"{a} and {b}",) for a, b, _ in cases[:2]], "text string")
+    assert [r.text for r in personal_data.mask_texts(docs, model).collect()] == ["[phone] and [phone]"] * 2
+
+
+def test_numbers_that_only_look_alike_stay(spark):
+    text = "ring +1 800 000 0000 or +1 843 555 7672, not 10 000 000, 843-555-7673, 55-7672 or 7672"
+    known = personal_data.pattern_spans(text)
+    assert len(known) == 2 and personal_data.similar_numbers(text, known) == []
+
+
+def test_similar_numbers_take_linear_time():
+    for run in ("5557672 " * 60_000, "1 " * 250_000, "1" * 500_000, "+1 843 555 7672, " * 30_000):
+        text = f"+1 843 555 7672, {run}"
+        personal_data.similar_numbers(text, personal_data.pattern_spans(text))
+
+
 def test_odd_rows_and_masking(spark):
     model = trained(spark)
     rows = [(1, None, "a"), (2, "", "a"), (3, "x a.b@c.de 10.0.0.1", "a"), (3, "x a.b@c.de 10.0.0.1", "a"), (None, "no " * 300_000, None)]
