@@ -24,7 +24,9 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     """Drop documents without any language: null texts and texts without a letter."""
     model = language.trained_on_documents(docs)
     found = language.identify_languages(_whole_rows(docs), model, ["row"])
-    return found.where(F.col("lang_pred") != language.UNDETERMINED).select("row.*")
+    # Without labels to learn from the model knows no language, which says nothing about the texts.
+    has_letter = F.col("row.text").rlike(r"\p{L}")
+    return found.where((F.col("lang_pred") != language.UNDETERMINED) | has_letter).select("row.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
