@@ -30,8 +30,15 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that are likely toxic, by the labels of the corpus."""
+    """Drop documents that are likely toxic, by the labels of the corpus.
+
+    All documents stay if there is nothing to learn from: no labels for them,
+    too few, or only labels of one kind.
+    """
     weights = toxicity.trained_on_labels(docs, read_table(spark, data_dir, "labels"))
+    # Telling texts apart takes weights that speak for toxicity and weights that speak against it.
+    if not (weights[1].min(initial=0) < 0 < weights[1].max(initial=0)):
+        return docs
     scored = toxicity.score_toxicity(_whole_rows(docs), weights, ["row"])
     return scored.where(F.col("score") < toxicity.THRESHOLD).select("row.*")
 

@@ -52,3 +52,10 @@ def test_documents_without_language_labels_stay(spark, folder):
     docs = spark.read.parquet(f"{folder}/documents.parquet").withColumn("lang", F.lit(None).cast("string"))
     kept = {r.doc_id for r in corpus_pipeline.identify_language(spark, docs, folder).collect()}
     assert kept == {*range(400), 1001, 1004}
+
+
+@pytest.mark.parametrize("labels", [[], [(i, None) for i in range(400)], [(5000, 1), (5001, 0)], [(1, 0), (3, 0)], [(i, 1) for i in range(40)]])
+def test_documents_stay_without_labels_to_learn_from(spark, folder, tmp_path, labels):
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{tmp_path}/other/labels.parquet")
+    assert corpus_pipeline.drop_toxic(spark, docs, f"{tmp_path}/other").count() == docs.count()
