@@ -44,10 +44,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates; rows without an id stay."""
-    found = simhash.near_duplicates(docs)
-    copies = found.where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near-duplicates: one with the smallest id, or without an id if none has any."""
+    # Ids may repeat or be missing, so rows are told apart by a number, stored so that every read finds the same.
+    rows = materialize(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number")))
+    key = F.struct(F.col("row.doc_id").isNull().alias("no_id"), F.col("row.doc_id").alias("doc_id"), "number")
+    found = simhash.near_duplicates(rows.select(key.alias("key"), F.col("row.text").alias("text")), "key")
+    copies = found.where("key.number != component_id.number").select("key.number")
+    return rows.join(copies, "number", "left_anti").select("row.*")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

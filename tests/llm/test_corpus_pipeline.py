@@ -59,3 +59,12 @@ def test_documents_stay_without_labels_to_learn_from(spark, folder, tmp_path, la
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{tmp_path}/other/labels.parquet")
     assert corpus_pipeline.drop_toxic(spark, docs, f"{tmp_path}/other").count() == docs.count()
+
+
+def test_one_row_of_each_group_of_copies_stays(spark, folder):
+    a, b, c, d = ("one river runs past", "two green hills rest", "three towns and people", "four people rest where")
+    rows = [(1, a), (1, a), (2, a), (2, b), (None, c), (None, c), (None, d), (7, d), (6, d)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, folder)
+    assert kept.columns == docs.columns
+    assert sorted((r.text, r.doc_id) for r in kept.collect()) == sorted([(a, 1), (b, 2), (c, None), (d, 6)])
