@@ -1,14 +1,8 @@
-"""Span classifier: label encoding, feature assembly, boosted trees, scoring, metrics.
+"""Span classifier: label map, scoring with boosted trees, saving, metrics.
 
-MLlib's gradient-boosted trees are binary, so the multiclass model is a
-one-vs-rest ensemble of boosted-tree classifiers, one per label, fitted in
-parallel.  Each class model returns a margin ``m``; its probability is
-``1 / (1 + exp(-2m))`` (what the binary model itself reports), and the class
-probabilities are normalised to sum to one.
-
-A model bundle is a saved ``PipelineModel`` of three stages: the label
-indexer (which carries the label map), the feature assembler (which carries
-the feature order) and the classifier.
+The trees give one score per label; the softmax of the scores are the class
+probabilities.  A saved bundle holds the trees, the label map, the order of the
+features, and the accuracy of each cross-validation fold if folds were fitted.
 """
 
 from __future__ import annotations
@@ -16,71 +10,47 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassifier, OneVsRest
-from pyspark.ml.feature import StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.ml.feature import StringIndexer
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagewise.operators.boosting import BoostingParams, Trees, fit_trees, predicted_scores
 from pagewise.operators.features import MODEL_FEATURES
 from pagewise.session import materialize
 
 
-@dataclass(frozen=True)
-class BoostingParams:
-    """Settings of the boosted-tree classifier."""
-
-    rounds: int = 200
-    depth: int = 6
-    rate: float = 0.1
-    row_sample: float = 0.8
-    column_sample: float = 0.8
-    seed: int = 42
-    parallelism: int = 5
-
-    def classifier(self) -> OneVsRest:
-        gbt = GBTClassifier(
-            maxIter=self.rounds,
-            maxDepth=self.depth,
-            stepSize=self.rate,
-            subsamplingRate=self.row_sample,
-            featureSubsetStrategy=str(self.column_sample),
-            seed=self.seed,
-        )
-        return OneVsRest(
-            classifier=gbt,
-            labelCol="label_index",
-            featuresCol="features",
-            predictionCol="prediction",
-            parallelism=self.parallelism,
-        )
-
-
 @dataclass
 class Bundle:
-    """A loaded model bundle."""
+    """A classifier with all that scoring needs."""
 
-    model: PipelineModel
+    trees: Trees
     labels: list[str] = field(default_factory=list)
     features: list[str] = field(default_factory=list)
-
-    @classmethod
-    def wrap(cls, model: PipelineModel) -> "Bundle":
-        indexer, assembler = model.stages[0], model.stages[1]
-        return cls(model, list(indexer.labels), list(assembler.getInputCols()))
-
-    @property
-    def classifier(self):
-        return self.model.stages[2]
+    fold_accuracies: list[float] = field(default_factory=list)
 
     def save(self, path: str) -> None:
-        self.model.write().overwrite().save(path)
+        spark = SparkSession.active()
+        arrays = {name: pa.array(list(getattr(self.trees, name))) for name in ("feature", "threshold", "value", "gain")}
+        trees = pa.table({"tree": np.arange(len(self.trees.feature)), **arrays})
+        spark.createDataFrame(trees).coalesce(1).write.mode("overwrite").parquet(f"{path}/trees")
+        parts = [("label", i, x, None) for i, x in enumerate(self.labels)]
+        parts += [("feature", i, x, None) for i, x in enumerate(self.features)]
+        parts += [("fold", i, None, x) for i, x in enumerate(self.fold_accuracies)]
+        known = spark.createDataFrame(parts, "kind string, position int, name string, accuracy double")
+        known.coalesce(1).write.mode("overwrite").parquet(f"{path}/parts")
 
     @classmethod
     def load(cls, path: str) -> "Bundle":
         """Load a bundle; an unreadable path raises."""
-        return cls.wrap(PipelineModel.load(path))
+        spark = SparkSession.active()
+        trees = spark.read.parquet(f"{path}/trees").orderBy("tree").toPandas()
+        parts = sorted(tuple(r) for r in spark.read.parquet(f"{path}/parts").collect())
+        names = {kind: [name for k, _, name, _ in parts if k == kind] for kind in ("label", "feature")}
+        loaded = Trees(*(np.stack(trees[name]) for name in ("feature", "threshold", "value", "gain")))
+        return cls(loaded, names["label"], names["feature"], [accuracy for k, _, _, accuracy in parts if k == "fold"])
 
 
 def label_indexer(labelled: DataFrame):
@@ -90,10 +60,6 @@ def label_indexer(labelled: DataFrame):
     ).fit(labelled)
 
 
-def assembler(names: Sequence[str] = MODEL_FEATURES) -> VectorAssembler:
-    return VectorAssembler(inputCols=list(names), outputCol="features", handleInvalid="keep")
-
-
 def cast_features(df: DataFrame, names: Sequence[str] = MODEL_FEATURES) -> DataFrame:
     return df.withColumns({n: F.col(n).cast("double") for n in names})
 
@@ -107,9 +73,9 @@ def scorable(names: Sequence[str] = MODEL_FEATURES) -> Column:
     return cond
 
 
-def class_probabilities(margins: Column) -> Column:
-    """Normalised per-class probabilities from an array of one-vs-rest margins."""
-    p = F.transform(margins, lambda m: 1.0 / (1.0 + F.exp(-2.0 * m)))
+def class_probabilities(scores: Column) -> Column:
+    """Softmax of an array of scores."""
+    p = F.transform(scores, lambda m: F.exp(m - F.array_max(scores)))
     total = F.aggregate(p, F.lit(0.0), lambda acc, x: acc + x)
     return F.transform(p, lambda x: x / total)
 
@@ -118,34 +84,42 @@ def predict(bundle: Bundle, rows: DataFrame) -> DataFrame:
     """Add ``probabilities`` (label-index order), ``predicted_index`` and ``predicted_label``.
 
     Rows need the bundle's feature columns.
-    The class margins are written once as a table before anything is derived
-    from them: every output column refers to the margins, and the optimizer
-    would otherwise inline the whole ensemble into each reference and
-    evaluate the trees many times per row.
+    The scores are written once as a table before anything is derived from
+    them, so that the trees are evaluated once per row.
     """
-    # The model reads its inputs as doubles; the caller's columns pass by unchanged.
-    label = F.col("label") if "label" in rows.columns else F.lit(None).cast("string")
-    inputs = rows.select(F.struct("*").alias("_row"), label.alias("label"), *[F.col(n).cast("double").alias(n) for n in bundle.features])
-    margins = bundle.model.transform(inputs).select("_row.*", vector_to_array(F.col("rawPrediction")).alias("_margins"))
-    scored = materialize(margins)
-    m = F.col("_margins")
+    trees, outputs = rows.sparkSession.sparkContext.broadcast(bundle.trees), len(bundle.labels)
+
+    @F.pandas_udf("array<double>")
+    def scores(values: pd.Series) -> pd.Series:
+        return pd.Series(list(predicted_scores(trees.value, np.stack(values).astype(float), outputs)), index=values.index)
+
+    inputs = F.array(*[F.col(n).cast("double") for n in bundle.features])
+    scored = materialize(rows.withColumn("_scores", scores(inputs)))
+    s = F.col("_scores")
     labels = F.array(*[F.lit(x) for x in bundle.labels])
     return (
-        scored.withColumn("probabilities", class_probabilities(m))
-        .withColumn("predicted_index", (F.array_position(m, F.array_max(m)) - 1).cast("int"))
+        scored.withColumn("probabilities", class_probabilities(s))
+        .withColumn("predicted_index", (F.array_position(s, F.array_max(s)) - 1).cast("int"))
         .withColumn("predicted_label", F.get(labels, F.col("predicted_index")))
         .withColumn("probability", F.get(F.col("probabilities"), F.col("predicted_index")))
-        .drop("_margins")
+        .drop("_scores")
     )
 
 
-def fit_bundle(train: DataFrame, all_labels: DataFrame, params: BoostingParams) -> Bundle:
-    """Fit the label map on ``all_labels`` and the classifier on ``train``."""
+def fit_bundle(
+    train: DataFrame, all_labels: DataFrame, params: BoostingParams, folds: int = 0, features: Sequence[str] = MODEL_FEATURES
+) -> Bundle:
+    """Fit the label map on ``all_labels`` and the classifier on ``train``.
+
+    ``train`` has a distinct ``position`` per row.  With ``folds``, it also has a
+    ``fold``, and a model of the other folds is judged on each.
+    """
     indexer = label_indexer(all_labels)
-    asm = assembler()
-    prepared = asm.transform(indexer.transform(cast_features(train)))
-    clf = params.classifier().fit(prepared)
-    return Bundle.wrap(PipelineModel(stages=[indexer, asm, clf]))
+    rows = indexer.transform(train).withColumn("target", F.col("label_index").cast("int"))
+    if not folds:
+        rows = rows.withColumn("fold", F.lit(None).cast("int"))
+    trees, accuracies = fit_trees(rows, list(features), len(indexer.labels), params, folds)
+    return Bundle(trees, list(indexer.labels), list(features), accuracies)
 
 
 def accuracy(scored: DataFrame) -> float:
@@ -154,16 +128,10 @@ def accuracy(scored: DataFrame) -> float:
 
 
 def feature_importances(bundle: Bundle) -> list[tuple[str, float]]:
-    """Mean importance per feature over the class models, in feature order."""
-    models = bundle.classifier.models
-    n = len(bundle.features)
-    totals = [0.0] * n
-    for m in models:
-        imp = m.featureImportances.toArray()
-        for i in range(n):
-            totals[i] += float(imp[i])
-    k = max(len(models), 1)
-    return [(bundle.features[i], totals[i] / k) for i in range(n)]
+    """Share of each feature in what all splits gain, in feature order."""
+    used = bundle.trees.feature >= 0
+    gain = np.bincount(bundle.trees.feature[used], bundle.trees.gain[used], len(bundle.features))
+    return list(zip(bundle.features, (gain / max(gain.sum(), 1e-300)).tolist()))
 
 
 def class_report(scored: DataFrame) -> DataFrame:

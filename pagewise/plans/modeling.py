@@ -4,15 +4,13 @@ Training labels the stored corpus, derives the 21 features (page features
 pooled by page number, as the model is trained), balances the classes, splits
 80/20 and fits the boosted-tree ensemble.  The bundle lives in the shared work
 folder under a name derived from the input tables and the settings, so every
-scoring job of the same inputs loads the same bundle instead of refitting.  It
-is saved as soon as that one fit ends.  Only cross-validation refits the model,
-and keeps each fold's accuracy when it is known, so a stopped run continues.
+scoring job of the same inputs loads the same bundle instead of refitting.  The
+models of the cross-validation folds grow in the same jobs as the model itself.
 """
 
 from __future__ import annotations
 
 import uuid
-from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -78,14 +76,16 @@ def training_rows(span_rows: DataFrame, labels: DataFrame) -> DataFrame:
 
 def _rows_of(spark: SparkSession, path: str) -> DataFrame:
     # The balanced set has a fixed number of rows per class, however large the
-    # corpus is, and boosting runs several jobs per tree level.
+    # corpus is, and boosting runs a job per tree level.
     return spark.read.parquet(f"{path}/rows").coalesce(1)
 
 
-def train_and_save(span_rows: DataFrame, labels: DataFrame, params: BoostingParams, path: str) -> None:
+def train_and_save(
+    span_rows: DataFrame, labels: DataFrame, params: BoostingParams, path: str, folds: int = sampling.FOLDS
+) -> None:
     """Fit a bundle on labelled spans and save it at ``path`` with its training rows; print how good it is.
 
-    ``labels`` has ``doc_stem, row_no, label`` for rows of ``span_rows``.
+    With ``folds`` (all or none) the model is also cross-validated.  ``labels`` has ``doc_stem, row_no, label`` for rows of ``span_rows``.
     """
     spark = span_rows.sparkSession
     unfinished = f"{path}-{uuid.uuid4().hex}"
@@ -93,11 +93,13 @@ def train_and_save(span_rows: DataFrame, labels: DataFrame, params: BoostingPara
     rows = _rows_of(spark, unfinished)
     if rows.isEmpty():
         raise ValueError("no training rows remain after pairing, gating and labelling")
-    bundle = model.fit_bundle(rows.where(F.col("split") == "train"), rows, params)
+    bundle = model.fit_bundle(rows.where(F.col("split") == "train"), rows, params, folds)
     bundle.save(f"{unfinished}/model")
     publish(spark, unfinished, path)
     scored = model.predict(bundle, _rows_of(spark, path))
     print("accuracy:", {r["split"]: r["accuracy"] for r in _split_accuracy(scored).collect()})
+    if folds:
+        print("accuracy by fold:", bundle.fold_accuracies)
     print("class report:")
     model.class_report(scored.where(F.col("split") == "validation")).show(truncate=False)
     print("most important features:", ", ".join(f"{name} {value:.3f}" for name, value in top_features(bundle)))
@@ -118,32 +120,11 @@ def ensure_bundle(spark: SparkSession, data_dir: str, params: BoostingParams | N
     return path
 
 
-def load_bundle(spark: SparkSession, data_dir: str) -> tuple[Bundle, str]:
-    path = ensure_bundle(spark, data_dir)
+def load_bundle(spark: SparkSession, data_dir: str, params: BoostingParams | None = None) -> tuple[Bundle, str]:
+    path = ensure_bundle(spark, data_dir, params)
     return Bundle.load(f"{path}/model"), path
 
 
-def fold_accuracies(spark: SparkSession, path: str, params: BoostingParams | None = None) -> list[float]:
-    """Accuracy of each fold for the training rows of the bundle at ``path``; folds already known are not refitted."""
-    params = params or BoostingParams()
-    rows = _rows_of(spark, path)
-    train = rows.where(F.col("split") == "train")
-
-    def accuracy(fold: int) -> float:
-        known = f"{path}/fold_{fold}"
-        if not path_exists(spark, known):
-            fitted = model.fit_bundle(train.where(F.col("fold") != fold), rows, params)
-            found = model.accuracy(model.predict(fitted, train.where(F.col("fold") == fold)))
-            unfinished = f"{known}-{uuid.uuid4().hex}"
-            spark.createDataFrame([(found,)], "accuracy double").write.parquet(unfinished)
-            publish(spark, unfinished, known)
-        return spark.read.parquet(known).first()["accuracy"]
-
-    # One fit leaves most of the cluster idle, so the refits are submitted together.
-    with ThreadPoolExecutor(max_workers=sampling.FOLDS) as pool:
-        return list(pool.map(accuracy, range(sampling.FOLDS)))
-
-
 def hold_out_documents(labels: DataFrame, share: float = sampling.VALIDATION_SHARE) -> DataFrame:
     """Add ``split`` to every document of ``labels``: a seeded ``share`` of them, at least one, is held out."""
     documents = labels.select(KEY).distinct()
@@ -166,7 +147,7 @@ def unseen_document_scores(span_rows: DataFrame, labels: DataFrame, params: Boos
     if not path_exists(spark, path):
         held_out = split.where(F.col("split") == "held_out")
         seen = [df.join(held_out, on=KEY, how="left_anti") for df in (span_rows, labels)]
-        train_and_save(*seen, params, path)
+        train_and_save(*seen, params, path, folds=0)
     scored = model.predict(Bundle.load(f"{path}/model"), document_training_features(span_rows, labels))
     heading, correct = F.col("label") != "normal", F.col("predicted_label") == F.col("label")
     found = scored.groupBy(KEY).agg(
@@ -194,11 +175,13 @@ def evaluate_unseen_documents_query(
     return unseen_document_scores(read_table(spark, data_dir, "span_rows"), labels, params, path)
 
 
-def train_outline_model_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_outline_model_query(
+    spark: SparkSession, data_dir: str, params: BoostingParams = BoostingParams()
+) -> DataFrame:
     """Accuracy of the classifier on both sides of the split and over five folds."""
-    bundle, path = load_bundle(spark, data_dir)
+    bundle, path = load_bundle(spark, data_dir, params)
     by_split = {r["split"]: r["accuracy"] for r in _split_accuracy(model.predict(bundle, _rows_of(spark, path))).collect()}
-    folds = fold_accuracies(spark, path)
+    folds = bundle.fold_accuracies
     metrics = [
         ("train_accuracy", by_split.get("train", 0.0)),
         ("validation_accuracy", by_split.get("validation", 0.0)),
@@ -247,8 +230,9 @@ def model_accuracy_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return _split_accuracy(_scored_split(spark, data_dir))
 
 
-def cross_validate_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    folds = fold_accuracies(spark, ensure_bundle(spark, data_dir))
+def cross_validate_query(spark: SparkSession, data_dir: str, params: BoostingParams = BoostingParams()) -> DataFrame:
+    """Accuracy of each fold by a model of the other folds, then their mean and deviation."""
+    folds = load_bundle(spark, data_dir, params)[0].fold_accuracies
     rows = [*((i, a, None) for i, a in enumerate(folds)), (None, float(np.mean(folds)), float(np.std(folds)))]
     return spark.createDataFrame(rows, "fold int, accuracy double, std double")
 

@@ -21,7 +21,7 @@ def _rows(spark, n=240):
         values = [rnd.random() + (3.0 * k if j < 6 else 0.0) for j in range(len(MODEL_FEATURES))]
         rows.append((i, label, *values))
     cols = ", ".join(f"{c} double" for c in MODEL_FEATURES)
-    return spark.createDataFrame(rows, f"row_no int, label string, {cols}")
+    return spark.createDataFrame(rows, f"row_no int, label string, {cols}").withColumn("position", F.col("row_no"))
 
 
 def test_label_map_is_code_point_order(spark):
@@ -31,7 +31,7 @@ def test_label_map_is_code_point_order(spark):
 
 def test_fit_predict_save_reload(spark):
     rows = _rows(spark)
-    params = BoostingParams(rounds=3, depth=3, parallelism=5)
+    params = BoostingParams(rounds=3, depth=3)
     bundle = model.fit_bundle(rows, rows, params)
     assert bundle.labels == sorted(LABELS) and bundle.features == MODEL_FEATURES
     scored = model.predict(bundle, rows)
@@ -66,7 +66,7 @@ def test_label_disagreements_equal_separate_labellings(spark):
     from pagewise.operators import heuristic
     from pagewise.plans import modeling
 
-    bundle = model.fit_bundle(_rows(spark), _rows(spark), BoostingParams(rounds=3, depth=3, parallelism=5))
+    bundle = model.fit_bundle(_rows(spark), _rows(spark), BoostingParams(rounds=3, depth=3))
     # Made-up inference spans of two documents, including a span with no size.
     rnd = random.Random(9)
     texts = ["Annual Report", "1. Overview", "body text of the report", "Scope", "notes", "Appendix A"]

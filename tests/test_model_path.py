@@ -1,7 +1,7 @@
 """The model path with a bundle of a few boosting rounds."""
 
+import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from pagewise.operators.model import BoostingParams, Bundle
 from pagewise.plans import inference, modeling, training
@@ -27,7 +27,7 @@ def spans(spark, data_dir):
 def test_training_prints_its_reports(spark, data_dir, capsys):
     modeling.ensure_bundle(spark, data_dir, BoostingParams(rounds=2, depth=2))
     printed = capsys.readouterr().out
-    for part in ("class counts before balancing", "class counts after balancing", "class report", "weighted avg", "most important features"):
+    for part in ("class counts before balancing", "class counts after balancing", "accuracy by fold", "class report", "weighted avg", "most important features"):
         assert part in printed
 
 
@@ -62,13 +62,14 @@ def test_fallback_labels(bundle, spans):
     assert all(r.label == rules[r.doc_stem, r.span_idx] for r in redone)
 
 
-def test_folds_are_kept(spark, data_dir, bundle):
-    path = modeling.ensure_bundle(spark, data_dir, SMALL)
-    first = modeling.fold_accuracies(spark, path, SMALL)
-    assert len(first) == 5 and all(0 <= a <= 1 for a in first)
-    before = spark.read.parquet(f"{path}/fold_0").select(F.col("_metadata.file_modification_time")).first()
-    assert modeling.fold_accuracies(spark, path, SMALL) == first
-    assert spark.read.parquet(f"{path}/fold_0").select(F.col("_metadata.file_modification_time")).first() == before
+def test_metrics_of_training_and_cross_validation_agree(spark, data_dir, bundle):
+    folds = {r.fold: r for r in modeling.cross_validate_query(spark, data_dir, SMALL).collect()}
+    values = [folds[f].accuracy for f in range(5)]
+    assert all(0.5 < v <= 1 for v in values) and len(folds) == 6
+    assert folds[None].accuracy == pytest.approx(np.mean(values)) and folds[None].std == pytest.approx(np.std(values))
+    metrics = {r.metric: r.value for r in modeling.train_outline_model_query(spark, data_dir, SMALL).collect()}
+    assert metrics["cv_mean_accuracy"] == folds[None].accuracy and metrics["cv_std_accuracy"] == folds[None].std
+    assert metrics["validation_accuracy"] > 0.5 and metrics["train_accuracy"] > 0.5
 
 
 def test_whole_documents_are_held_out(spark, data_dir, capsys):
