@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 from pagewise.operators import spans
 from pagewise.operators.ordering import group_ordinal, position_band
 from pagewise.session import fingerprint, materialize, report, work_dir
-from pagewise.sinks.files import SPAN_FILE_SUFFIX, read_span_files, write_span_files
+from pagewise.sinks.files import SPAN_FILE_SUFFIX, write_span_files
 from pagewise.sources.layouts import flatten_spans
 from pagewise.sources.listing import list_directory, scan_pdf_files, stale_documents
 from pagewise.sources.tables import read_table
+from pagewise.sources.written_files import read_span_files
 
 KEY = "doc_stem"
 SPAN_COLUMNS = [KEY, "span_idx", "text", "font_size", "bold", "italic", "x0", "y0", "x1", "y1", "page"]

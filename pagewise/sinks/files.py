@@ -18,8 +18,8 @@ import uuid
 from collections.abc import Iterator
 
 import pandas as pd
+from pyarrow import fs
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Header and column order of a span file.
@@ -44,9 +44,8 @@ WRITTEN_OUTLINES_SCHEMA = T.StructType(
 )
 
 
-def _filesystem(folder: str):
-    from pyarrow import fs
-
+def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
+    """Filesystem and path of a folder given by path or URI; the folder is made if absent."""
     filesystem, root = fs.FileSystem.from_uri(folder if "://" in folder else "file://" + folder)
     filesystem.create_dir(root, recursive=True)
     return filesystem, root.rstrip("/")
@@ -108,7 +107,7 @@ def write_span_files(spans: DataFrame, folder: str, order_col: str = "row_no", k
     )
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        filesystem, root = _filesystem(folder)
+        filesystem, root = open_folder(folder)
         current: _SpanFileWriter | None = None
         done: list[tuple[str, str, int]] = []
         for batch in batches:
@@ -149,7 +148,7 @@ def write_outline_files(outlines: DataFrame, folder: str, key: str = "doc_stem")
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        filesystem, root = _filesystem(folder)
+        filesystem, root = open_folder(folder)
         for batch in batches:
             rows = []
             for stem, title, outline in zip(batch[key], batch["title"], batch["outline"]):
@@ -160,61 +159,3 @@ def write_outline_files(outlines: DataFrame, folder: str, key: str = "doc_stem")
             yield pd.DataFrame(rows, columns=["doc_stem", "file_name", "title", "n_items"])
 
     return outlines.select(key, "title", "outline").mapInPandas(run, WRITTEN_OUTLINES_SCHEMA)
-
-
-def _file_name():
-    """The scanned file's name as written: Spark reports it percent-encoded ("+" stays as is)."""
-    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-
-
-def read_outline_files(spark, folder: str) -> DataFrame:
-    """Read outline files back: ``doc_stem, title, outline`` with the stem from the file name."""
-    from pagewise.operators.outline import OUTLINE_TYPE
-
-    schema = T.StructType([T.StructField("title", T.StringType()), T.StructField("outline", OUTLINE_TYPE)])
-    df = spark.read.schema(schema).option("multiLine", "true").json(f"{folder.rstrip('/')}/*{OUTLINE_FILE_SUFFIX}")
-    name = F.regexp_extract(_file_name(), r"^(.*)\.json$", 1)
-    return df.select(name.alias("doc_stem"), "title", "outline")
-
-
-SPAN_FILE_SCHEMA = T.StructType(
-    [
-        T.StructField("text", T.StringType()),
-        T.StructField("font_size", T.DoubleType()),
-        T.StructField("bold", T.IntegerType()),
-        T.StructField("italic", T.IntegerType()),
-        T.StructField("x0", T.DoubleType()),
-        T.StructField("y0", T.DoubleType()),
-        T.StructField("x1", T.DoubleType()),
-        T.StructField("y1", T.DoubleType()),
-        T.StructField("page", T.IntegerType()),
-    ]
-)
-
-
-def read_span_files(spark, folder: str) -> DataFrame:
-    """Read span files back: ``doc_stem`` from the file name, ``row_no`` from 0 in file order.
-
-    ``multiLine`` keeps a file in one task, so the row id taken on the scan
-    follows file order; it is then ranked within the document.  Quotes are
-    doubled inside quoted fields, and an empty unquoted field is null while
-    a quoted empty string stays empty.
-    """
-    from pagewise.operators.ordering import group_ordinal, position_band
-
-    df = (
-        spark.read.schema(SPAN_FILE_SCHEMA)
-        .option("header", "true")
-        .option("multiLine", "true")
-        .option("escape", '"')
-        .option("encoding", "UTF-8")
-        .option("nullValue", None)
-        .option("emptyValue", "")
-        .csv(f"{folder.rstrip('/')}/*{SPAN_FILE_SUFFIX}")
-    )
-    stem = F.regexp_extract(_file_name(), r"^(.*)\.csv$", 1)
-    with_id = df.select(stem.alias("doc_stem"), F.monotonically_increasing_id().alias("_rid"), *SPAN_FILE_COLUMNS)
-    numbered = group_ordinal(with_id, ["doc_stem"], position_band("_rid"), ["_rid"], name="_n")
-    return numbered.select(
-        "doc_stem", (F.col("_n") - 1).cast("long").alias("row_no"), *SPAN_FILE_COLUMNS
-    )

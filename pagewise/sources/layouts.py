@@ -8,14 +8,15 @@ page, block, line, span order, counted before any later filter.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pagewise.sources.contents import converted, fitted, strict_json
+
 SPAN_STRUCT = T.StructType(
     [
         T.StructField("text", T.StringType()),
@@ -85,32 +86,18 @@ def flatten_spans(layouts: DataFrame, key: str = "doc_stem") -> DataFrame:
     )
 
 
-def _number(value) -> float | None:
-    return None if value is None else float(value)
+_ARROW_SPAN = pa.struct([("text", pa.string()), ("size", pa.float64()), ("font", pa.string()), ("bbox", pa.list_(pa.float64()))])
+_ARROW_BLOCK = pa.struct([("type", pa.int32()), ("lines", pa.list_(pa.struct([("spans", pa.list_(_ARROW_SPAN))])))])
+_ARROW_PAGE = pa.struct([("width", pa.float64()), ("height", pa.float64()), ("blocks", pa.list_(_ARROW_BLOCK))])
+ARROW_PAGES = pa.list_(_ARROW_PAGE)
 
 
 def decode_layout_json(data: bytes) -> list[dict]:
     """Decode one UTF-8 JSON object whose ``pages`` hold blocks, lines and spans; other keys are ignored."""
-    doc = json.loads(data.decode("utf-8"))
+    doc = strict_json(data)
     if not isinstance(doc, dict) or not isinstance(doc.get("pages"), list):
         raise ValueError("layout has no page list")
-
-    def span(s: dict) -> dict:
-        return {
-            "text": s.get("text"),
-            "size": _number(s.get("size")),
-            "font": s.get("font"),
-            "bbox": [_number(v) for v in s.get("bbox") or []],
-        }
-
-    def block(b: dict) -> dict:
-        lines = [{"spans": [span(s) for s in line.get("spans") or []]} for line in b.get("lines") or []]
-        return {"type": int(b["type"]), "lines": lines}
-
-    return [
-        {"width": _number(p.get("width")), "height": _number(p.get("height")), "blocks": [block(b) for b in p.get("blocks") or []]}
-        for p in doc["pages"]
-    ]
+    return fitted(doc["pages"], ARROW_PAGES)
 
 
 DECODED_SCHEMA = T.StructType(
@@ -130,21 +117,19 @@ def decode_layouts(
     """Decode ``(doc_stem, file_path, content)`` rows into layout rows.
 
     Runs the decoder on the executors, one document at a time, through Arrow
-    batches.  A file that fails to decode yields a row with its error message
-    and null ``pages``; it does not stop the others.
+    batches.  A file that fails to decode, or whose values do not fit the columns,
+    yields a row with its error message and null ``pages``; it does not stop the others.
     """
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for stem, path, content in zip(batch["doc_stem"], batch["file_path"], batch["content"]):
-                try:
-                    if content is None or len(content) == 0:
-                        raise ValueError("empty file")
-                    pages, error = decoder(bytes(content)), None
-                except Exception as exc:  # one bad file must not stop the batch
-                    pages, error = None, f"{type(exc).__name__}: {exc}"
-                rows.append({"doc_stem": stem, "file_path": path, "error": error, "pages": pages})
-            yield pd.DataFrame(rows, columns=["doc_stem", "file_path", "error", "pages"])
-
-    return files.select("doc_stem", "file_path", "content").mapInPandas(run, DECODED_SCHEMA)
+            errors, pages = [], []
+            for content in batch.column("content"):
+                value, error = converted(content.as_py(), decoder, ARROW_PAGES)
+                errors.append(error)
+                pages.append(value)
+            columns = [batch.column("doc_stem"), batch.column("file_path"), pa.array(errors, pa.string())]
+            found = pa.concat_arrays(pages) if pages else pa.array([], ARROW_PAGES)
+            yield pa.RecordBatch.from_arrays([*columns, found], names=DECODED_SCHEMA.names)
+
+    return files.select("doc_stem", "file_path", "content").mapInArrow(run, DECODED_SCHEMA)

@@ -5,6 +5,7 @@ import os
 import tempfile
 
 from pagewise.sinks import files
+from pagewise.sources import written_files
 
 # Made-up span texts chosen to stress CSV quoting.
 AWKWARD_TEXTS = ['He said "hi", then left', "None", "", "line one\nline two", "Ωμέγα, 中文", "  padded  ", None]
@@ -14,7 +15,7 @@ def _rows(spark):
     rows = [
         ("doc one", i * 3, t, 11.5 if i % 2 else None, i % 2, 0, 1.0, 2.0, 3.0, 4.0, i // 3)
         for i, t in enumerate(AWKWARD_TEXTS)
-    ] + [("plus+stem", 0, "Title", 20.0, 1, 0, 0.0, 0.0, 1.0, 1.0, 0)]
+    ] + [(stem, 0, "Title", 20.0, 1, 0, 0.0, 0.0, 1.0, 1.0, 0) for stem in ("plus+stem", "_x", ".y", "50% % é")]
     return spark.createDataFrame(
         rows,
         "doc_stem string, row_no bigint, text string, font_size double, bold int, italic int, "
@@ -26,8 +27,8 @@ def test_span_files_round_trip(spark):
     folder = tempfile.mkdtemp(prefix="spans-")
     df = _rows(spark)
     written = files.write_span_files(df, folder).collect()
-    assert sorted(r.file_name for r in written) == ["doc one.csv", "plus+stem.csv"]
-    back = files.read_span_files(spark, folder).orderBy("doc_stem", "row_no").collect()
+    assert sorted(r.file_name for r in written) == [".y.csv", "50% % é.csv", "_x.csv", "doc one.csv", "plus+stem.csv"]
+    back = written_files.read_span_files(spark, folder).orderBy("doc_stem", "row_no").collect()
     want = sorted(df.collect(), key=lambda r: (r.doc_stem, r.row_no))
     assert [(r.doc_stem, r.text, r.font_size, r.page) for r in back] == [
         (r.doc_stem, r.text, r.font_size, r.page) for r in want
@@ -37,8 +38,8 @@ def test_span_files_round_trip(spark):
         assert fh.readline() == "text,font_size,bold,italic,x0,y0,x1,y1,page\n"
     # A rerun with fewer rows replaces the file rather than appending.
     files.write_span_files(df.where("row_no = 0"), folder).collect()
-    assert files.read_span_files(spark, folder).where("doc_stem = 'doc one'").count() == 1
-    assert not [n for n in os.listdir(folder) if n.startswith(".")]
+    assert written_files.read_span_files(spark, folder).where("doc_stem = 'doc one'").count() == 1
+    assert not [n for n in os.listdir(folder) if n.endswith(".tmp")]
 
 
 def test_outline_files_round_trip(spark):
@@ -56,7 +57,7 @@ def test_outline_files_round_trip(spark):
         "title": "Rapport annuel – 2024",
         "outline": [{"level": "H1", "text": "Résumé", "page": 1}, {"level": "H2", "text": "Détails", "page": 2}],
     }
-    back = {r.doc_stem: r for r in files.read_outline_files(spark, folder).collect()}
+    back = {r.doc_stem: r for r in written_files.read_outline_files(spark, folder).collect()}
     assert back["rapport"].title == "Rapport annuel – 2024"
     assert [tuple(i) for i in back["rapport"].outline] == [("H1", "Résumé", 1), ("H2", "Détails", 2)]
     assert back["empty"].outline == []
