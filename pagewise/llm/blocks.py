@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pagewise.session import materialize
 
 CHUNK_ROWS = 16_000
+_SALTS = 64
 
 
 def compare_in_blocks(
@@ -38,11 +39,14 @@ def compare_in_blocks(
     sizes = rows.groupBy(group).agg(
         F.ceil(members / chunk_rows).cast("int").alias("__members"), F.ceil(queries / chunk_rows).cast("int").alias("__queries")
     )
-    sizes = sizes.where("__members > 0 and __queries > 0")
+    # Every group meets its sizes in many parts, so that not even this join brings one together.
+    salts = F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))).alias("__salt")
+    sizes = sizes.where("__members > 0 and __queries > 0").select("*", salts)
+    salted = rows.withColumn("__salt", F.pmod(F.xxhash64(F.lit("salt"), F.col(key)), F.lit(_SALTS)).cast("int"))
     chunk = F.pmod(F.xxhash64(F.lit("chunk"), F.col(key)), F.when(F.col("is_query"), F.col("__queries")).otherwise(F.col("__members")))
     others = F.sequence(F.lit(0), F.when(F.col("is_query"), F.col("__members")).otherwise(F.col("__queries")) - 1)
     dealt = (
-        rows.join(sizes, group)
+        salted.join(sizes, [group, "__salt"])
         .select(*rows.columns, chunk.cast("int").alias("__own"), F.explode(others).alias("__other"))
         .withColumn("__m", F.when(F.col("is_query"), F.col("__other")).otherwise(F.col("__own")))
         .withColumn("__q", F.when(F.col("is_query"), F.col("__own")).otherwise(F.col("__other")))

@@ -3,7 +3,7 @@
 Letters are lower-cased and everything else counts as one space.  Each text is
 scored as the sum of log-probabilities of its n-grams of one to three
 characters, looked up in a small matrix (buckets x languages) that every task
-gets.  A batch of texts is hashed and summed at once in numpy.
+gets.  Texts are hashed and summed in numpy, long ones in pieces.
 
 Texts that are null or have no letter get the language ``und`` and score 0.
 Repeated rows each get a row; ties go to the first language in sorted order.
@@ -28,6 +28,7 @@ ORDERS = (1, 2, 3)
 SMOOTHING = 0.5
 MAX_TRAINING_ROWS = 20_000
 HELD_OUT_FOLD = 2
+PIECE = 1_000_000
 
 _MULTIPLIER = np.uint32(2654435761)
 _SPACE = 32
@@ -47,16 +48,16 @@ def _letters() -> np.ndarray:
     return np.fromiter((chr(c).isalpha() for c in range(0x110000)), dtype=bool, count=0x110000)
 
 
-def _hashed_ngrams(texts: list[str]) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+def _hashed_ngrams(texts: list[str], cut: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
     """Buckets per order and character, where each text starts, and whether it has a letter.
 
     A space follows every text.  N-grams that run into the next text get the
-    bucket after the last one.
+    bucket after the last one.  So do those that start in the last characters
+    of a text that is ``cut``, as the next piece has them again.
     """
-    lowered = [t.lower() for t in texts]
-    ends = np.cumsum([len(t) + 1 for t in lowered])
+    ends = np.cumsum([len(t) + 1 for t in texts])
     starts = np.concatenate([[0], ends[:-1]])
-    codes = np.frombuffer(" ".join([*lowered, ""]).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
+    codes = np.frombuffer(" ".join([*texts, ""]).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
     is_letter = _letters()[codes]
     has_letter = np.logical_or.reduceat(is_letter, starts)
     codes = np.where(is_letter, codes, np.uint32(_SPACE))
@@ -69,10 +70,34 @@ def _hashed_ngrams(texts: list[str]) -> tuple[list[np.ndarray], np.ndarray, np.n
             buckets = ((state ^ (state >> np.uint32(15))) * _MULTIPLIER) >> np.uint32(32 - BUCKET_BITS)
             for back in range(1, n):
                 buckets[np.maximum(ends - back, 0)] = 1 << BUCKET_BITS
+            for back in range(1, max(ORDERS) + 1):
+                buckets[ends[cut] - back] = 1 << BUCKET_BITS
             out.append(buckets)
     return out, starts, has_letter
 
 
+def _ngrams_in_pieces(texts: list[str]) -> Iterator[tuple[np.ndarray, list[np.ndarray], np.ndarray, np.ndarray]]:
+    """The n-grams of all texts, about ``PIECE`` characters at a time; first, which text each piece is from.
+
+    A piece of a long text overlaps the next, so that every n-gram is whole in one of them.
+    """
+    overlap = max(ORDERS) - 1
+    pieces, owners, cut, size = [], [], [], 0
+    for owner, text in enumerate(texts):
+        text, start, more = text.lower(), 0, True
+        while more:
+            more = len(text) - start > PIECE + overlap
+            pieces.append(text[start : start + PIECE + overlap])
+            owners.append(owner)
+            cut.append(more)
+            start, size = start + PIECE, size + len(pieces[-1])
+            if size >= PIECE:
+                yield np.array(owners), *_hashed_ngrams(pieces, np.array(cut))
+                pieces, owners, cut, size = [], [], [], 0
+    if pieces:
+        yield np.array(owners), *_hashed_ngrams(pieces, np.array(cut))
+
+
 def fit_language_model(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
     """Count the n-grams of labelled ``docs`` per language; rows without a language are ignored.
 
@@ -92,8 +117,9 @@ def fit_language_model(docs: DataFrame, text_col: str = "text", lang_col: str =
                     chosen = list(texts[langs == lang])
                     rows[lang] = rows.get(lang, 0) + len(chosen)
                     total = totals.setdefault(lang, np.zeros((1 << BUCKET_BITS) + 1, dtype=np.int64))
-                    for buckets in _hashed_ngrams(chosen)[0]:
-                        total += np.bincount(buckets, minlength=len(total))
+                    for _, orders, _, _ in _ngrams_in_pieces(chosen):
+                        for buckets in orders:
+                            total += np.bincount(buckets, minlength=len(total))
         for lang, total in totals.items():
             total[-1] = rows[lang]
             used = np.flatnonzero(total)
@@ -114,12 +140,14 @@ def fit_language_model(docs: DataFrame, text_col: str = "text", lang_col: str =
 
 
 def _identify(model: LanguageModel, texts: list[str]) -> dict[str, object]:
-    orders, starts, has_letter = _hashed_ngrams(texts)
     if not model.languages:
         return {"lang_pred": [UNDETERMINED] * len(texts), "score": np.zeros(len(texts))}
     total = np.tile(model.log_prior, (len(texts), 1))
-    for buckets in orders:
-        total += np.add.reduceat(model.log_prob[buckets], starts, axis=0, dtype=np.float64)
+    has_letter = np.zeros(len(texts), dtype=bool)
+    for owners, orders, starts, letters in _ngrams_in_pieces(texts):
+        np.logical_or.at(has_letter, owners, letters)
+        for buckets in orders:
+            np.add.at(total, owners, np.add.reduceat(model.log_prob[buckets], starts, axis=0, dtype=np.float64))
     best = total.argmax(axis=1)
     share = 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)
     names = np.array(model.languages, dtype=object)[best]

@@ -33,7 +33,7 @@ from pagewise.session import materialize
 from pagewise.sources.tables import read_table
 
 RESULTS = 10
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 2_000_000
 QUERY_BYTES = 16_000_000
 _PIECE_BYTES = 1_000_000
 #: Bytes that separate terms become spaces.

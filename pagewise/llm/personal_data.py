@@ -23,6 +23,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -113,6 +114,13 @@ class Words:
 
 _DIGITS, _LETTERS = re.compile(r"[0-9]"), re.compile(r"[^\W\d_]+")
 _LEAST_KEY = 6
+_LONG_SHAPE = 40
+
+
+def _shape(word: str) -> str:
+    """The word with its letters and digits levelled; a hash stands for a long one."""
+    shape = _LETTERS.sub("a", _DIGITS.sub("9", word.strip(".,;:!?*#&%$|\"'")))
+    return shape if len(shape) <= _LONG_SHAPE else f"#{xxhash.xxh64_hexdigest(shape.encode())}"
 
 
 def words_of(text: str, known: list[Span]) -> Words:
@@ -131,7 +139,7 @@ def words_of(text: str, known: list[Span]) -> Words:
             at += 1
         label = cover[at][2] if at < len(cover) and cover[at][0] < end else _NOTHING
         out.spans.append((start, end))
-        out.shapes.append(_LETTERS.sub("a", _DIGITS.sub("9", word.strip(".,;:!?*#&%$|\"'")))[:40])
+        out.shapes.append(_shape(word))
         out.labels.append(label)
         if adjacent:
             out.neighbours.append((node - 1, node))
@@ -216,7 +224,11 @@ def _agreement(same: int, different: int, limit: float) -> float:
 
 
 def fit_field(docs: DataFrame, text_col: str = "text") -> FieldModel:
-    """Learn each potential by itself from the words that patterns cover; give a bounded sample of documents."""
+    """Learn each potential by itself from the words that patterns cover; give a bounded sample of documents.
+
+    A word shape gets a potential for a kind if it occurs with it at least twice, so the
+    table stays small; ties are counted however rare they are.
+    """
 
     def make():
         def count(texts: list[str]) -> dict[str, object]:
@@ -237,8 +249,8 @@ def fit_field(docs: DataFrame, text_col: str = "text") -> FieldModel:
         return count
 
     seen = map_texts(docs, make, "seen array<string>", [], text_col).select(F.explode("seen").alias("seen"))
-    # A shape that occurs once says too little to be kept, so the table is small.
-    counts = {r["seen"]: r["count"] for r in seen.groupBy("seen").count().where("count > 1").toLocalIterator()}
+    kept = (F.col("count") > 1) | F.col("seen").rlike("^(neighbour|repeat) ")
+    counts = {r["seen"]: r["count"] for r in seen.groupBy("seen").count().where(kept).toLocalIterator()}
     table: dict[str, np.ndarray] = {}
     for name, n in counts.items():
         label, shape = name.split(" ", 1)

@@ -48,6 +48,17 @@ def test_empty_documents(spark, folder):
         assert stage(spark, docs, folder).count() == 0
 
 
+def test_the_predicted_language_decides(spark, folder):
+    rng = np.random.default_rng(8)
+    texts = {"en": WORDS, "de": ["der", "Fluss", "zieht", "durch", "grüne", "Hügel", "und", "über", "weiße", "Felder"]}
+    rows = [(i, " ".join(rng.choice(texts[lang], 20)), lang if i % 5 else None) for i, lang in enumerate(["en", "de"] * 100)]
+    docs = spark.createDataFrame([*rows, (900, "42", "en")], "doc_id long, text string, lang string")
+    everything = {r.doc_id: r.lang for r in corpus_pipeline.identify_language(spark, docs, folder).collect()}
+    assert everything == {i: ["en", "de"][i % 2] for i in range(200)}
+    german = corpus_pipeline.identify_language(spark, docs, folder, ("de",))
+    assert {r.doc_id for r in german.collect()} == set(range(1, 200, 2)) and german.columns == docs.columns
+
+
 def test_documents_without_language_labels_stay(spark, folder):
     docs = spark.read.parquet(f"{folder}/documents.parquet").withColumn("lang", F.lit(None).cast("string"))
     kept = {r.doc_id for r in corpus_pipeline.identify_language(spark, docs, folder).collect()}

@@ -1,5 +1,8 @@
 import math
 
+import numpy as np
+import pytest
+
 from pagewise.llm import language
 
 WORDS = {"aa": ["blom", "krat", "stov"], "bb": ["éluni", "çavoi", "mariè"]}
@@ -30,12 +33,36 @@ def test_log_probabilities_match_a_plain_count(spark):
     shares = {
         lang: len(text) + 1 + len(text) + len(text) - 1 for text, lang in (("ab", "x"), ("b", "y"))
     }
-    buckets = language._hashed_ngrams(["b"])[0][0][0]
+    buckets = language._hashed_ngrams(["b"], np.array([False]))[0][0][0]
     for column, lang in enumerate(model.languages):
         expected = (1 + language.SMOOTHING) / (shares[lang] + language.SMOOTHING * (1 << language.BUCKET_BITS))
         assert abs(float(model.log_prob[buckets, column]) - math.log(expected)) < 1e-5
 
 
+def plain_bucket(ngram):
+    state = 0
+    for i, character in enumerate(ngram, 1):
+        state = ((state ^ (ord(character) + i)) * 2654435761) % 2**32
+    return ((state ^ (state >> 15)) * 2654435761 % 2**32) >> (32 - language.BUCKET_BITS)
+
+
+@pytest.mark.parametrize("piece", [5, 6, 1_000_000])
+def test_predictions_equal_a_sum_over_all_ngrams(spark, monkeypatch, piece):
+    model = language.trained_on_documents(corpus(spark))
+    monkeypatch.setattr(language, "PIECE", piece)
+    texts = ["blom", "Éluni çavoi blom, krat?", "x", "stov 12 mariè" * 3, "abcdefg", "abcdefgh", " a ", "..."]
+    found = language._identify(model, texts)
+    for text, lang, score in zip(texts, found["lang_pred"], found["score"]):
+        plain = "".join(c if c.isalpha() else " " for c in text.lower()) + " "
+        ngrams = [plain[i : i + n] for n in (1, 2, 3) for i in range(len(plain) - n + 1)]
+        total = model.log_prior + sum(model.log_prob[plain_bucket(g)].astype(float) for g in ngrams)
+        share = np.exp(total - total.max())
+        if plain.strip():
+            assert lang == model.languages[total.argmax()] and score == pytest.approx(share.max() / share.sum())
+        else:
+            assert (lang, score) == (language.UNDETERMINED, 0)
+
+
 def test_texts_without_letters_long_texts_and_repeats(spark):
     model = language.trained_on_documents(corpus(spark))
     rows = [(1, None, 5), (2, "", 5), (3, "12 34 !", 5), (4, "blom krat " * 50_000, 5), (4, "blom krat " * 50_000, 5), (None, "É", 5)]

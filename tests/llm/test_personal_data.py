@@ -96,3 +96,8 @@ def test_odd_rows_and_masking(spark):
     texts = {r.doc_id: r.text for r in masked.collect()}
     assert texts[1] is None and texts[2] == "" and texts[3] == "x [email] [ip]" and len(texts[None]) == 900_000
     assert personal_data.find_personal_data(docs.limit(0), model, ["doc_id"]).collect() == []
+
+
+def test_long_words_with_one_beginning_have_shapes_of_their_own():
+    shapes = personal_data.words_of(f"{'ab-' * 20}1x {'ab-' * 20}22 {'cd-' * 20}3y", []).shapes
+    assert shapes[0] == shapes[2] != shapes[1]
