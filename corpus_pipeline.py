@@ -20,13 +20,22 @@ def _whole_rows(docs: DataFrame) -> DataFrame:
     return docs.select(F.struct("*").alias("row"), "text")
 
 
-def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without any language: null texts and texts without a letter."""
+def identify_language(
+    spark: SparkSession, docs: DataFrame, data_dir: str, languages: tuple[str, ...] | None = None
+) -> DataFrame:
+    """Keep documents whose predicted language is one of ``languages`` (default: any), and fill in a missing ``lang``.
+
+    Null texts and texts without a letter have no language and go.  Where no
+    document has a language to learn from, nothing can be predicted: texts with a
+    letter stay as they are.
+    """
     model = language.trained_on_documents(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language.identify_languages(_whole_rows(docs), model, ["row"])
-    # Without labels to learn from the model knows no language, which says nothing about the texts.
-    has_letter = F.col("row.text").rlike(r"\p{L}")
-    return found.where((F.col("lang_pred") != language.UNDETERMINED) | has_letter).select("row.*")
+    wanted = F.col("lang_pred").isin(*(languages or model.languages))
+    filled = F.col("row").withField("lang", F.coalesce("row.lang", "lang_pred"))
+    return found.where(wanted).select(filled.alias("row")).select("row.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -54,13 +63,21 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace personal data by its kind, and count the characters of the new texts."""
+    """Replace personal data by its kind, and count the characters of the new texts anew if they are counted.
+
+    Every row stays, repeated ones too; null texts stay null.
+    """
     masked = personal_data.mask_texts(docs, personal_data.trained_on_documents(docs))
+    if "n_chars" not in docs.columns:
+        return masked
     return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Place of every piece of every document in sequences of bounded length."""
+    """Place of every piece of every document in sequences of bounded length.
+
+    Null and empty texts are packed as their end-of-document id alone, and repeated rows once each.
+    """
     spec = packing.read_spec(None, packing.TOKENIZER_FILE)
     return packing.pack_pieces(packing.cut_documents(docs, spec, ["doc_id"]))
 
