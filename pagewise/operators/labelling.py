@@ -86,7 +86,8 @@ def paired_spans(span_rows: DataFrame, annotations: DataFrame, key: str = KEY) -
 # Matching -------------------------------------------------------------------
 
 
-def _scored(pairs: DataFrame, a: Column, b: Column, threshold: float) -> DataFrame:
+def scored_pairs(pairs: DataFrame, a: Column, b: Column, threshold: float) -> DataFrame:
+    """Pairs whose texts ``a`` and ``b`` have a ``ratio`` of at least ``threshold``."""
     ka, kb = match_key(a), match_key(b)
     cand = pairs.withColumns({"_ka": ka, "_kb": kb}).where(
         ratio_upper_bound(F.col("_ka"), F.col("_kb")) >= threshold
@@ -112,7 +113,7 @@ def span_similarity(
         F.col("item_text").isNotNull() & F.col("item_page").isNotNull()
     ).withColumn("page", F.col("item_page") - F.lit(page_shift))
     pairs = spans.select(key, ORDER, "page", "text").join(items, on=[key, "page"], how="inner")
-    return _scored(pairs, F.col("text"), F.col("item_text"), threshold)
+    return scored_pairs(pairs, F.col("text"), F.col("item_text"), threshold)
 
 
 def match_title(
@@ -121,7 +122,7 @@ def match_title(
     """Per document, the first span (by ``row_no``) matching a non-empty title."""
     titles = annotation_titles(annotations, key).where(F.col("title") != "")
     pairs = spans.select(key, ORDER, "text").join(titles, on=key, how="inner")
-    hits = _scored(pairs, F.col("text"), F.col("title"), threshold)
+    hits = scored_pairs(pairs, F.col("text"), F.col("title"), threshold)
     first = hits.groupBy(key).agg(F.min(F.struct(ORDER, "text")).alias("_m"))
     return first.select(key, F.col(f"_m.{ORDER}").alias(ORDER), F.col("_m.text").alias("text"))
 
@@ -259,7 +260,7 @@ def outline_agreement(
     from_one = F.col("item_page") + 1 - F.coalesce("page_base", F.lit(1))
     items = items.join(bases.select(key, "page_base"), on=key, how="left").withColumn("page", from_one).drop("page_base")
     pairs = items.join(extracted, on=[key, "page"], how="inner")
-    hits = _scored(pairs, F.col("rule_text"), F.col("item_text"), threshold)
+    hits = scored_pairs(pairs, F.col("rule_text"), F.col("item_text"), threshold)
     per_item = hits.groupBy(key, "item_idx").agg(
         F.min(F.struct("rule_idx", "rule_level", "level")).alias("_m")
     )

@@ -6,6 +6,8 @@ they fuse into the scan's code-generated stage.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ CONVERSION_LENGTHS = (1, 50)
 LABELLING_LENGTHS = (2, 80)
 INFERENCE_LENGTHS = (3, 50)
 ELEMENT_LENGTHS = (1, 30)
+RUN_LENGTHS = (3, 80)
 
 # Page-height shares of the header and footer margins for boilerplate removal.
 HEADER_SHARE = 0.1
@@ -89,18 +92,20 @@ def drop_margin_boilerplate(
     return spans.where(~(in_margin(header, footer) & tx.is_boilerplate(F.col("text"))))
 
 
-def inference_spans(flat: DataFrame, key: str = "doc_stem") -> DataFrame:
+def inference_spans(
+    flat: DataFrame, key: str = "doc_stem", lengths: tuple[int, int] = INFERENCE_LENGTHS, keep: Sequence[str] = ()
+) -> DataFrame:
     """Gated inference spans from flattened layouts.
 
-    Strip and keep lengths 3..50, drop margin boilerplate, then add style,
-    geometry and zone flags.
+    Strip and keep ``lengths``, drop margin boilerplate, then add style,
+    geometry and zone flags.  Columns ``keep`` stay too.
     """
-    lo, hi = INFERENCE_LENGTHS
+    lo, hi = lengths
     gated = drop_margin_boilerplate(length_gate(flat.where(F.col("text").isNotNull()), lo, hi))
     out = zone_flags(span_geometry(font_style(gated)))
     return out.select(
         key, "span_idx", "text", "font_size", "bold", "italic",
-        "x0", "y0", "x1", "y1", "page", "is_near_top", "is_near_bottom", "is_near_edge",
+        "x0", "y0", "x1", "y1", "page", "is_near_top", "is_near_bottom", "is_near_edge", *keep,
     )
 
 

@@ -11,7 +11,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagewise.operators import cleanup, heuristic, outline, sections, spans
+from pagewise.operators import cleanup, columns, heuristic, outline, runs, sections, spans
 from pagewise.session import fingerprint, materialize, work_dir
 from pagewise.sinks.files import write_outline_files
 from pagewise.operators.ordering import reading_order as _reading_order
@@ -133,6 +133,27 @@ def reading_order_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return _reading_order(inf).select(KEY, "span_idx", "position")
 
 
+def column_reading_order_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place of every inference span in reading order, with columns read one after the other."""
+    flat = flatten_spans(read_table(spark, data_dir, "layouts"), places=True)
+    placed = materialize(spans.inference_spans(flat, keep=["block", "line"]))
+    return columns.column_reading_order(placed).select(KEY, "span_idx", "page", "column_no", "position")
+
+
+def joined_spans_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole headings and paragraphs, from spans that the layout splits."""
+    found = runs.joined_spans(flatten_spans(read_table(spark, data_dir, "layouts"), places=True))
+    return found.select(KEY, "span_idx", "page", "text", "font_size", "bold", "italic", "x0", "y0", "n_spans")
+
+
+def whole_heading_outlines_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Title and outline per incoming document, with every heading whole, each also written as a JSON file."""
+    layouts = candidate_layouts(read_table(spark, data_dir, "layouts"), read_table(spark, data_dir, "source_files"))
+    joined = runs.joined_spans(flatten_spans(layouts, places=True))
+    kept = materialize(spans.inference_spans(joined, lengths=spans.RUN_LENGTHS))
+    return run_extraction(spark, data_dir, outlines_from_inference(kept), outline_folder(spark, data_dir, "whole_headings"))
+
+
 def heuristic_levels_query(spark: SparkSession, data_dir: str) -> DataFrame:
     levels = heuristic.heuristic_levels(inference_table(spark, data_dir))
     return levels.select(KEY, "span_idx", "text", "page", "is_near_top", "is_near_bottom", "label")
@@ -269,7 +290,7 @@ def outline_folder(spark: SparkSession, data_dir: str, purpose: str = "heuristic
 
 
 def run_extraction(spark: SparkSession, data_dir: str, outlines: DataFrame, folder: str) -> DataFrame:
-    """Write one outline file per document, log the batch summary, return the outlines.
+    """Write one outline file per document, print the batch summary, return the outlines.
 
     The outlines are written as a table first, so the files and the returned
     rows come from one computation.
@@ -279,9 +300,9 @@ def run_extraction(spark: SparkSession, data_dir: str, outlines: DataFrame, fold
     summary = batch_summary(
         _candidates(spark, data_dir), read_table(spark, data_dir, "layouts"), table
     ).first()
-    log.info(
-        "outline run: %d files written; %d processed, %d succeeded, %d failed",
-        written.count(), summary["processed"], summary["succeeded"], summary["failed"],
+    print(
+        f"outline run: {written.count()} files written; {summary['processed']} documents processed, "
+        f"{summary['succeeded']} succeeded, {summary['failed']} failed"
     )
     if summary["run_failed"]:
         log.warning("outline run failed for %d of %d documents", summary["failed"], summary["processed"])

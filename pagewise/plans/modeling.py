@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pagewise.operators import cleanup, features, heuristic, model, sampling
+from pagewise.operators import cleanup, features, heuristic, model, sampling, shares
 from pagewise.operators.model import Bundle, BoostingParams
 from pagewise.plans import inference, training
 from pagewise.session import file_stamp, fingerprint, materialize, path_exists, publish, work_dir
@@ -283,6 +283,23 @@ def score_with_saved_model_query(spark: SparkSession, data_dir: str) -> DataFram
     return scored.select(KEY, "span_idx", "predicted_label", "probability")
 
 
+def labels_with_real_shares(bundle: Bundle, inference_spans: DataFrame) -> DataFrame:
+    """Labels of all spans, by probabilities corrected for how many headings there really are; prints the shares."""
+    scored = materialize(model.predict(bundle, inference_features(inference_spans)))
+    found = shares.estimate_shares(scored, len(bundle.labels))
+    print("estimated shares:", ", ".join(f"{label} {share:.4f}" for label, share in zip(bundle.labels, found)))
+    fixed = scored.withColumn("corrected", shares.corrected(F.col("probabilities"), found))
+    best = F.array_position("corrected", F.array_max("corrected")).cast("int") - 1
+    return fixed.withColumn("label", F.get(F.array(*[F.lit(x) for x in bundle.labels]), best))
+
+
+def labels_with_real_shares_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model labels of the incoming spans before and after the correction for the real shares of the classes."""
+    bundle, _ = load_bundle(spark, data_dir)
+    found = labels_with_real_shares(bundle, inference.load_inference_spans(spark, data_dir))
+    return found.select(KEY, "span_idx", F.col("predicted_label").alias("model_label"), "label", "probabilities", "corrected")
+
+
 def top_classes(bundle: Bundle, inf: DataFrame, first: int = 10, k: int = 3) -> DataFrame:
     """The ``k`` most probable labels of each document's ``first`` spans.
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagewise.functions.text import TEXT_FEATURES
-from pagewise.operators import features, labelling, outline, sampling, spans, stats
+from pagewise.operators import alignment, features, labelling, outline, sampling, spans, stats
 from pagewise.plans.inference import classify_heuristic_spans
 from pagewise.sources.layouts import flatten_spans
 from pagewise.session import fingerprint, materialize, report, work_dir
@@ -291,3 +291,11 @@ def heuristic_outline_agreement_query(spark: SparkSession, data_dir: str) -> Dat
 def annotation_page_base_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each annotation counts pages from 0 or from 1; a wrong base spoils the labels."""
     return labelling.annotation_page_base(_span_rows(spark, data_dir), _annotations(spark, data_dir))
+
+
+def align_training_labels_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labels of the training spans by aligning outlines with documents, beside those of the first match."""
+    found = materialize(alignment.align_labels(_span_rows(spark, data_dir), _annotations(spark, data_dir)))
+    differing = found.where(~F.col("label").eqNullSafe(F.col("first_match_label"))).count()
+    print(f"rows whose aligned label differs from the first match: {differing}")
+    return found

@@ -56,17 +56,18 @@ _FLAT_SPANS = """
 flatten(transform(pages, (p, pi) ->
   flatten(transform(
     filter(coalesce(p.blocks, array()), b -> b.type = 0),
-    b -> flatten(transform(
+    (b, bi) -> flatten(transform(
       coalesce(b.lines, array()),
-      l -> transform(coalesce(l.spans, array()), s -> named_struct(
-        'page', pi, 'page_width', p.width, 'page_height', p.height,
+      (l, li) -> transform(coalesce(l.spans, array()), s -> named_struct(
+        'page', pi, 'block', bi, 'line', li, 'page_width', p.width, 'page_height', p.height,
         'text', s.text, 'size', s.size, 'font', s.font, 'bbox', s.bbox))))))))
 """
 
 
-def flatten_spans(layouts: DataFrame, key: str = "doc_stem") -> DataFrame:
+def flatten_spans(layouts: DataFrame, key: str = "doc_stem", places: bool = False) -> DataFrame:
     """One row per text span: ``key, span_idx, page, page_width, page_height, text, size, font, bbox``.
 
+    With ``places``, also ``block``, counted within the page, and ``line``, counted within the block.
     Rows with null ``pages`` (failed decodes) produce nothing.  No span is
     dropped or altered here.
     """
@@ -83,6 +84,7 @@ def flatten_spans(layouts: DataFrame, key: str = "doc_stem") -> DataFrame:
         F.col("_s.size").alias("size"),
         F.col("_s.font").alias("font"),
         F.col("_s.bbox").alias("bbox"),
+        *([F.col("_s.block").alias("block"), F.col("_s.line").alias("line")] if places else []),
     )
 
 
