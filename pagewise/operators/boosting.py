@@ -62,15 +62,19 @@ class Trees:
 
     def leaves(self, rows: np.ndarray) -> np.ndarray:
         """Node that each row reaches in each tree, as far as the trees are grown."""
-        node = np.zeros((len(rows), len(self.feature)), dtype=np.int64)
-        tree, row = np.arange(len(self.feature)), np.arange(len(rows))[:, None]
-        while True:
-            feature = self.feature[tree, node]
+        count, size = self.feature.shape
+        first = np.tile(np.arange(count) * size, len(rows))
+        values = np.repeat(np.arange(len(rows)) * rows.shape[1], count)
+        node = np.zeros(len(first), dtype=np.int64)
+        going = np.arange(len(first))
+        while len(going):
+            at = first[going] + node[going]
+            feature = self.feature.take(at)
             inner = feature >= 0
-            if not inner.any():
-                return node
-            right = ~(rows[row, feature] <= self.threshold[tree, node])
-            node = np.where(inner, 2 * node + 1 + right, node)
+            going, at, feature = going[inner], at[inner], feature[inner]
+            right = ~(rows.take(values[going] + feature) <= self.threshold.take(at))
+            node[going] = 2 * node[going] + 1 + right
+        return node.reshape(len(rows), count)
 
     def scores(self, rows: np.ndarray, outputs: int) -> np.ndarray:
         """Sum of the leaf values of every ``outputs``-th tree, per row."""

@@ -2,9 +2,8 @@
 
 Random choices come from ``xxhash64(seed, row key)`` rather than ``rand``, so
 the same seed and input give the same rows under any partitioning.  Counts are
-exact: a class is cut with ``row_number <= n`` (which Spark evaluates as a
-per-partition top-n before the shuffle), and grown by drawing row ordinals
-with a hash of the draw number.
+exact: a class is cut with ``row_number <= n`` among the rows with the smallest
+hashes, and grown by drawing row ordinals with a hash of the draw number.
 """
 
 from __future__ import annotations
@@ -20,6 +19,8 @@ SEED = 42
 TARGET_PER_CLASS = 500
 VALIDATION_SHARE = 0.2
 FOLDS = 5
+# Hashes are counted by so many leading bits.
+_BUCKET_BITS = 16
 
 
 def seeded_hash(seed: int, cols: Sequence[str | Column]) -> Column:
@@ -39,10 +40,23 @@ def undersample(
     key_cols: Sequence[str] = ("doc_stem", "row_no"), label: str = "label",
 ) -> DataFrame:
     """Exactly ``n`` distinct rows of every class larger than ``n``; other classes absent."""
-    big = class_counts(df, label).where(F.col("_class_n") > n).select(label)
-    rows = df.join(big, on=label, how="left_semi").withColumn("_h", seeded_hash(seed, key_cols))
+    rows = df.withColumn("_h", seeded_hash(seed, key_cols)).withColumn("_bucket", F.shiftright("_h", 64 - _BUCKET_BITS))
     w = Window.partitionBy(label).orderBy("_h", *key_cols)
-    return rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn", "_h")
+    few = rows.join(_bucket_bounds(rows, n, label), on=label, how="inner").where(F.col("_bucket") <= F.col("_last"))
+    return few.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn", "_h", "_bucket", "_last")
+
+
+def _bucket_bounds(rows: DataFrame, n: int, label: str) -> DataFrame:
+    """Per class of more than ``n`` rows, the ``_last`` bucket of hashes that its first ``n`` rows can come from.
+
+    So little more than ``n`` rows of a class meet in the final cut, however
+    many rows and partitions there are.
+    """
+    sizes = rows.groupBy(label, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    upto = Window.partitionBy(label).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = sizes.withColumn("_upto", F.sum("_n").over(upto))
+    bounds = counted.groupBy(label).agg(F.min(F.when(F.col("_upto") >= n, F.col("_bucket"))).alias("_last"), F.sum("_n").alias("_all"))
+    return bounds.where(F.col("_all") > n).drop("_all")
 
 
 def oversample(

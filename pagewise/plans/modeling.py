@@ -16,8 +16,9 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pagewise.operators import cleanup, features, heuristic, model, sampling, shares
+from pagewise.operators import alignment, cleanup, features, heuristic, model, sampling, shares
 from pagewise.operators.model import Bundle, BoostingParams
+from pagewise.operators.outline import assemble_outlines
 from pagewise.plans import inference, training
 from pagewise.session import file_stamp, fingerprint, materialize, path_exists, publish, work_dir
 from pagewise.sources.tables import read_table, table_path
@@ -110,13 +111,27 @@ def top_features(bundle: Bundle, k: int = 10) -> list[tuple[str, float]]:
     return sorted(model.feature_importances(bundle), key=lambda item: -item[1])[:k]
 
 
-def ensure_bundle(spark: SparkSession, data_dir: str, params: BoostingParams | None = None) -> str:
-    """Folder of the bundle trained on ``data_dir``, training it if absent."""
+def aligned_labels(span_rows: DataFrame, annotations: DataFrame) -> DataFrame:
+    """Labels from outlines aligned with their documents, so that wrong annotation pages do not hide headings."""
+    found = alignment.align_labels(span_rows, annotations)
+    return found.where(F.col("label").isNotNull()).select(KEY, ORDER, "label")
+
+
+def ensure_bundle(spark: SparkSession, data_dir: str, params: BoostingParams | None = None, aligned: bool = False) -> str:
+    """Folder of the bundle trained on ``data_dir``, training it if absent.
+
+    Labels come from the first matching outline item on a span's page, or from
+    the ``aligned`` outlines.
+    """
     params = params or BoostingParams()
-    path = _bundle_dir(spark, data_dir, params)
+    path = _bundle_dir(spark, data_dir, params) + ("-aligned" if aligned else "")
     if not path_exists(spark, path):
-        labels = materialize(training.labelled_corpus(spark, data_dir).select(KEY, ORDER, "label"))
-        train_and_save(read_table(spark, data_dir, "span_rows"), labels, params, path)
+        span_rows = read_table(spark, data_dir, "span_rows")
+        if aligned:
+            labels = aligned_labels(span_rows, read_table(spark, data_dir, "annotations"))
+        else:
+            labels = training.labelled_corpus(spark, data_dir).select(KEY, ORDER, "label")
+        train_and_save(span_rows, materialize(labels), params, path)
     return path
 
 
@@ -175,6 +190,15 @@ def evaluate_unseen_documents_query(
     return unseen_document_scores(read_table(spark, data_dir, "span_rows"), labels, params, path)
 
 
+def evaluate_aligned_labels_query(
+    spark: SparkSession, data_dir: str, params: BoostingParams = BoostingParams()
+) -> DataFrame:
+    """As :func:`evaluate_unseen_documents_query`, but trained on and held against labels from aligned outlines."""
+    span_rows = read_table(spark, data_dir, "span_rows")
+    labels = materialize(aligned_labels(span_rows, read_table(spark, data_dir, "annotations")))
+    return unseen_document_scores(span_rows, labels, params, _bundle_dir(spark, data_dir, params) + "-unseen-aligned")
+
+
 def train_outline_model_query(
     spark: SparkSession, data_dir: str, params: BoostingParams = BoostingParams()
 ) -> DataFrame:
@@ -352,20 +376,26 @@ def classify_with_fallback_query(spark: SparkSession, data_dir: str) -> DataFram
     return classify_with_fallback(bundle, inference.load_inference_spans(spark, data_dir))
 
 
-def outlines_with_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def outlines_with_model(spark: SparkSession, data_dir: str, bundle: Bundle) -> DataFrame:
     """Title, outline and labelling method per incoming document, model path."""
-    from pagewise.operators.outline import assemble_outlines
-
-    bundle, _ = load_bundle(spark, data_dir)
     inf = inference.candidate_inference_spans(spark, data_dir)
     labelled = materialize(classify_with_fallback(bundle, inf))
     methods = labelled.groupBy(KEY).agg(F.min("method").alias("method"))
     return assemble_outlines(labelled).join(methods, on=KEY, how="inner")
 
 
-
-def extract_outlines_with_model_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_outlines_with_model_query(
+    spark: SparkSession, data_dir: str, params: BoostingParams = BoostingParams()
+) -> DataFrame:
     """Title, outline and method per incoming document on the model path, also written as files."""
-    return inference.run_extraction(
-        spark, data_dir, outlines_with_model(spark, data_dir), inference.outline_folder(spark, data_dir, "model")
-    )
+    outlines = outlines_with_model(spark, data_dir, load_bundle(spark, data_dir, params)[0])
+    return inference.run_extraction(spark, data_dir, outlines, inference.outline_folder(spark, data_dir, "model"))
+
+
+def outlines_with_aligned_model_query(
+    spark: SparkSession, data_dir: str, params: BoostingParams = BoostingParams()
+) -> DataFrame:
+    """As :func:`extract_outlines_with_model_query`, with a model that learned from aligned outlines."""
+    bundle = Bundle.load(ensure_bundle(spark, data_dir, params, aligned=True) + "/model")
+    outlines = outlines_with_model(spark, data_dir, bundle)
+    return inference.run_extraction(spark, data_dir, outlines, inference.outline_folder(spark, data_dir, "aligned_model"))

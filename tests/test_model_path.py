@@ -93,3 +93,17 @@ def test_one_document_cannot_be_held_out(spark):
     labels = spark.createDataFrame([("only", 0, "H1"), ("only", 1, "normal")], "doc_stem string, row_no long, label string")
     with pytest.raises(ValueError, match="at least two"):
         modeling.hold_out_documents(labels)
+
+
+def test_outlines_come_from_the_model_asked_for(spark, data_dir, capsys):
+    known = {r.doc_stem for r in inference.extract_outlines_frame(spark, data_dir).collect()}
+    for query in (modeling.extract_outlines_with_model_query, modeling.outlines_with_aligned_model_query):
+        found = query(spark, data_dir, SMALL).collect()
+        assert {r.doc_stem for r in found} == known and {r.method for r in found} <= {"model", "heuristic"}
+    assert capsys.readouterr().out.count("outline run:") == 2
+
+
+def test_aligned_labels_teach_headings_of_unseen_documents(spark, data_dir):
+    found = modeling.evaluate_aligned_labels_query(spark, data_dir, BoostingParams(rounds=5, depth=3)).collect()
+    unseen = [r for r in found if r.split == "held_out"]
+    assert sum(r.correct_headings for r in unseen) > 0.7 * sum(r.n_headings for r in unseen) > 0

@@ -74,3 +74,15 @@ def test_leak_free_split_has_no_overlap(spark):
     # Classes below 0.8 * n on the train side are grown to round(0.8 * n).
     assert train["TITLE"] == 400 and train["H1"] == 400 and train["H3"] == 400
     assert train["normal"] == 400 and train["H2"] == 400
+
+
+def test_undersampling_takes_the_smallest_hashes_of_few_candidates(spark):
+    rows = spark.range(60_000).selectExpr("cast(id as string) as doc_stem", "id as row_no", "if(id % 3 = 0, 'few', 'many') as label").repartition(7)
+    for n in (1, 500, 25_000):
+        hashed = rows.withColumn("h", sampling.seeded_hash(sampling.SEED, ["doc_stem", "row_no"])).collect()
+        by_label = {k: sorted((r.h, r.doc_stem) for r in hashed if r.label == k) for k in ("few", "many")}
+        expected = {(k, stem) for k, found in by_label.items() if len(found) > n for _, stem in found[:n]}
+        assert {(r.label, r.doc_stem) for r in sampling.undersample(rows, n).collect()} == expected
+    bucketed = rows.withColumn("_bucket", F.shiftright(sampling.seeded_hash(sampling.SEED, ["doc_stem", "row_no"]), 48))
+    reach = bucketed.join(sampling._bucket_bounds(bucketed, 500, "label"), "label").where("_bucket <= _last").groupBy("label").count().collect()
+    assert all(500 <= r["count"] <= 510 for r in reach)
