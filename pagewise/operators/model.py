@@ -60,8 +60,9 @@ def label_indexer(labelled: DataFrame):
     ).fit(labelled)
 
 
-def cast_features(df: DataFrame, names: Sequence[str] = MODEL_FEATURES) -> DataFrame:
-    return df.withColumns({n: F.col(n).cast("double") for n in names})
+def feature_values(names: Sequence[str] = MODEL_FEATURES) -> Column:
+    """The model's inputs as one array of doubles, in order."""
+    return F.array(*[F.col(n).cast("double") for n in names])
 
 
 def scorable(names: Sequence[str] = MODEL_FEATURES) -> Column:
@@ -93,8 +94,7 @@ def predict(bundle: Bundle, rows: DataFrame) -> DataFrame:
     def scores(values: pd.Series) -> pd.Series:
         return pd.Series(list(predicted_scores(trees.value, np.stack(values).astype(float), outputs)), index=values.index)
 
-    inputs = F.array(*[F.col(n).cast("double") for n in bundle.features])
-    scored = materialize(rows.withColumn("_scores", scores(inputs)))
+    scored = materialize(rows.withColumn("_scores", scores(feature_values(bundle.features))))
     s = F.col("_scores")
     labels = F.array(*[F.lit(x) for x in bundle.labels])
     return (

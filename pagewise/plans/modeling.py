@@ -225,10 +225,10 @@ def assemble_features_query(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = materialize(training.labelled_corpus(spark, data_dir).select(KEY, ORDER, "label"))
     rows = document_training_features(read_table(spark, data_dir, "span_rows"), labels)
     indexer = model.label_indexer(labels)
-    out = indexer.transform(model.cast_features(rows))
+    out = indexer.transform(rows)
     return out.select(
         KEY, ORDER,
-        F.array(*[F.col(n).cast("double") for n in features.MODEL_FEATURES]).alias("features"),
+        model.feature_values().alias("features"),
         F.col("label_index").cast("int").alias("label_index"),
     )
 

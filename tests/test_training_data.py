@@ -61,8 +61,8 @@ def test_feature_summaries(spark):
 
 def test_assembled_features_keep_their_order(spark):
     row = spark.createDataFrame([tuple(range(len(MODEL_FEATURES)))], ", ".join(f"{n} int" for n in reversed(MODEL_FEATURES)))
-    (out,) = model.assembler().transform(model.cast_features(row)).collect()
-    assert out.features.toArray().tolist() == [float(out[n]) for n in MODEL_FEATURES] == list(range(len(MODEL_FEATURES)))[::-1]
+    (out,) = row.withColumn("features", model.feature_values()).collect()
+    assert out.features == [float(out[n]) for n in MODEL_FEATURES] == list(range(len(MODEL_FEATURES)))[::-1]
 
 
 def test_every_span_document_without_annotation_is_listed(spark, annotations, capsys):
