@@ -7,7 +7,7 @@ that occur are applied in ascending order, each to all its positions at once,
 and the lists of the pairs that a merge creates are extended.  A document's ids
 are then gathered from the units' ids.
 
-Null and empty texts have no ids and decode to an empty text.
+Null and empty texts have no ids and decode to an empty text.  Repeated rows each get a row.
 """
 
 from __future__ import annotations

@@ -8,6 +8,8 @@ that still fit it in every respect.
 
 Pieces are dealt at random into groups of bounded size, and each group is packed
 by itself; at most its last sequences stay partly empty.
+
+Null and empty texts are packed as their end-of-document id alone.  Repeated rows are each packed.
 """
 
 from __future__ import annotations

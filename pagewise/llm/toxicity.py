@@ -4,6 +4,7 @@ A text's features are the distinct words, neighbouring pairs, and pairs with
 one word between them.  Each coordinate has its own learning rate, and the L1
 term keeps most weights at exactly zero, so tasks get only a few thousand
 weights.  Null and empty texts have no features and score by the bias alone.
+Repeated rows each get a row.
 """
 
 from __future__ import annotations

@@ -50,6 +50,27 @@ def test_no_sequence_exceeds_any_capacity(lengths, most, attention, by_dot_produ
         assert lengths[own].sum() <= 100 and own.sum() <= most and (lengths[own] ** 2).sum() <= attention
 
 
+@settings(max_examples=60, deadline=None)
+@given(st.lists(st.integers(1, 100), min_size=1, max_size=300), st.integers(1, 8), st.booleans())
+def test_every_piece_goes_to_the_best_sequence_that_takes_it(lengths, most, by_dot_product):
+    capacity = packing.Capacity(100, most, 12_000, by_dot_product=by_dot_product)
+    sequence, _ = packing.best_fit(np.array(lengths, dtype=np.int64), capacity)
+    rooms = []
+    for i in sorted(range(len(lengths)), key=lambda i: -lengths[i]):
+        need = [lengths[i] / 100, 1 / most, lengths[i] ** 2 / 12_000]
+        badness = {}
+        for s, room in enumerate(rooms):
+            if all(r + 1e-9 >= n for r, n in zip(room, need)):
+                terms = [-n * r if by_dot_product else (r - n) ** 2 for r, n in zip(room, need)]
+                badness[s] = sum(w * t for w, t in zip(capacity.weights, terms))
+        if badness:
+            assert badness[sequence[i]] <= min(badness.values()) + 1e-9
+        else:
+            assert sequence[i] == len(rooms)
+            rooms.append([1.0, 1.0, 1.0])
+        rooms[sequence[i]] = [r - n for r, n in zip(rooms[sequence[i]], need)]
+
+
 def test_sequences_are_nearly_full():
     lengths = np.random.default_rng(1).integers(1, 1500, 3000)
     sequence, _ = packing.best_fit(lengths, packing.Capacity())
