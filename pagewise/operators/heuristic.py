@@ -1,7 +1,7 @@
 """Rule-based span labels from font-size quantiles and style.
 
-Per document, font sizes are graded against the 70th, 80th and 90th
-percentiles of the document's sizes; the title is the first qualifying span
+Per document, font sizes are graded against percentiles of the document's
+sizes (:class:`HeadingRules`); the title is the first qualifying span
 of the first page.  All per-document statistics come out of one pass over a
 ``(document, font_size)`` histogram, so a very long document costs one
 partial aggregate, never a document-wide window over its spans.
@@ -9,6 +9,9 @@ partial aggregate, never a document-wide window over its spans.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,8 +22,23 @@ OUTLINE_LEVELS = ("H1", "H2", "H3", "H4", "H5")
 # Inclusive length range that earns a span a title point, and a heading point.
 TITLE_LENGTHS = (3, 50)
 HEADING_LENGTHS = (3, 60)
-# Points a span needs to be a heading at all.
-MIN_SCORE = 2
+
+
+@dataclass(frozen=True)
+class HeadingRules:
+    """Thresholds of the heading rules; percents are font-size percentiles of the document."""
+
+    size_percent: int = 70  # a size from here on earns a point
+    min_score: int = 2  # points that a heading needs
+    h1_percent: int = 90
+    h2_percent: int = 80
+
+    @property
+    def percents(self) -> list[int]:
+        return sorted({self.size_percent, self.h1_percent, self.h2_percent})
+
+
+QUANTILE_PERCENTS = (70, 80, 90)
 
 
 def is_heading(label: Column) -> Column:
@@ -47,8 +65,9 @@ def document_stats(
     key: str = "doc_stem",
     order_col: str = "span_idx",
     reading: bool = False,
+    percents: Sequence[int] = QUANTILE_PERCENTS,
 ) -> DataFrame:
-    """Per document: ``q70, q80, q90, first_page_q80`` and the title span.
+    """Per document: a quantile ``q<percent>`` of each of ``percents``, ``first_page_q80`` and the title span.
 
     The title is the first page-0 span (by ``order_col``, or in reading order
     by ``y0`` when ``reading``) that reaches ``first_page_q80``, is bold, or
@@ -83,8 +102,9 @@ def document_stats(
     )
     v = F.col("font_size")
     aggs = []
-    for name, p in (("q70", 0.7), ("q80", 0.8), ("q90", 0.9)):
-        aggs += _quantile_from_hist(F.col("_cum"), F.col("_n"), F.col("_tot"), p, v, name)
+    names = [f"q{p}" for p in percents]
+    for name, p in zip(names, percents):
+        aggs += _quantile_from_hist(F.col("_cum"), F.col("_n"), F.col("_tot"), p / 100, v, name)
     aggs += _quantile_from_hist(
         F.col("_cum0"), F.col("_n0"), F.col("_tot0"), 0.8, v, "first_page_q80"
     )
@@ -99,7 +119,7 @@ def document_stats(
     stats = hist.groupBy(key).agg(*aggs)
     stats = stats.select(
         key,
-        *[_interpolate(n) for n in ("q70", "q80", "q90", "first_page_q80")],
+        *[_interpolate(n) for n in (*names, "first_page_q80")],
         "_styled0",
         "_by_size",
     )
@@ -110,44 +130,44 @@ def document_stats(
     )
     title = F.least(F.col("_styled0"), sized)
     return stats.select(
-        key, "q70", "q80", "q90", "first_page_q80",
+        key, *names, "first_page_q80",
         title[order_col].alias("title_idx"),
         title["text"].alias("title_text"),
     )
 
 
+def style_points(text: Column, bold: Column) -> Column:
+    """Points for being bold, for a heading-length text and for not being all lower case."""
+    in_length = F.length(text).between(*HEADING_LENGTHS)
+    return (bold == 1).cast("int") + in_length.cast("int") + (~tx.is_all_lower(text)).cast("int")
+
+
 def heuristic_levels(
     spans: DataFrame,
     key: str = "doc_stem",
     order_col: str = "span_idx",
-    min_score: int = MIN_SCORE,
+    rules: HeadingRules = HeadingRules(),
     reading: bool = False,
 ) -> DataFrame:
     """Add ``label``: TITLE, H1..H3 or normal, before any running-text clean-up.
 
-    Every non-title span earns a point for a size at or above the document's
-    70th percentile, for bold, for a heading-length text and for not being
-    all lower case.  Below ``min_score`` points it is normal; otherwise the
-    90th and 80th percentiles separate H1, H2 and H3.
+    Every non-title span earns a point for its size and up to three for its
+    style.  With too few points it is normal; otherwise its size tells
+    H1, H2 and H3 apart.
     """
-    stats = document_stats(spans, key, order_col, reading)
-    lo, hi = HEADING_LENGTHS
+    stats = document_stats(spans, key, order_col, reading, rules.percents)
     fs = F.col("font_size")
-    score = (
-        (fs >= F.col("q70")).cast("int")
-        + (F.col("bold") == 1).cast("int")
-        + F.length("text").between(lo, hi).cast("int")
-        + (~tx.is_all_lower(F.col("text"))).cast("int")
-    )
+    score = (fs >= F.col(f"q{rules.size_percent}")).cast("int") + style_points(F.col("text"), F.col("bold"))
     label = (
         F.when(F.col(order_col) == F.col("title_idx"), "TITLE")
-        .when(F.coalesce(score, F.lit(0)) < min_score, "normal")
-        .when(fs >= F.col("q90"), "H1")
-        .when(fs >= F.col("q80"), "H2")
+        .when(F.coalesce(score, F.lit(0)) < rules.min_score, "normal")
+        .when(fs >= F.col(f"q{rules.h1_percent}"), "H1")
+        .when(fs >= F.col(f"q{rules.h2_percent}"), "H2")
         .otherwise("H3")
     )
-    joined = spans.join(stats.select(key, "q70", "q80", "q90", "title_idx"), on=key, how="inner")
-    return joined.withColumn("label", label).drop("q70", "q80", "q90", "title_idx")
+    quantiles = [f"q{p}" for p in rules.percents]
+    joined = spans.join(stats.select(key, *quantiles, "title_idx"), on=key, how="inner")
+    return joined.withColumn("label", label).drop(*quantiles, "title_idx")
 
 
 def font_quantiles(spans: DataFrame, key: str = "doc_stem") -> DataFrame:

@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pagewise.session import materialize
+
 # Width of a band of consecutive span positions numbered in one window.
 DEFAULT_BAND = 4096
 
@@ -62,6 +64,34 @@ def group_ordinal(
     )
 
 
+def running_totals(df: DataFrame, group_cols: Sequence[str], value_col: str, totals: Sequence[str]) -> DataFrame:
+    """Running sums over a table with one row per group and value, in the order of the values.
+
+    Adds, for every column of ``totals``, its sum up to and including the
+    row's value as ``<name>_upto``, and its sum over the group as ``<name>_all``.
+    The rows are dealt out in ranges of groups and values, so a group with many
+    values is summed by many tasks; only one row per group and range meets again.
+    """
+    group_cols = list(group_cols)
+    ranges = df.repartitionByRange(*group_cols, value_col).withColumn("_range", F.spark_partition_id())
+    # Written down, as both readers below must see the same ranges.
+    stored = materialize(ranges)
+    group = Window.partitionBy(*group_cols)
+    before = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sums = stored.groupBy(*group_cols, "_range").agg(*[F.sum(c).alias(f"{c}_upto") for c in totals])
+    offsets = sums.select(
+        *group_cols, "_range",
+        *[F.coalesce(F.sum(f"{c}_upto").over(before), F.lit(0)).alias(f"_{c}_before") for c in totals],
+        *[F.sum(f"{c}_upto").over(group).alias(f"{c}_all") for c in totals],
+    )
+    inside = Window.partitionBy(*group_cols, "_range").orderBy(value_col)
+    summed = stored.withColumns({f"{c}_upto": F.sum(c).over(inside) for c in totals})
+    joined = summed.join(offsets, on=[*group_cols, "_range"], how="inner")
+    return joined.withColumns({f"{c}_upto": F.col(f"{c}_upto") + F.col(f"_{c}_before") for c in totals}).drop(
+        "_range", *[f"_{c}_before" for c in totals]
+    )
+
+
 def global_positions(
     df: DataFrame, hash_col: str, tie_cols: Sequence[str], name: str = "position", bits: int = 16
 ) -> DataFrame:

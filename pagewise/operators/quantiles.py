@@ -1,10 +1,9 @@
 """Exact and approximate quantiles per group.
 
 Exact quantiles are computed from a value histogram: values are first counted
-per ``(group, value)`` (partial aggregation on the map side), then cumulative
-counts are taken over the sorted histogram of each group.  No task ever holds
-the raw values of a group, only its distinct values, which for font sizes and
-0/1 features is a handful.  The interpolation is the linear one between order
+per ``(group, value)`` (partial aggregation on the map side), then running
+counts are taken over these values.  A group with many different values is
+spread over tasks by ranges of values.  The interpolation is the linear one between order
 statistics at position ``p * (n - 1)``, as in pandas and numpy.
 """
 
@@ -13,9 +12,11 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pagewise.operators.ordering import running_totals
+
 
 def exact_quantiles(
     df: DataFrame,
@@ -33,18 +34,12 @@ def exact_quantiles(
         .groupBy(*group_cols, F.col(value_col).alias("_q_v"))
         .agg(F.count(F.lit(1)).alias("_q_cnt"))
     )
-    upto = Window.partitionBy(*group_cols).orderBy("_q_v").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    whole = Window.partitionBy(*group_cols)
-    hist = hist.withColumn("_q_cum", F.sum("_q_cnt").over(upto)).withColumn(
-        "_q_n", F.sum("_q_cnt").over(whole)
-    )
+    hist = running_totals(hist, group_cols, "_q_v", ["_q_cnt"])
     # Order statistic k (0-based) is the largest value whose first rank <= k.
-    first_rank = F.col("_q_cum") - F.col("_q_cnt")
+    first_rank = F.col("_q_cnt_upto") - F.col("_q_cnt")
     aggs = []
     for name, p in probs.items():
-        pos = F.lit(float(p)) * (F.col("_q_n") - 1)
+        pos = F.lit(float(p)) * (F.col("_q_cnt_all") - 1)
         lo, hi = F.floor(pos), F.ceil(pos)
         aggs += [
             F.max(F.when(first_rank <= lo, F.col("_q_v"))).alias(f"_{name}_lo"),

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagewise.functions.text import strip_text
+from pagewise.operators.ordering import running_totals
 from pagewise.operators.quantiles import approx_quantiles, exact_quantiles
 
 # Numeric columns summarised per feature, in table order.
@@ -99,6 +100,36 @@ def feature_summary_approx(features: DataFrame, names: Sequence[str] = SUMMARY_F
     )
 
 
+def feature_drift(training: DataFrame, incoming: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Per feature, how differently its values are distributed in two tables.
+
+    ``distance`` is the Kolmogorov-Smirnov statistic: the greatest difference,
+    over all values, between the shares of rows with at most that value.  Nulls
+    have no place among the values, but count as rows.  Means and distance are
+    null if a table has no rows.
+    """
+    sides = {"training": training, "incoming": incoming}
+    sizes = {side: df.count() for side, df in sides.items()}
+    long = [_long_form(df, [], names).withColumn("side", F.lit(side)) for side, df in sides.items()]
+    counts = long[0].unionByName(long[1]).where(F.col("value").isNotNull()).groupBy("feature", "value").agg(
+        *[F.count_if(F.col("side") == side).alias(side) for side in sides]
+    )
+    upto = running_totals(counts, ["feature"], "value", list(sides))
+    shares = [F.col(f"{side}_upto") / F.lit(max(size, 1)) for side, size in sizes.items()]
+    found = upto.groupBy("feature").agg(
+        *[(F.sum(F.col("value") * F.col(side)) / F.nullif(F.sum(side), F.lit(0))).alias(f"mean_{side}") for side in sides],
+        F.max(F.abs(shares[0] - shares[1])).alias("distance"),
+    )
+    features = training.sparkSession.createDataFrame([(n,) for n in names], "feature string")
+    both = F.lit(all(sizes.values()))
+    return features.join(found, on="feature", how="left").select(
+        "feature",
+        *[F.lit(size).cast("long").alias(f"n_{side}") for side, size in sizes.items()],
+        *[f"mean_{side}" for side in sides],
+        F.when(both, F.col("distance")).alias("distance"),
+    )
+
+
 def span_row_issues(span_rows: DataFrame, key: str = "doc_stem", order_col: str = "row_no") -> DataFrame:
     """Add ``issue``: the first problem that makes a stored row unusable, or null.
 

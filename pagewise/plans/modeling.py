@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pagewise.operators import alignment, cleanup, features, heuristic, model, sampling, shares
+from pagewise.operators import alignment, cleanup, features, heuristic, labelling, model, sampling, shares, stats
 from pagewise.operators.model import Bundle, BoostingParams
 from pagewise.operators.outline import assemble_outlines
 from pagewise.plans import inference, training
@@ -60,6 +60,16 @@ def inference_features(inference_spans: DataFrame) -> DataFrame:
     return with_feats.withColumns({"x": F.col("x0"), "y": F.col("y0")})
 
 
+def feature_drift_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the model inputs of incoming spans are from those it learned from, feature by feature."""
+    span_rows = read_table(spark, data_dir, "span_rows")
+    learned = labelling.paired_spans(span_rows, read_table(spark, data_dir, "annotations")).select(KEY, ORDER)
+    incoming = inference_features(inference.load_inference_spans(spark, data_dir))
+    names = features.MODEL_FEATURES
+    sides = [materialize(df.select(*names)) for df in (training_features(span_rows, learned), incoming)]
+    return stats.feature_drift(*sides, names)
+
+
 # Training job -----------------------------------------------------------------------
 
 

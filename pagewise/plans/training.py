@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagewise.functions.text import TEXT_FEATURES
-from pagewise.operators import alignment, features, labelling, outline, sampling, spans, stats
+from pagewise.operators import alignment, features, labelling, outline, sampling, spans, stats, tuning
 from pagewise.plans.inference import classify_heuristic_spans
 from pagewise.sources.layouts import flatten_spans
 from pagewise.session import fingerprint, materialize, report, work_dir
@@ -293,6 +293,23 @@ def annotation_page_base_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelling.annotation_page_base(_span_rows(spark, data_dir), _annotations(spark, data_dir))
 
 
+def headings_by_page_base(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled spans of the documents whose annotation tells from where it counts pages, which is allowed for."""
+    annotations = _annotations(spark, data_dir)
+    bases = labelling.annotation_page_base(_span_rows(spark, data_dir), annotations).where(F.col("page_base").isNotNull())
+    items = F.transform("outline", lambda i: i.withField("page", i["page"] - F.col("page_base")))
+    based = materialize(annotations.join(bases.select(KEY, "page_base"), on=KEY, how="inner").withColumn("outline", items))
+    paired = materialize(labelling.paired_spans(_span_rows(spark, data_dir), based))
+    return labelling.label_spans(paired, based)
+
+
+def tune_heading_rules_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each choice of heading rules agrees with the annotations, and which does best."""
+    labelled = headings_by_page_base(spark, data_dir)
+    sized = labelled.withColumn("font_size", F.coalesce("font_size", F.lit(0.0)))
+    return tuning.rule_agreement(materialize(sized))
+
+
 def align_training_labels_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labels of the training spans by aligning outlines with documents, beside those of the first match."""
     found = materialize(alignment.align_labels(_span_rows(spark, data_dir), _annotations(spark, data_dir)))

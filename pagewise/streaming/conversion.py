@@ -25,6 +25,16 @@ SPAN_ROWS = (
 )
 
 
+def convert_batch(stale: DataFrame, layouts: DataFrame, folder: str) -> DataFrame:
+    """Write the span files of the ``stale`` documents, report those that fail, and return the span rows."""
+    stale = stale.select("doc_stem", "file_path").persist()
+    rows = conversion_rows(stale, layouts).persist()
+    write_span_files(rows.withColumnRenamed("span_idx", "_order"), f"{folder}/files", "_order").count()
+    report_failures(conversion_failures(stale, layouts))
+    stale.unpersist()
+    return rows
+
+
 def start_conversion_stream(
     spark: SparkSession,
     listing_path: str,
@@ -38,12 +48,7 @@ def start_conversion_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> DataFrame:
         candidates = scan_pdf_files(batch, incoming_dir)
-        stale = stale_documents(candidates, outputs).select("doc_stem", "file_path").persist()
-        rows = conversion_rows(stale, layouts).persist()
-        write_span_files(rows.withColumnRenamed("span_idx", "_order"), f"{folder}/files", "_order").count()
-        report_failures(conversion_failures(stale, layouts))
-        stale.unpersist()
-        return rows
+        return convert_batch(stale_documents(candidates, outputs), layouts, folder)
 
     return start_batches(
         parquet_stream(spark, listing_path),

@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pagewise.operators import features, heuristic
-from pagewise.operators.ordering import group_ordinal, position_band, reading_order
+from pagewise.operators.ordering import group_ordinal, position_band, reading_order, running_totals
 from pagewise.operators.quantiles import approx_quantiles, exact_quantiles
 
 
@@ -113,3 +113,19 @@ def test_approx_font_quantiles_within_rank_error(spark):
         hi = np.searchsorted(values, v, side="right")
         target = p * len(values)
         assert lo - 0.01 * len(values) - 1 <= target <= hi + 0.01 * len(values) + 1, name
+
+
+def test_running_totals_across_ranges(spark):
+    rows = [("big", v, v % 7 + 1) for v in range(3000)] + [("small", 5, 2), ("small", 9, 4)]
+    df = spark.createDataFrame(rows, "g string, v long, n long")
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merging)
+    spark.conf.set(merging, "false")  # so that the large group lies in several ranges
+    try:
+        found = {(r.g, r.v): (r.n_upto, r.n_all) for r in running_totals(df, ["g"], "v", ["n"]).collect()}
+    finally:
+        spark.conf.set(merging, before)
+    for group in ("big", "small"):
+        counts = [n for g, _, n in rows if g == group]
+        expected = [(int(x), sum(counts)) for x in np.cumsum(counts)]
+        assert [found[g, v] for g, v, _ in rows if g == group] == expected
