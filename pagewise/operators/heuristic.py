@@ -45,19 +45,10 @@ def is_heading(label: Column) -> Column:
     return label.isin(*HEADINGS)
 
 
-def _quantile_from_hist(cum: Column, cnt: Column, n: Column, p: float, v: Column, name: str):
-    """Aggregates giving the linearly interpolated ``p`` quantile from a histogram."""
-    pos = F.lit(p) * (n - 1)
-    first_rank = cum - cnt
-    lo = F.max(F.when((cnt > 0) & (first_rank <= F.floor(pos)), v))
-    hi = F.max(F.when((cnt > 0) & (first_rank <= F.ceil(pos)), v))
-    frac = F.max(F.when(n > 0, pos - F.floor(pos)))
-    return [lo.alias(f"_{name}_lo"), hi.alias(f"_{name}_hi"), frac.alias(f"_{name}_f")]
-
-
-def _interpolate(name: str) -> Column:
-    lo, hi, f = F.col(f"_{name}_lo"), F.col(f"_{name}_hi"), F.col(f"_{name}_f")
-    return F.when(f == 0, lo).otherwise(lo + f * (hi - lo)).alias(name)
+def _interpolated(lo: Column, hi: Column, position: Column) -> Column:
+    """Value at a fractional ``position`` between the order statistics below and above it."""
+    part = position - F.floor(position)
+    return F.when(part == 0, lo).otherwise(lo + part * (hi - lo))
 
 
 def document_stats(
@@ -67,72 +58,55 @@ def document_stats(
     reading: bool = False,
     percents: Sequence[int] = QUANTILE_PERCENTS,
 ) -> DataFrame:
-    """Per document: a quantile ``q<percent>`` of each of ``percents``, ``first_page_q80`` and the title span.
+    """Per document: a quantile ``q<percent>`` of each of ``percents``, ``first_page_q80`` and the title's ``title_idx``.
 
     The title is the first page-0 span (by ``order_col``, or in reading order
     by ``y0`` when ``reading``) that reaches ``first_page_q80``, is bold, or
-    has a title-length text.  Returns ``title_idx`` and ``title_text``
-    (null without a page-0 span).
+    has a title-length text; without a page-0 span it is null.
     """
-    lo, hi = TITLE_LENGTHS
     p0 = F.col("page") == 0
-    styled = p0 & ((F.col("bold") == 1) | F.length("text").between(lo, hi))
-    pick = (
-        F.struct(F.col("y0"), F.col(order_col), F.col("text"))
-        if reading
-        else F.struct(F.col(order_col), F.col("text"))
-    )
+    styled = p0 & ((F.col("bold") == 1) | F.length("text").between(*TITLE_LENGTHS))
+    place = F.struct("y0", order_col) if reading else F.col(order_col)
     hist = spans.groupBy(key, "font_size").agg(
         F.count(F.lit(1)).alias("_n"),
         F.count_if(p0).alias("_n0"),
-        F.min(F.when(p0, pick)).alias("_first0"),
-        F.min(F.when(styled, pick)).alias("_styled0"),
-    )
-    upto = Window.partitionBy(key).orderBy("font_size").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+        F.min(F.when(p0, place)).alias("_first0"),
+        F.min(F.when(styled, place)).alias("_styled0"),
     )
     whole = Window.partitionBy(key)
+    upto = whole.orderBy("font_size").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     hist = hist.withColumns(
         {
-            "_cum": F.sum("_n").over(upto),
-            "_cum0": F.sum("_n0").over(upto),
+            "_before": F.sum("_n").over(upto) - F.col("_n"),
+            "_before0": F.sum("_n0").over(upto) - F.col("_n0"),
             "_tot": F.sum("_n").over(whole),
             "_tot0": F.sum("_n0").over(whole),
         }
     )
-    v = F.col("font_size")
-    aggs = []
-    names = [f"q{p}" for p in percents]
-    for name, p in zip(names, percents):
-        aggs += _quantile_from_hist(F.col("_cum"), F.col("_n"), F.col("_tot"), p / 100, v, name)
-    aggs += _quantile_from_hist(
-        F.col("_cum0"), F.col("_n0"), F.col("_tot0"), 0.8, v, "first_page_q80"
-    )
-    # Per-size first page-0 spans, kept so the size rule can be applied once
-    # the page-0 quantile is known.
-    aggs += [
-        F.min("_styled0").alias("_styled0"),
-        F.collect_list(F.struct(v.alias("size"), F.col("_first0").alias("first"))).alias(
-            "_by_size"
-        ),
-    ]
-    stats = hist.groupBy(key).agg(*aggs)
-    stats = stats.select(
-        key,
-        *[_interpolate(n) for n in (*names, "first_page_q80")],
-        "_styled0",
-        "_by_size",
-    )
-    sized = F.aggregate(
-        F.filter("_by_size", lambda s: s["first"].isNotNull() & (s["size"] >= F.col("first_page_q80"))),
-        F.lit(None).cast(stats.schema["_styled0"].dataType),
-        lambda acc, s: F.when(acc.isNull() | (s["first"] < acc), s["first"]).otherwise(acc),
+    size = F.col("font_size")
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when(F.col("_before") <= rank, size))
+
+    def at0(rank: Column) -> Column:
+        return F.max(F.when((F.col("_n0") > 0) & (F.col("_before0") <= rank), size)).over(whole)
+
+    # Every size gets the first page's quantile beside it, and so shows whether its spans reach it.
+    position0 = F.lit(0.8) * (F.col("_tot0") - 1)
+    hist = hist.withColumn("_q0", _interpolated(at0(F.floor(position0)), at0(F.ceil(position0)), position0))
+    positions = {f"q{p}": F.lit(p / 100) * (F.col("_tot") - 1) for p in percents}
+    stats = hist.groupBy(key).agg(
+        *[at(F.floor(pos)).alias(f"_{name}_lo") for name, pos in positions.items()],
+        *[at(F.ceil(pos)).alias(f"_{name}_hi") for name, pos in positions.items()],
+        F.max("_tot").alias("_tot"),
+        F.max("_q0").alias("first_page_q80"),
+        F.least(F.min("_styled0"), F.min(F.when(size >= F.col("_q0"), F.col("_first0")))).alias("_title"),
     )
-    title = F.least(F.col("_styled0"), sized)
     return stats.select(
-        key, *names, "first_page_q80",
-        title[order_col].alias("title_idx"),
-        title["text"].alias("title_text"),
+        key,
+        *[_interpolated(F.col(f"_{n}_lo"), F.col(f"_{n}_hi"), pos).alias(n) for n, pos in positions.items()],
+        "first_page_q80",
+        (F.col("_title")[order_col] if reading else F.col("_title")).alias("title_idx"),
     )
 
 
@@ -177,10 +151,8 @@ def font_quantiles(spans: DataFrame, key: str = "doc_stem") -> DataFrame:
 
 def heuristic_title(spans: DataFrame, key: str = "doc_stem", reading: bool = False) -> DataFrame:
     """The rule-based title span per document: ``key, span_idx, text``."""
-    stats = document_stats(spans, key, reading=reading)
-    return stats.where(F.col("title_idx").isNotNull()).select(
-        key, F.col("title_idx").alias("span_idx"), F.col("title_text").alias("text")
-    )
+    titles = document_stats(spans, key, reading=reading).select(key, F.col("title_idx").alias("span_idx"))
+    return spans.select(key, "span_idx", "text").join(titles, on=[key, "span_idx"], how="left_semi")
 
 
 def approx_font_quantiles(spans: DataFrame, key: str = "doc_stem", rank_error: float = 0.01) -> DataFrame:
