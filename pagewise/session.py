@@ -13,10 +13,15 @@ import hashlib
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_ROOT_KEY = "spark.pagewise.localRoot"
+# Paths of the tables written in the innermost ``temporary_tables`` block, if any.
+_TABLES: ContextVar[list[str] | None] = ContextVar("tables", default=None)
 
 
 def work_root(spark: SparkSession) -> str:
@@ -92,13 +97,34 @@ def report(name: str, rows: DataFrame) -> DataFrame:
     return stored
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that :func:`materialize` writes in this block when it ends.
+
+    Results that read them must be written or collected inside the block.
+    """
+    tables: list[str] = []
+    outer = _TABLES.set(tables)
+    try:
+        yield
+    finally:
+        _TABLES.reset(outer)
+        for path in tables:
+            fs, hpath = _hadoop_fs(spark, path)
+            fs.delete(hpath, True)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` as a Parquet table in the shared folder and read it back.
 
     Used where a plan would otherwise recompute (and re-plan) an expensive
-    input many times; the written copy survives the loss of executors.
+    input many times; the written copy survives the loss of executors.  It
+    stays, as lazy results may read it, unless :func:`temporary_tables` is used.
     """
     spark = df.sparkSession
     path = work_dir(spark, "tables", uuid.uuid4().hex)
+    tables = _TABLES.get()
+    if tables is not None:
+        tables.append(path)
     df.write.parquet(path)
     return spark.read.parquet(path)

@@ -16,6 +16,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from pagewise.session import temporary_tables
+
 BATCH_COLUMN = "batch_id"
 FILES_PER_BATCH = 1000
 
@@ -56,9 +58,11 @@ def start_batches(
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        out = handle(batch, batch_id)
-        out.write.mode("overwrite").parquet(f"{results}/{BATCH_COLUMN}={batch_id}")
-        out.unpersist()
+        # A stream may run for months, so each batch cleans up after itself.
+        with temporary_tables(batch.sparkSession):
+            out = handle(batch, batch_id)
+            out.write.mode("overwrite").parquet(f"{results}/{BATCH_COLUMN}={batch_id}")
+            out.unpersist()
 
     writer = stream.writeStream.queryName(name).option("checkpointLocation", checkpoint).foreachBatch(run)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
