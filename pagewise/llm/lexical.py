@@ -34,6 +34,7 @@ from pagewise.sources.tables import read_table
 
 RESULTS = 10
 BLOCK_BYTES = 2_000_000
+BLOCKS_AT_ONCE = 4
 QUERY_BYTES = 16_000_000
 _PIECE_BYTES = 1_000_000
 #: Bytes that separate terms become spaces.
@@ -221,7 +222,8 @@ def _prepare(index: DataFrame, texts: list[tuple[int, bytes]], n_documents: int,
 def best_documents(index: DataFrame, queries: DataFrame, key: str, text_col: str = "text", k: int = RESULTS) -> DataFrame:
     """``key, rank, id, score``: the ``k`` documents of ``index`` with the highest scores above 0 for each query.
 
-    ``index`` comes from :func:`index_texts`, stored.  Queries are taken in
+    ``index`` comes from :func:`index_texts`, stored so that ``BLOCKS_AT_ONCE``
+    are read at a time.  Queries are taken in
     batches of about ``QUERY_BYTES``, so what each task gets of them is bounded.
     """
     spark = index.sparkSession
@@ -255,6 +257,6 @@ def best_documents(index: DataFrame, queries: DataFrame, key: str, text_col: str
 
 def benchmark_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that match each benchmark item best."""
-    index = materialize(index_texts(documents(spark, data_dir)))
+    index = materialize(index_texts(documents(spark, data_dir)), BLOCKS_AT_ONCE)
     found = best_documents(index, read_table(spark, data_dir, "benchmark"), "item_id")
     return found.select("item_id", "rank", F.col("id").alias("doc_id"), "score")

@@ -1,6 +1,9 @@
 import math
 import random
 import re
+from urllib.parse import unquote, urlparse
+
+import pyarrow.parquet as pq
 
 from pagewise.llm import lexical
 
@@ -62,3 +65,15 @@ def test_repeated_rows_and_empty_tables(spark):
     assert {key: i for key, (i, _) in found.items()} == {(7, 1): 1, (7, 2): 1}
     assert searched(spark, [], [(7, "blue")], 5) == {}
     assert searched(spark, docs, [], 5) == {}
+
+
+def test_tasks_take_few_blocks_of_the_index_at_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(lexical, "BLOCK_BYTES", 20)
+    spark.range(60).selectExpr("id AS doc_id", "concat('some words about w', id) AS text").coalesce(1).write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(1, "w7 words")], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    stored, search = [], lexical.best_documents
+    monkeypatch.setattr(lexical, "best_documents", lambda index, *rest: stored.append(index) or search(index, *rest))
+    assert lexical.benchmark_documents(spark, str(tmp_path)).where("rank = 1").first().doc_id == 7
+    files = [pq.ParquetFile(unquote(urlparse(f).path)).metadata for f in stored[0].inputFiles()]
+    sizes = [f.row_group(i).num_rows for f in files for i in range(f.num_row_groups)]
+    assert sum(sizes) > 10 * lexical.BLOCKS_AT_ONCE and max(sizes) <= lexical.BLOCKS_AT_ONCE
