@@ -1,6 +1,7 @@
 """Aligning outlines with documents.  The documents are made up for the test."""
 
 import random
+import time
 from itertools import combinations
 
 from pagewise.operators.alignment import align_labels, heaviest_chain
@@ -26,6 +27,15 @@ def test_chain_equals_trying_all_chains():
     assert heaviest_chain([]) == []
 
 
+def test_long_documents_with_many_alike_headings_take_seconds():
+    """Every row fits more items than the last, so each new chain is better than all before."""
+    rows = 20_000
+    started = time.process_time()
+    found = heaviest_chain([(row, row, 1000) for row in range(rows)])
+    assert found == [(row, row) for row in range(rows)]
+    assert time.process_time() - started < 5
+
+
 def test_wrong_pages_and_repeated_headings_do_not_spoil_labels(spark):
     texts = ["Manual", "Summary", "words", "Setup", "more words", "Summary", "Usage"]
     spans = [("d", i, t, 10.0, 0, 0, 0.0, 0.0, 1.0, 1.0, i // 2) for i, t in enumerate(texts)] + [("alone", 0, "Summary", 10.0, 0, 0, 0.0, 0.0, 1.0, 1.0, 0)]

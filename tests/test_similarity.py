@@ -168,3 +168,37 @@ def test_outline_agreement_equals_brute_force(spark):
         r = got[stem]
         assert (r.n_items, r.rule_items, r.recovered_items, r.level_matches) == (n, rule_n, found, agree)
         assert r.recall == recall
+
+
+def test_similar_pairs_equal_scoring_all_pairs():
+    import random
+
+    from pagewise.functions.similarity import similar_pairs
+
+    rnd = random.Random(5)
+    words = ["over", "view", "part", "é", "12", "x" * 70, "ß_", "\U0001f600", "ab" * 150]
+    a, b = (["".join(rnd.choices(words, range(9, 0, -1), k=rnd.randint(0, 7))) for _ in range(n)] for n in (150, 90))
+    for threshold in (0.5, 0.7, 1.0):
+        want = {(i, j): r for i, x in enumerate(a) for j, y in enumerate(b) if (r := _ratio(x, y)) >= threshold}
+        assert {(i, j): r for i, j, r in zip(*similar_pairs(a, b, threshold))} == want
+    assert [len(x) for x in similar_pairs([], b, 0.7)] == [0, 0, 0]
+
+
+def test_few_dissimilar_pairs_are_scored_in_full(monkeypatch):
+    """Made-up headings of the same letters in another order."""
+    import random
+
+    from pagewise.functions import similarity
+
+    scored = []
+
+    class Counted(SequenceMatcher):
+        def ratio(self):
+            scored.append(1)
+            return super().ratio()
+
+    monkeypatch.setattr(similarity, "SequenceMatcher", Counted)
+    rnd = random.Random(2)
+    keys = ["".join(rnd.sample("abcdefghijklmnopqrstuvwxyz", 26)) for _ in range(200)]
+    i, j, _ = similarity.similar_pairs(keys, keys, 0.7)
+    assert sorted(zip(i, j)) == [(n, n) for n in range(200)] and len(scored) < 40
