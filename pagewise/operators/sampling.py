@@ -28,6 +28,10 @@ def seeded_hash(seed: int, cols: Sequence[str | Column]) -> Column:
 
 
 def class_counts(df: DataFrame, label: str = "label") -> DataFrame:
+    """Rows per class.
+
+    Joins of rows with their class broadcast this table: dealt by class, most rows would meet in one task.
+    """
     return df.groupBy(label).agg(F.count(F.lit(1)).alias("_class_n"))
 
 
@@ -42,7 +46,7 @@ def undersample(
     """Exactly ``n`` distinct rows of every class larger than ``n``; other classes absent."""
     rows = df.withColumn("_h", seeded_hash(seed, key_cols)).withColumn("_bucket", F.shiftright("_h", 64 - _BUCKET_BITS))
     w = Window.partitionBy(label).orderBy("_h", *key_cols)
-    few = rows.join(_bucket_bounds(rows, n, label), on=label, how="inner").where(F.col("_bucket") <= F.col("_last"))
+    few = rows.join(F.broadcast(_bucket_bounds(rows, n, label)), on=label, how="inner").where(F.col("_bucket") <= F.col("_last"))
     return few.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn", "_h", "_bucket", "_last")
 
 

@@ -86,3 +86,18 @@ def test_undersampling_takes_the_smallest_hashes_of_few_candidates(spark):
     bucketed = rows.withColumn("_bucket", F.shiftright(sampling.seeded_hash(sampling.SEED, ["doc_stem", "row_no"]), 48))
     reach = bucketed.join(sampling._bucket_bounds(bucketed, 500, "label"), "label").where("_bucket <= _last").groupBy("label").count().collect()
     assert all(500 <= r["count"] <= 510 for r in reach)
+
+
+def test_rows_are_not_dealt_by_class(spark):
+    """Most rows have one class, so a task that gets a whole class gets most of the table."""
+    labels = spark.range(3000).selectExpr("'d' AS doc_stem", "id AS row_no", "IF(id % 100 < 95, 'normal', 'H1') AS label")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # As for tables too large to be broadcast for their size.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for sampled in (sampling.undersample(labels, 100),):
+            plan = sampled._jdf.queryExecution().executedPlan().toString()
+            by_class = [line for line in plan.splitlines() if "Join" in line and "[label#" in line and "_ord" not in line]
+            assert by_class and all("BroadcastHashJoin" in line for line in by_class), plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
