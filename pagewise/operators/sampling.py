@@ -74,7 +74,7 @@ def oversample(
     every numbered class is small.
     """
     small = class_counts(df, label).where((F.col("_class_n") > 0) & (F.col("_class_n") < n))
-    rows = df.join(small, on=label, how="inner").withColumn("_h", seeded_hash(seed, key_cols))
+    rows = df.join(F.broadcast(small), on=label, how="inner").withColumn("_h", seeded_hash(seed, key_cols))
     w = Window.partitionBy(label).orderBy("_h", *key_cols)
     numbered = rows.withColumn("_ord", F.row_number().over(w) - 1).drop("_h")
     draws = small.select(label, "_class_n", F.explode(F.sequence(F.lit(1), F.lit(n))).alias("draw"))
@@ -95,7 +95,7 @@ def balance_classes(
     Larger classes are undersampled, smaller ones oversampled (``draw`` >= 1),
     classes of exactly ``n`` rows kept as they are (``draw`` = 0).
     """
-    exact = df.join(class_counts(df, label).where(F.col("_class_n") == n), on=label, how="left_semi")
+    exact = df.join(F.broadcast(class_counts(df, label).where(F.col("_class_n") == n)), on=label, how="left_semi")
     parts = [
         undersample(df, n, seed, key_cols, label).withColumn("draw", F.lit(0)),
         oversample(df, n, seed, key_cols, label),
