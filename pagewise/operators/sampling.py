@@ -36,7 +36,7 @@ def class_counts(df: DataFrame, label: str = "label") -> DataFrame:
 
 
 def _with_counts(df: DataFrame, label: str) -> DataFrame:
-    return df.join(class_counts(df, label), on=label, how="inner")
+    return df.join(F.broadcast(class_counts(df, label)), on=label, how="inner")
 
 
 def undersample(

@@ -95,7 +95,7 @@ def test_rows_are_not_dealt_by_class(spark):
     # As for tables too large to be broadcast for their size.
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        for sampled in (sampling.undersample(labels, 100), sampling.oversample(labels, 200)):
+        for sampled in (sampling.undersample(labels, 100), sampling.oversample(labels, 200), sampling.stratified_split(labels, key_cols=["row_no"])):
             plan = sampled._jdf.queryExecution().executedPlan().toString()
             by_class = [line for line in plan.splitlines() if "Join" in line and "[label#" in line and "_ord" not in line]
             assert by_class and all("BroadcastHashJoin" in line for line in by_class), plan
