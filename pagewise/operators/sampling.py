@@ -153,7 +153,7 @@ def leak_free_split(
     the number of times it appears in its side.  No row is on both sides.
     """
     counts = class_counts(df, label)
-    keep = df.join(counts.where(F.col("_class_n") <= n), on=label, how="left_semi")
+    keep = df.join(F.broadcast(counts.where(F.col("_class_n") <= n)), on=label, how="left_semi")
     cut = undersample(df, n, seed, key_cols, label).unionByName(keep)
     split = stratified_split(cut, fraction, seed, key_cols, label)
     val = split.where(F.col("split") == "validation").withColumn("copies", F.lit(1))
@@ -163,7 +163,7 @@ def leak_free_split(
     grown = grown.groupBy(label, *key_cols).agg(F.count(F.lit(1)).cast("int").alias("copies"))
     train_counts = class_counts(train, label)
     small = train_counts.where(F.col("_class_n") < target).select(label)
-    untouched = train.join(small, on=label, how="left_anti").withColumn("copies", F.lit(1))
+    untouched = train.join(F.broadcast(small), on=label, how="left_anti").withColumn("copies", F.lit(1))
     cols = [*key_cols, label, "split", "copies"]
     return (
         val.select(*cols)

@@ -101,3 +101,15 @@ def test_rows_are_not_dealt_by_class(spark):
             assert by_class and all("BroadcastHashJoin" in line for line in by_class), plan
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_leak_free_split_does_not_deal_rows_by_class(spark):
+    labels = spark.range(3000).selectExpr("'d' AS doc_stem", "id AS row_no", "IF(id % 100 < 95, 'normal', 'H1') AS label")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = sampling.leak_free_split(labels, 200)._jdf.queryExecution().executedPlan().toString()
+        joins = [line for line in plan.splitlines() if "Join" in line and "[label#" in line and "_ord" not in line]
+        assert joins and all("BroadcastHashJoin" in line for line in joins), plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
