@@ -76,3 +76,14 @@ def test_missing_values_go_with_the_largest_and_constant_features_are_ignored(sp
     trees, _ = boosting.fit_trees(table(spark, x, y), FEATURES, 2, BoostingParams(rounds=3, depth=1, row_sample=1.0, column_sample=1.0))
     assert (boosting.predicted_scores(trees, x, 2).argmax(axis=1) == y).all()
     assert set(trees.feature[trees.feature >= 0]) == {0}
+
+
+def test_rounds_of_one_partition_share_a_job(spark):
+    rng = np.random.default_rng(7)
+    x = rng.random((200, 3))
+    rows, params = table(spark, x, x[:, 0] + x[:, 1] > 1), BoostingParams(rounds=10, depth=4)
+    spark.sparkContext.setJobGroup("boosting", "fit")
+    trees, _ = boosting.fit_trees(rows, FEATURES, 2, params)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("boosting")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert (trees.feature[:, 3:7] >= 0).any() and len(jobs) < 20
