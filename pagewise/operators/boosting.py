@@ -30,7 +30,9 @@ LEAST_WEIGHT = 1.0
 ROUNDS_BETWEEN_TABLES = 5
 _STATE = "position long, target int, fold int, bins binary, scores binary"
 _TREE_ARRAYS = ("feature", "threshold", "value", "gain")
-_PREDICTED_AT_ONCE = 2000
+_PREDICTED_AT_ONCE = 64
+# Trees with at most so many leaves are read by masks.
+_MASK_BITS = 64
 
 
 @dataclass(frozen=True)
@@ -345,7 +347,47 @@ def fit_trees(
     return join_trees(grown), [accuracy.get(f, 0.0) for f in range(folds)]
 
 
+def _leaf_masks(trees: Trees, features: int) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray]:
+    """Per feature, its thresholds and the leaves that values between them leave possible, as bits; and the value of each leaf.
+
+    Leaves are numbered from left to right at the greatest depth.  A row that goes right at a
+    node rules out the leaves on its left, so it ends in the first leaf that no node rules out.
+    """
+    count, size = trees.feature.shape
+    level = np.frexp(np.arange(size) + 1)[1] - 1
+    width = (size + 1) // 2 >> level
+    first = (np.arange(size) + 1 - (1 << level)) * width
+    left = ((np.uint64(1) << (width // 2).astype(np.uint64)) - np.uint64(1)) << first.astype(np.uint64)
+    thresholds, masks = [], []
+    for f in range(features):
+        tree, node = np.nonzero(trees.feature == f)
+        known, rank = np.unique(trees.threshold[tree, node], return_inverse=True)
+        possible = np.full((len(known) + 1, count), ~np.uint64(0))
+        np.bitwise_and.at(possible, (rank + 1, tree), ~left[node])
+        thresholds.append(known)
+        masks.append(np.bitwise_and.accumulate(possible, axis=0))
+    at = np.zeros((count, (size + 1) // 2), dtype=np.int64)
+    for depth in range(level[-1]):
+        right = np.arange(at.shape[1]) >> (level[-1] - depth - 1) & 1
+        at = np.where(np.take_along_axis(trees.feature, at, axis=1) >= 0, 2 * at + 1 + right, at)
+    return thresholds, masks, np.take_along_axis(trees.value, at, axis=1)
+
+
 def predicted_scores(trees: Trees, rows: np.ndarray, classes: int) -> np.ndarray:
     """Score of each class for each row of feature values."""
-    parts = [trees.scores(rows[i : i + _PREDICTED_AT_ONCE], classes) for i in range(0, len(rows), _PREDICTED_AT_ONCE)]
-    return np.concatenate(parts) if parts else np.zeros((0, classes))
+    count, size = trees.feature.shape
+    if size >= 2 * _MASK_BITS:
+        parts = [trees.scores(rows[i : i + _PREDICTED_AT_ONCE], classes) for i in range(0, len(rows), _PREDICTED_AT_ONCE)]
+        return np.concatenate(parts) if parts else np.zeros((0, classes))
+    thresholds, masks, values = _leaf_masks(trees, rows.shape[1])
+    used = [f for f, known in enumerate(thresholds) if len(known)]
+    ranks = {f: np.searchsorted(thresholds[f], rows[:, f]) for f in used}
+    first, out = np.arange(count) * values.shape[1], np.zeros((len(rows), classes))
+    for start in range(0, len(rows), _PREDICTED_AT_ONCE):
+        here = slice(start, start + _PREDICTED_AT_ONCE)
+        possible = np.full((len(rows[here]), count), ~np.uint64(0))
+        for f in used:
+            possible &= masks[f].take(ranks[f][here], axis=0)
+        leaf = np.bitwise_count(~possible & (possible - np.uint64(1)))
+        out[here] = values.take(first + leaf).reshape(len(leaf), -1, classes).sum(axis=1)
+    return out

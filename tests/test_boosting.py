@@ -87,3 +87,24 @@ def test_rounds_of_one_partition_share_a_job(spark):
     jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("boosting")
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert (trees.feature[:, 3:7] >= 0).any() and len(jobs) < 20
+
+
+@pytest.mark.parametrize("depth", [1, 6, 7])
+def test_scores_are_the_values_of_the_leaves_that_rows_reach(depth):
+    rng = np.random.default_rng(depth)
+    trees = boosting.Trees.stumps(8, depth)
+    inner = 2**depth - 1
+    trees.feature[:, :inner] = rng.integers(-1, 3, (8, inner))
+    trees.threshold[:, :inner] = rng.integers(0, 5, (8, inner))
+    trees.value[:] = rng.random(trees.value.shape)
+    rows = rng.integers(0, 6, (150, 3)).astype(float)
+    rows[::9, 1] = np.nan
+    expected = np.zeros((150, 2))
+    for i, row in enumerate(rows):
+        for t in range(8):
+            node = 0
+            while trees.feature[t, node] >= 0:
+                node = 2 * node + (1 if row[trees.feature[t, node]] <= trees.threshold[t, node] else 2)
+            expected[i, t % 2] += trees.value[t, node]
+    assert boosting.predicted_scores(trees, rows, 2) == pytest.approx(expected)
+    assert boosting.predicted_scores(trees, rows[:0], 2).shape == (0, 2)
