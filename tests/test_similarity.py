@@ -202,3 +202,12 @@ def test_few_dissimilar_pairs_are_scored_in_full(monkeypatch):
     keys = ["".join(rnd.sample("abcdefghijklmnopqrstuvwxyz", 26)) for _ in range(200)]
     i, j, _ = similarity.similar_pairs(keys, keys, 0.7)
     assert sorted(zip(i, j)) == [(n, n) for n in range(200)] and len(scored) < 40
+
+
+def test_match_keys_are_made_once_per_text_not_per_pair(spark):
+    spans = spark.createDataFrame([("a", 0, 0, "Scope"), ("a", 1, 0, "Body")], "doc_stem string, row_no long, page int, text string")
+    outline = "array<struct<level:string,text:string,page:int>>"
+    annotations = spark.createDataFrame([("a", "Scope", [("H1", "scope", 0)])], f"doc_stem string, title string, outline {outline}")
+    for found in (labelling.match_outline(spans, annotations), labelling.match_title(spans, annotations)):
+        assert [r.row_no for r in found.collect()] == [0]
+        assert found._jdf.queryExecution().optimizedPlan().toString().count("regexp_replace") == 2
