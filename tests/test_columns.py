@@ -44,3 +44,10 @@ def test_every_span_gets_a_place(spark, data_root):
         for r in found:
             places.setdefault(r.doc_stem, []).append(r.position)
         assert all(sorted(p) == list(range(1, len(p) + 1)) for p in places.values())
+
+
+def test_pages_are_read_once(spark):
+    rows = [("d", i, i // 2, 0, i, 10.0, 10.0 + i, 90.0, 20.0 + i) for i in range(90)]
+    found = column_reading_order(spark.createDataFrame(rows, SCHEMA))
+    assert "FlatMapGroupsInPandas" not in found._jdf.queryExecution().toString()
+    assert {(r.span_idx, r.column_no, r.position) for r in found.collect()} == {(i, 1, i + 1) for i in range(90)}
