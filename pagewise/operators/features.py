@@ -26,6 +26,8 @@ PAGE_FEATURES = [
     "is_largest_font",
     "font_size_percentile",
 ]
+# Order in which they follow the text features, where pages are those of documents.
+_DOCUMENT_ORDER = ["relative_x", "relative_y", "font_size_rank", "font_size_percentile", "is_largest_font"]
 # Column order of the full feature table after the keys.
 FEATURE_ORDER = [
     "text_length",
@@ -53,39 +55,48 @@ def with_text_features(spans: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def page_features_by_document(spans: DataFrame, key: str = "doc_stem") -> DataFrame:
-    """Page-relative features over each ``(document, page)``."""
+    """Page-relative features over each ``(document, page)``.
+
+    All windows share one sort of the rows, by page and size.
+    """
     page = Window.partitionBy(key, "page")
-    by_size_desc = page.orderBy(F.desc("font_size"))
     by_size = page.orderBy("font_size")
-    peers = Window.partitionBy(key, "page", "font_size")
+    peers = by_size.rangeBetween(Window.currentRow, Window.currentRow)
 
     def rel(c: str):
         return (F.col(c) - F.min(c).over(page)) / (
             F.max(c).over(page) - F.min(c).over(page) + F.lit(EPS)
         )
 
-    rank = F.dense_rank().over(by_size_desc).cast("double")
-    avg_rank = F.rank().over(by_size) + (F.count(F.lit(1)).over(peers) - 1) / 2.0
-    return spans.withColumns(
+    ranks = {
+        "font_size_rank": F.dense_rank().over(by_size),
+        "font_size_percentile": F.rank().over(by_size) + (F.count(F.lit(1)).over(peers) - 1) / 2.0,
+    }
+    # Windows by size come first, as those of the whole page can use their sort.
+    return spans.withColumns(ranks).withColumns(
         {
             "relative_x": rel("x0"),
             "relative_y": rel("y0"),
-            "font_size_rank": rank,
-            "font_size_percentile": avg_rank / F.count(F.lit(1)).over(page),
+            "font_size_rank": (F.max("font_size_rank").over(page) - F.col("font_size_rank") + 1).cast("double"),
+            "font_size_percentile": F.col("font_size_percentile") / F.count(F.lit(1)).over(page),
         }
     ).withColumn("is_largest_font", (F.col("font_size_rank") == 1).cast("int"))
 
 
-def page_features_by_page_number(spans: DataFrame) -> DataFrame:
-    """Page-relative features pooling all documents' spans with the same page number."""
-    stats = spans.groupBy("page").agg(
+def page_features_by_page_number(spans: DataFrame, pool: DataFrame | None = None) -> DataFrame:
+    """Page-relative features pooling all documents' spans with the same page number.
+
+    ``pool`` has all spans if ``spans`` are only some of them.
+    """
+    pool = spans if pool is None else pool
+    stats = pool.groupBy("page").agg(
         F.min("x0").alias("_minx"),
         F.max("x0").alias("_maxx"),
         F.min("y0").alias("_miny"),
         F.max("y0").alias("_maxy"),
         F.count(F.lit(1)).alias("_n"),
     )
-    hist = spans.groupBy("page", "font_size").agg(F.count(F.lit(1)).alias("_cnt"))
+    hist = pool.groupBy("page", "font_size").agg(F.count(F.lit(1)).alias("_cnt"))
     asc = Window.partitionBy("page").orderBy("font_size").rowsBetween(Window.unboundedPreceding, -1)
     hist = hist.withColumns(
         {
@@ -112,17 +123,22 @@ def page_features_by_page_number(spans: DataFrame) -> DataFrame:
 
 
 def span_features(
-    spans: DataFrame, key: str = "doc_stem", scope: str = "document", text_col: str = "text"
+    spans: DataFrame, key: str = "doc_stem", scope: str = "document", text_col: str = "text", pool: DataFrame | None = None
 ) -> DataFrame:
     """Add the fifteen derived features; a null font size counts as 0.
 
     ``scope`` is ``"document"`` (per document page) or ``"corpus"`` (pages
-    pooled by number across documents).
+    pooled by number across documents; with ``pool``, across the spans of that table).
     """
-    base = spans.withColumn("font_size", F.coalesce(F.col("font_size").cast("double"), F.lit(0.0)))
-    base = with_text_features(base, text_col)
+
+    def sized(df: DataFrame) -> DataFrame:
+        return df.withColumn("font_size", F.coalesce(F.col("font_size").cast("double"), F.lit(0.0)))
+
+    base = sized(spans)
     if scope == "document":
-        return page_features_by_document(base, key)
+        # Text features come last, so that the rows sorted by page are narrow.
+        out = with_text_features(page_features_by_document(base, key), text_col)
+        return out.select(*with_text_features(base, text_col).columns, *_DOCUMENT_ORDER)
     if scope == "corpus":
-        return page_features_by_page_number(base)
+        return page_features_by_page_number(with_text_features(base, text_col), None if pool is None else sized(pool))
     raise ValueError(f"unknown scope {scope!r}")

@@ -99,6 +99,12 @@ def test_corpus_scope_pools_pages(spark):
     assert abs(got[("b", 0)].relative_x - 100.0 / (100.0 + 1e-6)) < 1e-12
 
 
+def test_page_features_sort_the_rows_once(spark):
+    df = spark.createDataFrame([("a", 0, 9.0, 0, 1.0, 1.0)], "doc_stem string, row_no int, font_size double, page int, x0 double, y0 double")
+    plan = features.page_features_by_document(df)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("- Sort [") == 1
+
+
 def test_approx_font_quantiles_within_rank_error(spark):
     rnd = random.Random(13)
     rows = [("big", i, "Some text", float(rnd.randint(6, 40)), 0, i % 9, 1.0, 0, 0) for i in range(3000)]
