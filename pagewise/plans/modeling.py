@@ -31,9 +31,13 @@ ORDER = "row_no"
 
 
 def training_features(span_rows: DataFrame, labels: DataFrame) -> DataFrame:
-    """Labelled rows with the 21 model inputs (page features pooled by page number)."""
+    """Labelled rows with the 21 model inputs (page features pooled by page number).
+
+    All spans count on their pages, but only labelled ones get features.
+    """
     texted = span_rows.where(F.col("text").isNotNull())
-    pooled = features.span_features(texted, KEY, scope="corpus").dropDuplicates([KEY, ORDER])
+    chosen = texted.join(labels.select(KEY, ORDER), on=[KEY, ORDER], how="left_semi").dropDuplicates([KEY, ORDER])
+    pooled = features.span_features(chosen, KEY, scope="corpus", pool=texted)
     cols = pooled.select(
         KEY, ORDER,
         F.col("x0").alias("x"), F.col("y0").alias("y"),
@@ -82,7 +86,7 @@ def training_rows(span_rows: DataFrame, labels: DataFrame) -> DataFrame:
     """Balanced rows with features, a ``split`` and, on the training side, a ``fold``."""
     split = sampling.stratified_split(training.balance(labels, show_counts=True))
     folds = sampling.stratified_folds(split.where(F.col("split") == "train")).select("position", "fold")
-    return training_features(span_rows, split.join(folds, on="position", how="left"))
+    return training_features(span_rows, materialize(split.join(folds, on="position", how="left")))
 
 
 def _rows_of(spark: SparkSession, path: str) -> DataFrame:
@@ -140,7 +144,7 @@ def ensure_bundle(spark: SparkSession, data_dir: str, params: BoostingParams | N
         if aligned:
             labels = aligned_labels(span_rows, read_table(spark, data_dir, "annotations"))
         else:
-            labels = training.labelled_corpus(spark, data_dir).select(KEY, ORDER, "label")
+            labels = training.corpus_labels(spark, data_dir).select(KEY, ORDER, "label")
         train_and_save(span_rows, materialize(labels), params, path)
     return path
 
@@ -195,7 +199,7 @@ def evaluate_unseen_documents_query(
     spark: SparkSession, data_dir: str, params: BoostingParams = BoostingParams()
 ) -> DataFrame:
     """How well the classifier labels whole documents that its training left out."""
-    labels = materialize(training.labelled_corpus(spark, data_dir).select(KEY, ORDER, "label"))
+    labels = materialize(training.corpus_labels(spark, data_dir).select(KEY, ORDER, "label"))
     path = _bundle_dir(spark, data_dir, params) + "-unseen"
     return unseen_document_scores(read_table(spark, data_dir, "span_rows"), labels, params, path)
 
@@ -226,13 +230,13 @@ def train_outline_model_query(
 
 
 def encode_labels_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    labels = training.labelled_corpus(spark, data_dir).select("label")
+    labels = training.corpus_labels(spark, data_dir).select("label")
     indexer = model.label_indexer(labels)
     return spark.createDataFrame(list(zip(indexer.labels, range(len(indexer.labels)))), "label string, label_index int")
 
 
 def assemble_features_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    labels = materialize(training.labelled_corpus(spark, data_dir).select(KEY, ORDER, "label"))
+    labels = materialize(training.corpus_labels(spark, data_dir).select(KEY, ORDER, "label"))
     rows = document_training_features(read_table(spark, data_dir, "span_rows"), labels)
     indexer = model.label_indexer(labels)
     out = indexer.transform(rows)

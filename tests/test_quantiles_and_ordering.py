@@ -7,6 +7,7 @@ import pandas as pd
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from pagewise.plans import modeling
 from pagewise.operators import features, heuristic
 from pagewise.operators.ordering import group_ordinal, position_band, reading_order, running_totals
 from pagewise.operators.quantiles import approx_quantiles, exact_quantiles
@@ -105,6 +106,15 @@ def test_page_features_sort_the_rows_once(spark):
     assert plan.count("- Sort [") == 1
 
 
+def test_training_features_count_all_spans_but_describe_labelled_ones(spark):
+    rows = [("a", 0, "One", 10.0, 0, 0, 0, 0.0, 0.0), ("b", 0, "Two", 20.0, 0, 0, 0, 100.0, 50.0), ("b", 0, "Two", 20.0, 0, 0, 0, 100.0, 50.0)]
+    spans = spark.createDataFrame(rows, "doc_stem string, row_no long, text string, font_size double, bold int, italic int, page int, x0 double, y0 double")
+    labels = spark.createDataFrame([("b", 0, "H1"), ("b", 0, "H1")], "doc_stem string, row_no long, label string")
+    found = modeling.training_features(spans, labels)
+    assert [(r.label, r.font_size_rank, r.font_size_percentile, r.word_count) for r in found.collect()] == [("H1", 1.0, 2.5 / 3, 1)] * 2
+    assert "LeftSemi" in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_approx_font_quantiles_within_rank_error(spark):
     rnd = random.Random(13)
     rows = [("big", i, "Some text", float(rnd.randint(6, 40)), 0, i % 9, 1.0, 0, 0) for i in range(3000)]
