@@ -1,11 +1,10 @@
 """Fuzzy matching: the Spark pair scoring equals a brute-force difflib check."""
 
+import re
 from difflib import SequenceMatcher
 
 from pyspark.sql import functions as F
 
-import re
-
 from pagewise.functions.similarity import ratio
 from pagewise.functions.text import match_key
 from pagewise.operators import labelling
@@ -107,8 +106,7 @@ def test_match_key_keeps_unicode_letters(spark):
 
 
 def test_thresholded_ratios_equal_difflib():
-    import random
-
+    
     import pandas as pd
 
     from pagewise.functions.similarity import ratios_at_least
@@ -171,8 +169,7 @@ def test_outline_agreement_equals_brute_force(spark):
 
 
 def test_similar_pairs_equal_scoring_all_pairs():
-    import random
-
+    
     from pagewise.functions.similarity import similar_pairs
 
     rnd = random.Random(5)
@@ -186,10 +183,8 @@ def test_similar_pairs_equal_scoring_all_pairs():
 
 def test_few_dissimilar_pairs_are_scored_in_full(monkeypatch):
     """Made-up headings of the same letters in another order."""
-    import random
-
-    from pagewise.functions import similarity
-
+    
+    
     scored = []
 
     class Counted(SequenceMatcher):
@@ -211,3 +206,17 @@ def test_match_keys_are_made_once_per_text_not_per_pair(spark):
     for found in (labelling.match_outline(spans, annotations), labelling.match_title(spans, annotations)):
         assert [r.row_no for r in found.collect()] == [0]
         assert found._jdf.queryExecution().optimizedPlan().toString().count("regexp_replace") == 2
+
+
+def test_labelling_does_not_deal_spans_by_document(spark, data_root, capsys):
+    """Else all spans of a long document would meet in one task."""
+    read = lambda name: spark.read.parquet(str(data_root / "sf0.001" / f"{name}.parquet"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        labelling.label_training_corpus(read("span_rows"), read("annotations")).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin [doc_stem#" in plan
+    assert not re.search(r"SortMergeJoin \[doc_stem#\d+\]", plan)
