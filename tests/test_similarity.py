@@ -1,10 +1,12 @@
 """Fuzzy matching: the Spark pair scoring equals a brute-force difflib check."""
 
+import random
 import re
 from difflib import SequenceMatcher
 
 from pyspark.sql import functions as F
 
+from pagewise.functions import similarity
 from pagewise.functions.similarity import ratio
 from pagewise.functions.text import match_key
 from pagewise.operators import labelling
@@ -106,7 +108,8 @@ def test_match_key_keeps_unicode_letters(spark):
 
 
 def test_thresholded_ratios_equal_difflib():
-    
+    import random
+
     import pandas as pd
 
     from pagewise.functions.similarity import ratios_at_least
@@ -169,7 +172,8 @@ def test_outline_agreement_equals_brute_force(spark):
 
 
 def test_similar_pairs_equal_scoring_all_pairs():
-    
+    import random
+
     from pagewise.functions.similarity import similar_pairs
 
     rnd = random.Random(5)
@@ -183,8 +187,10 @@ def test_similar_pairs_equal_scoring_all_pairs():
 
 def test_few_dissimilar_pairs_are_scored_in_full(monkeypatch):
     """Made-up headings of the same letters in another order."""
-    
-    
+    import random
+
+    from pagewise.functions import similarity
+
     scored = []
 
     class Counted(SequenceMatcher):
@@ -208,6 +214,21 @@ def test_match_keys_are_made_once_per_text_not_per_pair(spark):
         assert found._jdf.queryExecution().optimizedPlan().toString().count("regexp_replace") == 2
 
 
+def test_long_keys_are_scored_together(monkeypatch):
+    """No pair needs a matcher of its own.  The keys are made up: variations of one text, so that every pair needs its exact ratio."""
+    rng = random.Random(3)
+    text = "".join(rng.choices("abcdefghijklmnop", k=76))
+    keys = ["".join(rng.choice("abcdefghijklmnop") if rng.random() < 0.15 else c for c in text)[: rng.randrange(60, 77)] for _ in range(60)]
+    with monkeypatch.context() as patch:
+        patch.setattr(similarity, "SequenceMatcher", None)
+        patch.setattr(similarity, "ratio", None)
+        i, j, ratios = similarity.similar_pairs(keys[:30], keys[30:], 0.7)
+    expected = {(a, b): _ratio(keys[a], keys[30 + b]) for a in range(30) for b in range(30)}
+    found = dict(zip(zip(i.tolist(), j.tolist()), ratios.tolist()))
+    assert found == {pair: value for pair, value in expected.items() if value >= 0.7}
+    assert 0 < len(found) < len(expected)
+
+
 def test_labelling_does_not_deal_spans_by_document(spark, data_root, capsys):
     """Else all spans of a long document would meet in one task."""
     read = lambda name: spark.read.parquet(str(data_root / "sf0.001" / f"{name}.parquet"))
