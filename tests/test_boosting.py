@@ -108,3 +108,17 @@ def test_scores_are_the_values_of_the_leaves_that_rows_reach(depth):
             expected[i, t % 2] += trees.value[t, node]
     assert boosting.predicted_scores(trees, rows, 2) == pytest.approx(expected)
     assert boosting.predicted_scores(trees, rows[:0], 2).shape == (0, 2)
+
+
+def test_rows_of_one_partition_take_no_more_jobs_for_more_rounds(spark):
+    rng = np.random.default_rng(8)
+    x = rng.random((200, 3))
+    rows = table(spark, x, x[:, 0] + x[:, 1] > 1, np.arange(200) % 3)
+    jobs = []
+    for rounds in (5, 20):
+        spark.sparkContext.setJobGroup(f"boosting-{rounds}", "fit")
+        trees, accuracy = boosting.fit_trees(rows, FEATURES, 2, BoostingParams(rounds=rounds, depth=2), 3)
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"boosting-{rounds}")))
+        assert len(trees.feature) == 2 * rounds and min(accuracy) > 0.5
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[0] == jobs[1]
