@@ -176,7 +176,7 @@ def heading_text_flags(
         (F.col("_top") / F.col("_n") > POSITIONAL_SHARE) | (F.col("_bottom") / F.col("_n") > POSITIONAL_SHARE)
     )
     in_family = template_repeats(levels, key, min_repeats).select(key, "text", F.lit(True).alias("_family"))
-    flags = per_text.join(in_family, on=[key, "text"], how="left").select(
+    flags = per_text.hint("merge").join(in_family, on=[key, "text"], how="left").select(
         key, "text", "_n", (positional_running | F.coalesce("_family", F.lit(False))).alias("running")
     )
     cap = F.greatest(F.lit(MIN_CAP).cast("long"), F.floor(F.col("n_pages") / 2).cast("long"))
@@ -184,14 +184,15 @@ def heading_text_flags(
         key, "text", "running", cap.alias("cap"), (~F.col("running") & (F.col("_n") > cap)).alias("over_cap")
     )
     over = flags.where(F.col("over_cap")).select(key, "text", "cap")
+    # A stored table can be far larger than its files, so the headings must not be taken for small enough to broadcast.
     numbered = group_ordinal(
-        heads.select(key, "text", order_col).join(over, on=[key, "text"], how="inner"),
+        heads.select(key, "text", order_col).hint("merge").join(over, on=[key, "text"], how="inner"),
         [key, "text"], position_band(order_col), [order_col], name="_occurrence",
     )
     cutoff = numbered.where(F.col("_occurrence") == F.col("cap")).select(
         key, "text", F.col(order_col).alias("cutoff")
     )
-    return flags.join(cutoff, on=[key, "text"], how="left")
+    return flags.hint("merge").join(cutoff, on=[key, "text"], how="left")
 
 
 def clean_labels(levels: DataFrame, key: str = "doc_stem", order_col: str = "span_idx") -> DataFrame:
@@ -203,7 +204,7 @@ def clean_labels(levels: DataFrame, key: str = "doc_stem", order_col: str = "spa
     text or it lies past its text's cutoff.  No window runs over all rows.
     """
     flags = heading_text_flags(levels, key, order_col)
-    joined = levels.join(flags, on=[key, "text"], how="left")
+    joined = levels.join(flags.hint("merge"), on=[key, "text"], how="left")
     head = is_heading(F.col("label"))
     running = F.coalesce(F.col("running"), F.lit(False)) & head
     late = F.coalesce(F.col("over_cap") & (F.col(order_col) > F.col("cutoff")), F.lit(False)) & head

@@ -6,6 +6,7 @@ import re
 
 from pagewise.operators import cleanup
 from pagewise.operators.heuristic import HEADINGS
+from pagewise.session import materialize
 
 SCHEMA = (
     "doc_stem string, span_idx long, text string, page int, label string, "
@@ -89,3 +90,11 @@ def test_random_documents(spark):
                  rnd.randint(0, 1), rnd.randint(0, 1))
             )
     _check(spark, rows)
+
+
+def test_stored_headings_are_not_broadcast(spark):
+    rows = [("d", i, f"Heading {i % 7}", i, "H1", 0, 0) for i in range(200)]
+    levels = materialize(spark.createDataFrame(rows, SCHEMA))
+    plan = cleanup.clean_labels(levels)._jdf.queryExecution().sparkPlan().toString()
+    joins = [line for line in plan.splitlines() if "BroadcastHashJoin" in line]
+    assert not [line for line in joins if "text#" in line.split("Inner")[0].split("LeftOuter")[0]]
