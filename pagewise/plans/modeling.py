@@ -285,9 +285,14 @@ def top_features_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(ranked, "rank int, feature string, importance double")
 
 
-def score_inference(bundle: Bundle, inference_spans: DataFrame) -> DataFrame:
-    """Model labels for scorable inference spans (all features real numbers)."""
+def score_inference(bundle: Bundle, inference_spans: DataFrame, chosen: DataFrame | None = None) -> DataFrame:
+    """Model labels for scorable inference spans (all features real numbers).
+
+    With ``chosen``, only the spans of that table are scored; all spans count on their pages.
+    """
     feats = inference_features(inference_spans)
+    if chosen is not None:
+        feats = feats.join(chosen, on=[KEY, "span_idx"], how="left_semi")
     return model.predict(bundle, feats.where(model.scorable(bundle.features)))
 
 
@@ -341,12 +346,12 @@ def labels_with_real_shares_query(spark: SparkSession, data_dir: str) -> DataFra
 def top_classes(bundle: Bundle, inf: DataFrame, first: int = 10, k: int = 3) -> DataFrame:
     """The ``k`` most probable labels of each document's ``first`` spans.
 
-    Page features need all spans of a page, so every span is scored.
+    Page features come from all spans of a page.
     """
     inf = materialize(inf)
     by_position = Window.partitionBy(KEY).orderBy("span_idx")
     head = inf.select(KEY, "span_idx").withColumn("_at", F.row_number().over(by_position)).where(F.col("_at") <= first)
-    scored = score_inference(bundle, inf).join(head.drop("_at"), on=[KEY, "span_idx"], how="left_semi")
+    scored = score_inference(bundle, inf, head.select(KEY, "span_idx"))
     labels = F.array(*[F.lit(x) for x in bundle.labels])
     pairs = F.arrays_zip(F.col("probabilities").alias("probability"), labels.alias("label"))
     ranked = F.slice(F.sort_array(pairs, asc=False), 1, k)

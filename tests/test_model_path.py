@@ -107,3 +107,15 @@ def test_aligned_labels_teach_headings_of_unseen_documents(spark, data_dir):
     found = modeling.evaluate_aligned_labels_query(spark, data_dir, BoostingParams(rounds=5, depth=3)).collect()
     unseen = [r for r in found if r.split == "held_out"]
     assert sum(r.correct_headings for r in unseen) > 0.7 * sum(r.n_headings for r in unseen) > 0
+
+
+def test_top_classes_score_only_the_spans_that_they_show(bundle, spans, monkeypatch):
+    scored, predict = [], modeling.model.predict
+
+    def counted(used, rows):
+        scored.append(rows.count())
+        return predict(used, rows)
+
+    monkeypatch.setattr(modeling.model, "predict", counted)
+    shown = modeling.top_classes(bundle, spans).select("doc_stem", "span_idx").distinct().count()
+    assert scored == [shown] and shown < spans.count()
