@@ -31,7 +31,9 @@ LEAST_WEIGHT = 1.0
 ROUNDS_BETWEEN_TABLES = 5
 _STATE = "position long, target int, fold int, bins binary, scores binary"
 _TREE_ARRAYS = ("feature", "threshold", "value", "gain")
-_PREDICTED_AT_ONCE = 64
+_PREDICTED_AT_ONCE = 32
+# Features are looked up together if they have at most so many combinations of ranks.
+_MOST_JOINED_RANKS = 512
 # Trees with at most so many leaves are read by masks.
 _MASK_BITS = 64
 
@@ -410,6 +412,17 @@ def _leaf_masks(trees: Trees, features: int) -> tuple[list[np.ndarray], list[np.
     return thresholds, masks, np.take_along_axis(trees.value, at, axis=1)
 
 
+def _looked_up_together(used: list[tuple[np.ndarray, np.ndarray]]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Ranks of the rows and masks by rank, with features of few ranks joined, so that each row looks up fewer masks."""
+    joined: list[tuple[np.ndarray, np.ndarray]] = []
+    for rank, mask in sorted(used, key=lambda u: len(u[1])):
+        if joined and len(joined[-1][1]) * len(mask) <= _MOST_JOINED_RANKS:
+            before, known = joined.pop()
+            rank, mask = before * len(mask) + rank, (known[:, None] & mask).reshape(-1, mask.shape[1])
+        joined.append((rank, mask))
+    return joined
+
+
 def predicted_scores(trees: Trees, rows: np.ndarray, classes: int) -> np.ndarray:
     """Score of each class for each row of feature values."""
     count, size = trees.feature.shape
@@ -417,14 +430,14 @@ def predicted_scores(trees: Trees, rows: np.ndarray, classes: int) -> np.ndarray
         parts = [trees.scores(rows[i : i + _PREDICTED_AT_ONCE], classes) for i in range(0, len(rows), _PREDICTED_AT_ONCE)]
         return np.concatenate(parts) if parts else np.zeros((0, classes))
     thresholds, masks, values = _leaf_masks(trees, rows.shape[1])
-    used = [f for f, known in enumerate(thresholds) if len(known)]
-    ranks = {f: np.searchsorted(thresholds[f], rows[:, f]) for f in used}
+    used = [(np.searchsorted(known, rows[:, f]), masks[f]) for f, known in enumerate(thresholds) if len(known)]
+    used = _looked_up_together(used)
     first, out = np.arange(count) * values.shape[1], np.zeros((len(rows), classes))
     for start in range(0, len(rows), _PREDICTED_AT_ONCE):
         here = slice(start, start + _PREDICTED_AT_ONCE)
         possible = np.full((len(rows[here]), count), ~np.uint64(0))
-        for f in used:
-            possible &= masks[f].take(ranks[f][here], axis=0)
+        for rank, mask in used:
+            possible &= mask.take(rank[here], axis=0)
         leaf = np.bitwise_count(~possible & (possible - np.uint64(1)))
         out[here] = values.take(first + leaf).reshape(len(leaf), -1, classes).sum(axis=1)
     return out

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from pagewise.operators.boosting import BoostingParams, Trees, fit_trees, predicted_scores
 from pagewise.operators.features import MODEL_FEATURES
+from pagewise.operators.shares import scaled, with_value
 from pagewise.session import materialize
 
 
@@ -76,9 +77,7 @@ def scorable(names: Sequence[str] = MODEL_FEATURES) -> Column:
 
 def class_probabilities(scores: Column) -> Column:
     """Softmax of an array of scores."""
-    p = F.transform(scores, lambda m: F.exp(m - F.array_max(scores)))
-    total = F.aggregate(p, F.lit(0.0), lambda acc, x: acc + x)
-    return F.transform(p, lambda x: x / total)
+    return scaled(with_value(F.array_max(scores), lambda most: F.transform(scores, lambda m: F.exp(m - most))))
 
 
 def predict(bundle: Bundle, rows: DataFrame) -> DataFrame:

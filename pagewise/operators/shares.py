@@ -8,7 +8,7 @@ the new shares, and repeat.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -45,8 +45,21 @@ def estimate_shares(rows: DataFrame, classes: int, probabilities: str = "probabi
             return shares.tolist()
 
 
+def with_value(value: Column, then: Callable[[Column], Column]) -> Column:
+    """What ``then`` makes of ``value``, which is worked out once per row, even if ``then`` uses it for every element of an array."""
+    return F.get(F.transform(F.array(value), then), 0)
+
+
+def scaled(weights: Column) -> Column:
+    """An array of numbers scaled to a sum of one."""
+
+    def over_total(known: Column) -> Column:
+        total = F.aggregate(known, F.lit(0.0), lambda a, x: a + x)
+        return with_value(total, lambda t: F.transform(known, lambda x: x / t))
+
+    return with_value(weights, over_total)
+
+
 def corrected(probabilities: Column, shares: list[float]) -> Column:
     """Probabilities weighed with the shares, and scaled to a sum of one."""
-    weighted = F.zip_with(probabilities, F.array(*[F.lit(float(s)) for s in shares]), lambda p, s: p * s)
-    total = F.aggregate(weighted, F.lit(0.0), lambda a, x: a + x)
-    return F.transform(weighted, lambda x: x / total)
+    return scaled(F.zip_with(probabilities, F.array(*[F.lit(float(s)) for s in shares]), lambda p, s: p * s))

@@ -122,3 +122,13 @@ def test_rows_of_one_partition_take_no_more_jobs_for_more_rounds(spark):
         assert len(trees.feature) == 2 * rounds and min(accuracy) > 0.5
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert jobs[0] == jobs[1]
+
+
+def test_features_of_few_ranks_are_looked_up_together():
+    rng = np.random.default_rng(9)
+    sizes = [2] * 9 + [60, 60]
+    used = [(rng.integers(0, n, 50), rng.integers(0, 2**63, (n, 4)).astype(np.uint64)) for n in sizes]
+    joined = boosting._looked_up_together(used)
+    assert len(joined) == 3
+    found, expected = (np.bitwise_and.reduce([mask[rank] for rank, mask in part]) for part in (joined, used))
+    assert (found == expected).all()

@@ -26,3 +26,10 @@ def test_known_shares_are_recovered(spark):
 
 def test_no_rows_leave_equal_shares(spark):
     assert shares.estimate_shares(spark.createDataFrame([], "probabilities array<double>"), 4) == [0.25] * 4
+
+
+def test_weights_are_added_up_once_per_row(spark):
+    rows = spark.createDataFrame([([1.0, 3.0],), ([0.5, 0.5],)], "probabilities array<double>")
+    fixed = rows.select(shares.corrected(F.col("probabilities"), [0.25, 0.25]).alias("c"))
+    assert [r.c for r in fixed.collect()] == [[0.25, 0.75], [0.5, 0.5]]
+    assert fixed._jdf.queryExecution().optimizedPlan().toString().count("zip_with") == 1
