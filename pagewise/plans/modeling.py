@@ -25,6 +25,8 @@ from pagewise.sources.tables import read_table, table_path
 
 KEY = "doc_stem"
 ORDER = "row_no"
+# Labelled rows that a task puts together with their features.
+LABELLED_AT_ONCE = 200_000
 
 
 # Training rows ---------------------------------------------------------------------
@@ -47,15 +49,19 @@ def training_features(span_rows: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def document_training_features(span_rows: DataFrame, labels: DataFrame) -> DataFrame:
-    """Labelled rows with page features per document page."""
-    texted = span_rows.where(F.col("text").isNotNull())
-    per_doc = features.span_features(texted, KEY, scope="document").dropDuplicates([KEY, ORDER])
-    cols = per_doc.select(
+    """Rows of a stored table of labels with page features per document page.
+
+    Rows are dealt out by their number, so that a task holds no more of them when there are more.
+    """
+    parts = labels.count() // LABELLED_AT_ONCE + 1
+    texted = span_rows.where(F.col("text").isNotNull()).repartition(parts, KEY, "page")
+    cols = features.span_features(texted, KEY, scope="document").select(
         KEY, ORDER,
         F.col("x0").alias("x"), F.col("y0").alias("y"),
         "font_size", "bold", "italic", "page", *features.FEATURE_ORDER,
     )
-    return labels.join(cols, on=[KEY, ORDER], how="inner")
+    single = cols.repartition(parts, KEY, ORDER).dropDuplicates([KEY, ORDER])
+    return labels.repartition(parts, KEY, ORDER).hint("merge").join(single, on=[KEY, ORDER], how="inner")
 
 
 def inference_features(inference_spans: DataFrame) -> DataFrame:

@@ -119,3 +119,12 @@ def test_top_classes_score_only_the_spans_that_they_show(bundle, spans, monkeypa
     monkeypatch.setattr(modeling.model, "predict", counted)
     shown = modeling.top_classes(bundle, spans).select("doc_stem", "span_idx").distinct().count()
     assert scored == [shown] and shown < spans.count()
+
+
+def test_more_labelled_rows_are_dealt_to_more_tasks(spark, data_dir, monkeypatch):
+    labels = training._labels(spark, data_dir)
+    span_rows = modeling.read_table(spark, data_dir, "span_rows")
+    monkeypatch.setattr(modeling, "LABELLED_AT_ONCE", labels.count() // 11)
+    found = modeling.document_training_features(span_rows, labels)
+    assert found.count() == labels.count()
+    assert found.rdd.getNumPartitions() == labels.count() // (labels.count() // 11) + 1
